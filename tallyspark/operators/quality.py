@@ -172,3 +172,12 @@ SELECT count(*) FILTER (WHERE {_ANY_NULL}) AS null_records,
        count(total_amount) AS non_null_amounts
 FROM sales
 """)
+
+LIVE_DATA_QUALITY_SQL = with_sales(f"""
+SELECT count(*) AS total, count(*) FILTER (WHERE status = 'completed') AS completed,
+       count(*) FILTER (WHERE {_ANY_NULL}) AS null_records,
+       count(*) FILTER (WHERE {_ANY_NEGATIVE}) AS negative_records,
+       (SELECT count(*) FROM (SELECT sale_id FROM sales WHERE sale_id IS NOT NULL
+                              GROUP BY sale_id HAVING count(*) > 1)) AS duplicate_records
+FROM sales
+""")

@@ -13,6 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from ..operators import catalogue, endpoints, quality, reports, rules, scopes, signups, versions
 from ..sources import sale_documents, sinks, tables
 from ..session import require_shared_folder
+from ..streaming import ingest, live
+from ..streaming import quality as live_quality
 from . import batch
 from ..sources.tables import table_path
 
@@ -278,3 +280,46 @@ def customer_signup_load(spark, folder):
 
 def customer_signup_rejects(spark, folder):
     return signups.rejected_signups(_signup_decisions(spark, folder, write=False))
+
+
+# Live figures. The registered runs drain the files present now
+# (availableNow) and return the last published table.
+
+_DRAIN = {"availableNow": True}
+
+
+def _live(spark, folder, label, start):
+    out = _run_folder(spark, label)
+    stream = live.sales_file_stream(spark, folder, file_glob="sales_data*.parquet")
+    query = start(stream, out + "/published", out + "/checkpoint", _DRAIN)
+    query.awaitTermination()
+    return live.read_published(spark, out + "/published")
+
+
+def live_sales_by_region(spark, folder):
+    return _live(spark, folder, "live-region", live.live_sales_by_region)
+
+
+def live_monthly_trends(spark, folder):
+    return _live(spark, folder, "live-months", live.live_monthly_trends)
+
+
+def live_region_share(spark, folder):
+    return _live(spark, folder, "live-share", live.live_region_share)
+
+
+def live_monthly_sales_summary(spark, folder):
+    return _live(spark, folder, "live-monthly-view", live.live_monthly_sales_summary)
+
+
+def live_data_quality(spark, folder):
+    return _live(spark, folder, "live-quality", live_quality.live_data_quality)
+
+
+def stream_sales_json_ingest(spark, folder):
+    out = _run_folder(spark, "stream-load")
+    lines = ingest.sale_line_stream(spark, folder, file_glob="sales_json*.parquet")
+    query = ingest.stream_sale_documents(lines, out + "/sales", out + "/quarantine",
+                                         out + "/checkpoint", _DRAIN)
+    query.awaitTermination()
+    return spark.read.parquet(out + "/sales").drop("batch_id")

@@ -34,7 +34,11 @@ def read_table(spark: SparkSession, path: str, schema, fmt: str = "parquet",
 def read_sales_export(spark: SparkSession, path: str, fmt: str = "parquet",
                       options: dict[str, str] | None = None) -> DataFrame:
     """The sales collection, twelve declared columns, NaN money as null."""
-    raw = read_table(spark, path, schemas.SALES, fmt, options)
+    return sales_columns(read_table(spark, path, schemas.SALES, fmt, options))
+
+
+def sales_columns(raw: DataFrame) -> DataFrame:
+    """The declared sales columns in order, NaN money as null (batch or stream)."""
     return raw.select(
         *[nan_to_null(c).alias(c) if c in ("unit_price", "total_amount") else F.col(c)
           for c in schemas.SALES_COLUMNS])
