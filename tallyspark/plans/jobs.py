@@ -15,7 +15,7 @@ from ..sources import sale_documents, sinks, tables
 from ..session import require_shared_folder
 from ..streaming import ingest, live
 from ..streaming import quality as live_quality
-from . import batch
+from . import batch, dashboard, views
 from ..sources.tables import table_path
 
 
@@ -323,3 +323,14 @@ def stream_sales_json_ingest(spark, folder):
                                          out + "/checkpoint", _DRAIN)
     query.awaitTermination()
     return spark.read.parquet(out + "/sales").drop("batch_id")
+
+
+def register_analysis_views(spark, folder):
+    return views.register_analysis_views(spark, table_path(folder, "sales_data"),
+                                         table_path(folder, "product_data"))
+
+
+def dashboard_refresh(spark, folder):
+    out = _run_folder(spark, "dashboard")
+    return dashboard.refresh_dashboard(spark, _sales(spark, folder), _products(spark, folder),
+                                       _customers(spark, folder), out)
