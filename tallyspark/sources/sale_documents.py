@@ -135,7 +135,7 @@ def check_documents(lines: DataFrame) -> DataFrame:
         "line_id", "batch_id", "body", "received_at",
         reasons.alias("reasons"),
         "sale_id", "product_id", "customer_id",
-        quantity.cast("int").alias("quantity"),
+        quantity.try_cast("int").alias("quantity"),
         "unit_price", "total_amount", "date", "region", "payment_method", "status", "_id",
         F.col("received_at").alias("ingested_at"))
 
