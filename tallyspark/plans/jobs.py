@@ -243,11 +243,14 @@ def _lines(spark, folder):
     return tables.read_sales_json(spark, table_path(folder, "sales_json"))
 
 
+def _load(spark, folder, label):
+    out = _run_folder(spark, label)
+    return batch.load_sale_documents(_lines(spark, folder), out + "/sales", out + "/quarantine",
+                                     out + "/checked")
+
+
 def sales_json_ingest(spark, folder):
-    out = _run_folder(spark, "sales-load")
-    lines = _lines(spark, folder)
-    batch.load_sale_documents(lines, out + "/sales", out + "/quarantine")
-    return sale_documents.accepted_documents(sale_documents.check_documents(lines))
+    return sale_documents.accepted_documents(_load(spark, folder, "sales-load"))
 
 
 def sales_json_rejects(spark, folder):
@@ -259,9 +262,7 @@ def sales_json_batch_summary(spark, folder):
 
 
 def append_sales_by_month(spark, folder):
-    out = _run_folder(spark, "sales-append")
-    written, _ = batch.load_sale_documents(_lines(spark, folder), out + "/sales", out + "/quarantine")
-    return written
+    return batch.rows_written_by_month(_load(spark, folder, "sales-append"))
 
 
 def _signup_decisions(spark, folder, write: bool):
