@@ -19,55 +19,87 @@ HIGH_VALUE = 5000.0
 MEDIUM_VALUE = 2000.0
 
 
-def region_summary(sales: DataFrame) -> DataFrame:
-    """Orders, revenue, average order and units per sale region, highest revenue first."""
-    return (clean_sales(sales)
-            .groupBy("region")
-            .agg(F.count(F.lit(1)).alias("total_orders"),
-                 F.sum("total_amount").alias("total_revenue"),
-                 F.avg("total_amount").alias("avg_order_value"),
-                 F.sum("quantity").alias("total_quantity"))
+# Per-key partial figures every report is finished from. Unused ones are
+# pruned by Catalyst when a single report is computed.
+PARTIAL_FIGURES = ("orders", "amount_sum", "amount_n", "amount_max", "quantity_sum",
+                   "price_sum", "price_n", "price_min", "price_max")
+
+
+def _partial_aggregates():
+    return [F.count(F.lit(1)).alias("orders"),
+            F.sum("total_amount").alias("amount_sum"),
+            F.count("total_amount").alias("amount_n"),
+            F.max("total_amount").alias("amount_max"),
+            F.sum("quantity").alias("quantity_sum"),
+            F.sum("unit_price").alias("price_sum"),
+            F.count("unit_price").alias("price_n"),
+            F.min("unit_price").alias("price_min"),
+            F.max("unit_price").alias("price_max")]
+
+
+def report_keys(clean: DataFrame) -> DataFrame:
+    """Clean rows with the report keys, year_month included."""
+    return clean.withColumn("year_month", utc_year_month("date"))
+
+
+def partials_by(clean: DataFrame, key: str) -> DataFrame:
+    """Partial figures of clean rows per value of one report key."""
+    return report_keys(clean).groupBy(key).agg(*_partial_aggregates())
+
+
+def partials_by_each(clean: DataFrame, keys: list[str]) -> DataFrame:
+    """Partial figures per value of each key, from one scan and one shuffle.
+
+    A GROUPING SETS aggregation: rows are expanded once per key before the
+    map-side partial aggregation, so the shuffle carries only distinct
+    (key, value) partials. Column `grouped_by` names the key of each row.
+    """
+    rows = report_keys(clean).select(*keys, "total_amount", "quantity", "unit_price")
+    parts = rows.groupingSets([[k] for k in keys], *keys).agg(
+        *_partial_aggregates(), *[F.grouping(k).alias(f"_g_{k}") for k in keys])
+    which = F.lit(None).cast("string")
+    for k in keys:
+        which = F.when(F.col(f"_g_{k}") == 0, F.lit(k)).otherwise(which)
+    return parts.select(*keys, which.alias("grouped_by"), *PARTIAL_FIGURES)
+
+
+def _mean(total: str, n: str):
+    return F.try_divide(F.col(total), F.col(n))
+
+
+def finish_region_summary(parts: DataFrame) -> DataFrame:
+    return (parts.select("region", F.col("orders").alias("total_orders"),
+                         F.col("amount_sum").alias("total_revenue"),
+                         _mean("amount_sum", "amount_n").alias("avg_order_value"),
+                         F.col("quantity_sum").alias("total_quantity"))
             .orderBy(F.desc("total_revenue"), F.asc_nulls_first("region")))
 
 
-def top_products(sales: DataFrame, n: int = 10) -> DataFrame:
-    """The n products with the highest clean revenue, with units and unit-price range."""
+def finish_top_products(parts: DataFrame, n: int) -> DataFrame:
     if n < 0:
         raise ValueError("n must not be negative")
-    per_product = (clean_sales(sales)
-                   .groupBy("product_id")
-                   .agg(F.count(F.lit(1)).alias("order_count"),
-                        F.sum("quantity").alias("total_quantity_sold"),
-                        F.sum("total_amount").alias("total_revenue"),
-                        F.avg("unit_price").alias("avg_unit_price"),
-                        F.min("unit_price").alias("min_price"),
-                        F.max("unit_price").alias("max_price")))
+    per_product = parts.select(
+        "product_id", F.col("orders").alias("order_count"),
+        F.col("quantity_sum").alias("total_quantity_sold"),
+        F.col("amount_sum").alias("total_revenue"),
+        _mean("price_sum", "price_n").alias("avg_unit_price"),
+        F.col("price_min").alias("min_price"), F.col("price_max").alias("max_price"))
     # orderBy + limit plans as TakeOrderedAndProject: each task keeps n rows.
     return per_product.orderBy(F.desc("total_revenue"), F.asc_nulls_first("product_id")).limit(n)
 
 
-def monthly_summary(sales: DataFrame) -> DataFrame:
-    """Clean orders, revenue, average order and units per 'yyyy-MM' month, oldest first."""
-    return (clean_sales(sales)
-            .groupBy(utc_year_month("date").alias("year_month"))
-            .agg(F.count(F.lit(1)).alias("monthly_orders"),
-                 F.sum("total_amount").alias("monthly_revenue"),
-                 F.avg("total_amount").alias("avg_monthly_order"),
-                 F.sum("quantity").alias("monthly_quantity"))
+def finish_monthly_summary(parts: DataFrame) -> DataFrame:
+    return (parts.select("year_month", F.col("orders").alias("monthly_orders"),
+                         F.col("amount_sum").alias("monthly_revenue"),
+                         _mean("amount_sum", "amount_n").alias("avg_monthly_order"),
+                         F.col("quantity_sum").alias("monthly_quantity"))
             .orderBy(F.asc_nulls_first("year_month")))
 
 
-def payment_analysis(sales: DataFrame, denominator: float | None = None) -> DataFrame:
-    """Clean transactions, revenue, average amount and transaction share per payment method.
-
-    The share is 100 * transactions / denominator; by default the denominator
-    is the number of clean rows, so the shares sum to 100.
-    """
-    per_method = (clean_sales(sales)
-                  .groupBy("payment_method")
-                  .agg(F.count(F.lit(1)).alias("transaction_count"),
-                       F.sum("total_amount").alias("total_revenue"),
-                       F.avg("total_amount").alias("avg_transaction_amount")))
+def finish_payment_analysis(parts: DataFrame, denominator: float | None = None) -> DataFrame:
+    per_method = parts.select("payment_method", F.col("orders").alias("transaction_count"),
+                              F.col("amount_sum").alias("total_revenue"),
+                              _mean("amount_sum", "amount_n").alias("avg_transaction_amount"))
     if denominator is None:
         # A window over the already aggregated rows: one row per method.
         whole = F.sum("transaction_count").over(Window.partitionBy())
@@ -83,26 +115,57 @@ def _segment(total_spent, high: float, medium: float):
             .otherwise(F.lit("Low Value")))
 
 
+def finish_customer_value(parts: DataFrame, high: float, medium: float) -> DataFrame:
+    return parts.select(
+        "customer_id", F.col("orders").alias("order_frequency"),
+        F.col("amount_sum").alias("total_spent"),
+        _mean("amount_sum", "amount_n").alias("avg_order_value"),
+        F.col("amount_max").alias("max_order_value"),
+        _segment(F.col("amount_sum"), high, medium).alias("customer_segment"))
+
+
+def finish_customer_segments(parts: DataFrame, high: float, medium: float) -> DataFrame:
+    return (finish_customer_value(parts, high, medium)
+            .groupBy(F.col("customer_segment").alias("segment"))
+            .agg(F.count(F.lit(1)).alias("customer_count"),
+                 F.avg("total_spent").alias("avg_customer_value"),
+                 F.sum("total_spent").alias("segment_revenue")))
+
+
+def region_summary(sales: DataFrame) -> DataFrame:
+    """Orders, revenue, average order and units per sale region, highest revenue first."""
+    return finish_region_summary(partials_by(clean_sales(sales), "region"))
+
+
+def top_products(sales: DataFrame, n: int = 10) -> DataFrame:
+    """The n products with the highest clean revenue, with units and unit-price range."""
+    return finish_top_products(partials_by(clean_sales(sales), "product_id"), n)
+
+
+def monthly_summary(sales: DataFrame) -> DataFrame:
+    """Clean orders, revenue, average order and units per 'yyyy-MM' month, oldest first."""
+    return finish_monthly_summary(partials_by(clean_sales(sales), "year_month"))
+
+
+def payment_analysis(sales: DataFrame, denominator: float | None = None) -> DataFrame:
+    """Clean transactions, revenue, average amount and transaction share per payment method.
+
+    The share is 100 * transactions / denominator; by default the denominator
+    is the number of clean rows, so the shares sum to 100.
+    """
+    return finish_payment_analysis(partials_by(clean_sales(sales), "payment_method"), denominator)
+
+
 def customer_value(sales: DataFrame, high: float = HIGH_VALUE,
                    medium: float = MEDIUM_VALUE) -> DataFrame:
     """Per customer: clean order count, spend, average and largest order, value segment."""
-    per_customer = (clean_sales(sales)
-                    .groupBy("customer_id")
-                    .agg(F.count(F.lit(1)).alias("order_frequency"),
-                         F.sum("total_amount").alias("total_spent"),
-                         F.avg("total_amount").alias("avg_order_value"),
-                         F.max("total_amount").alias("max_order_value")))
-    return per_customer.withColumn("customer_segment", _segment(F.col("total_spent"), high, medium))
+    return finish_customer_value(partials_by(clean_sales(sales), "customer_id"), high, medium)
 
 
 def customer_segments(sales: DataFrame, high: float = HIGH_VALUE,
                       medium: float = MEDIUM_VALUE) -> DataFrame:
     """Customer count, average customer value and revenue per value segment."""
-    return (customer_value(sales, high, medium)
-            .groupBy(F.col("customer_segment").alias("segment"))
-            .agg(F.count(F.lit(1)).alias("customer_count"),
-                 F.avg("total_spent").alias("avg_customer_value"),
-                 F.sum("total_spent").alias("segment_revenue")))
+    return finish_customer_segments(partials_by(clean_sales(sales), "customer_id"), high, medium)
 
 
 # DuckDB statements of the reports, over the sales export registered as `sales_data`.
