@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.columns import is_completed
@@ -118,6 +118,35 @@ def data_quality_audit(sales: DataFrame, key: str = "sale_id",
         F.coalesce(F.sum("n_amount"), F.lit(0)).cast("bigint").alias("non_null_amounts"))
 
 
+LABEL_COLUMNS = ("status", "region", "payment_method")
+MICROS_PER_DAY = 86_400_000_000
+
+
+def late_arriving_sales(sales: DataFrame, min_days: float = 1.0) -> DataFrame:
+    """Rows stored at least `min_days` after their sale date, with the lag in days.
+
+    Late rows are why the live figures carry no watermark: they must count.
+    """
+    lag = (F.unix_micros("ingested_at") - F.unix_micros("date")) / F.lit(float(MICROS_PER_DAY))
+    return (sales.withColumn("lag_days", lag)
+            .where(F.col("lag_days") >= F.lit(float(min_days))))
+
+
+def label_variants(sales: DataFrame, columns=LABEL_COLUMNS) -> DataFrame:
+    """Raw values of the label columns with their row counts, grouped by their
+    trimmed lower-case form; `variants` > 1 marks spellings that the exact,
+    case-sensitive scopes treat as different values (e.g. 'Completed')."""
+    long = sales.unpivot([], list(columns), "column_name", "value")
+    per_value = long.groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("row_count"))
+    normalized = F.lower(F.trim(F.col("value")))
+    # The window runs over one row per distinct raw value, not over sales rows.
+    spellings = Window.partitionBy("column_name", "normalized")
+    return (per_value.withColumn("normalized", normalized)
+            .withColumn("variants", F.count(F.lit(1)).over(spellings))
+            .select("column_name", "value", "normalized", "row_count", "variants")
+            .orderBy("column_name", F.asc_nulls_first("normalized"), F.asc_nulls_first("value")))
+
+
 # DuckDB statements of the audit, over the sales export registered as `sales_data`.
 _ANY_NULL = ("(sale_id IS NULL OR product_id IS NULL OR customer_id IS NULL "
              "OR quantity IS NULL OR total_amount IS NULL)")
@@ -181,3 +210,22 @@ SELECT count(*) AS total, count(*) FILTER (WHERE status = 'completed') AS comple
                               GROUP BY sale_id HAVING count(*) > 1)) AS duplicate_records
 FROM sales
 """)
+
+LATE_ARRIVING_SALES_SQL = with_sales("""
+SELECT *, (epoch_us(ingested_at) - epoch_us(date)) / 86400000000.0 AS lag_days
+FROM sales
+WHERE (epoch_us(ingested_at) - epoch_us(date)) / 86400000000.0 >= 1.0
+""")
+
+LABEL_VARIANTS_SQL = with_sales("""
+, per_value AS (
+  SELECT column_name, value, count(*) AS row_count FROM (
+    SELECT 'status' AS column_name, status AS value FROM sales
+    UNION ALL SELECT 'region', region FROM sales
+    UNION ALL SELECT 'payment_method', payment_method FROM sales)
+  GROUP BY column_name, value)
+SELECT column_name, value, lower(trim(value)) AS normalized, row_count,
+       count(*) OVER (PARTITION BY column_name, lower(trim(value))) AS variants
+FROM per_value
+ORDER BY column_name, normalized ASC NULLS FIRST, value ASC NULLS FIRST
+""")

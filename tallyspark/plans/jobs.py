@@ -193,6 +193,14 @@ def duplicate_sale_ids(spark, folder):
     return quality.duplicate_sale_ids(_sales(spark, folder))
 
 
+def late_arriving_sales(spark, folder, min_days: float = 1.0):
+    return quality.late_arriving_sales(_sales(spark, folder), min_days)
+
+
+def label_variants(spark, folder):
+    return quality.label_variants(_sales(spark, folder))
+
+
 # Document rules and versions
 
 def validate_sales_rows(spark, folder):

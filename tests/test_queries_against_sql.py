@@ -47,6 +47,8 @@ CASES = [
     ("null_field_sales", quality.NULL_FIELD_SALES_SQL),
     ("negative_sales", quality.NEGATIVE_SALES_SQL),
     ("duplicate_sale_ids", quality.DUPLICATE_SALE_IDS_SQL),
+    ("late_arriving_sales", quality.LATE_ARRIVING_SALES_SQL),
+    ("label_variants", quality.LABEL_VARIANTS_SQL),
     ("data_quality_audit", quality.DATA_QUALITY_AUDIT_SQL),
     ("validate_sales_rows", rules.VALIDATE_SALES_ROWS_SQL),
     ("sales_rule_violations", rules.SALES_RULE_VIOLATIONS_SQL),
@@ -60,7 +62,7 @@ CASES = [
 
 ORDERED = {"region_summary", "top_products", "monthly_summary", "sales_by_region", "monthly_trends",
            "sales_page", "monthly_sales_summary", "product_performance", "category_performance",
-           "duplicate_sale_ids"}
+           "duplicate_sale_ids", "label_variants"}
 
 
 @pytest.fixture(scope="module")
