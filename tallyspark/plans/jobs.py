@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ..operators import catalogue, endpoints, quality, reports, rules, scopes, signups, versions
-from ..sources import sale_documents, sinks, tables
+from ..sources import sale_documents, sample_data, sinks, tables
 from ..session import require_shared_folder
 from ..streaming import ingest, live
 from ..streaming import quality as live_quality
@@ -343,3 +343,11 @@ def dashboard_refresh(spark, folder):
     out = _run_folder(spark, "dashboard")
     return dashboard.refresh_dashboard(spark, _sales(spark, folder), _products(spark, folder),
                                        _customers(spark, folder), out)
+
+
+def generate_sales(spark, folder, seed: int = 0, profile: str = "varied"):
+    """As many seeded sample sales as the sales export holds, drawn over the
+    exported catalogue and customers."""
+    n = _sales(spark, folder).count()
+    return sample_data.generate_sales(spark, n, _products(spark, folder), _customers(spark, folder),
+                                      seed, profile)
