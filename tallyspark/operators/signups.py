@@ -1,28 +1,9 @@
-"""Loading customer sign-ups under two unique keys, customer_id and email.
+"""Loading customer sign-ups under the store's unique keys customer_id and email.
 
-Incoming rows are judged in a fixed order (received_at, then customer_id,
-email, name, region, registration_date, nulls first). A row is accepted when
-neither key equals an existing customer's or an earlier accepted row's;
-rejected rows block nothing. Keys compare byte for byte and null equals null.
-
-That rule is sequential, but its answer is the lexicographically first
-maximal independent set of the "shares a key" graph, which is computed in
-rounds without any ordering pass over the whole input:
-
-1. rows whose key is already held by an existing customer are rejected;
-2. each round, an undecided row that comes first among the undecided rows
-   sharing its customer_id *and* among those sharing its email is accepted
-   (nothing undecided before it can block it), and every undecided row
-   sharing a key with a row accepted this round is rejected (it comes later);
-3. repeat until no row is undecided. The earliest undecided row always wins,
-   so every round makes progress; rounds are few because chains of rows
-   linked through shared keys are short.
-
-Each round is grouped minima and key joins (partial aggregation absorbs hot
-keys such as a null id) and its result is checkpointed to the shared folder,
-so lineage stays short and a lost executor never replays earlier rounds.
-Exact repeated submissions are collapsed first and expanded at the end: at
-most one copy can be accepted and the others are rejected.
+Incoming rows are judged in order of received_at, then customer_id, email,
+name, region and registration_date (nulls first); existing customers win,
+then the earliest submission. See `unique_keys.enforce_unique` for how the
+sequential rule is computed in parallel.
 """
 
 from __future__ import annotations
@@ -31,84 +12,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..schemas import SIGNUP_COLUMNS
-from ..session import require_shared_folder
+from .unique_keys import enforce_unique
 
+UNIQUE_KEYS = ("customer_id", "email")
 ORDER_FIELDS = ("received_at", "customer_id", "email", "name", "region", "registration_date")
-ID_TAKEN = "customer_id_taken"
-EMAIL_TAKEN = "email_taken"
-
-
-def _keyed_hit(rows: DataFrame, keys: DataFrame, key: str, flag: str) -> DataFrame:
-    """rows plus boolean `flag`: whether rows[key] equals (null-safe) some keys[key]."""
-    marks = keys.select(F.col(key).alias("_hit_key")).distinct().withColumn(flag, F.lit(True))
-    joined = rows.join(marks, rows[key].eqNullSafe(marks["_hit_key"]), "left").drop("_hit_key")
-    return joined.withColumn(flag, F.coalesce(F.col(flag), F.lit(False)))
 
 
 def resolve_signups(existing: DataFrame, incoming: DataFrame) -> DataFrame:
-    """Every incoming row (copies included) with `accepted` and, when rejected, `reason`.
-
-    The session needs a checkpoint folder (spark.checkpoint.dir): each round
-    is checkpointed there.
-    """
-    require_shared_folder(incoming.sparkSession)
-    pos = F.struct(*[F.col(c) for c in ORDER_FIELDS])
-    distinct_rows = (incoming.select(*SIGNUP_COLUMNS)
-                     .groupBy(*SIGNUP_COLUMNS).agg(F.count(F.lit(1)).alias("_copies"))
-                     .withColumn("_pos", pos))
-
-    taken_ids = existing.select("customer_id")
-    taken_emails = existing.select("email")
-    flagged = _keyed_hit(_keyed_hit(distinct_rows, taken_ids, "customer_id", "_id_exists"),
-                         taken_emails, "email", "_email_exists")
-    flagged = flagged.checkpoint()
-    blocked = flagged.where(F.col("_id_exists") | F.col("_email_exists"))
-    undecided = flagged.where(~(F.col("_id_exists") | F.col("_email_exists")))
-
-    decided = [blocked.withColumn("_accepted", F.lit(False))]
-    while not undecided.isEmpty():
-        first_by_id = undecided.groupBy("customer_id").agg(F.min("_pos").alias("_first_id"))
-        first_by_email = undecided.groupBy("email").agg(F.min("_pos").alias("_first_email"))
-        ranked = (undecided
-                  .join(first_by_id.withColumnRenamed("customer_id", "_k_id"),
-                        undecided["customer_id"].eqNullSafe(F.col("_k_id")), "left")
-                  .join(first_by_email.withColumnRenamed("email", "_k_email"),
-                        undecided["email"].eqNullSafe(F.col("_k_email")), "left")
-                  .withColumn("_wins", (F.col("_pos") == F.col("_first_id"))
-                              & (F.col("_pos") == F.col("_first_email")))
-                  .drop("_k_id", "_k_email", "_first_id", "_first_email")
-                  .checkpoint())
-        winners = ranked.where("_wins").drop("_wins")
-        others = ranked.where(~F.col("_wins")).drop("_wins")
-        hit = _keyed_hit(_keyed_hit(others, winners, "customer_id", "_hit_id"),
-                         winners, "email", "_hit_email")
-        hit = hit.withColumn("_lost", F.col("_hit_id") | F.col("_hit_email")).drop(
-            "_hit_id", "_hit_email").checkpoint()
-        decided.append(winners.withColumn("_accepted", F.lit(True)))
-        decided.append(hit.where("_lost").drop("_lost").withColumn("_accepted", F.lit(False)))
-        undecided = hit.where(~F.col("_lost")).drop("_lost")
-
-    judged = decided[0]
-    for part in decided[1:]:
-        judged = judged.unionByName(part)
-
-    # Reason: the id is taken when an existing customer holds it or an
-    # accepted row that comes earlier does; otherwise the email was taken.
-    accepted_ids = (judged.where("_accepted")
-                    .select(F.col("customer_id").alias("_acc_id"), F.col("_pos").alias("_acc_pos")))
-    with_owner = judged.join(accepted_ids, judged["customer_id"].eqNullSafe(F.col("_acc_id")), "left")
-    id_taken = F.col("_id_exists") | (F.col("_acc_pos").isNotNull() & (F.col("_acc_pos") < F.col("_pos")))
-    reasoned = with_owner.withColumn(
-        "_reason", F.when(~F.col("_accepted"), F.when(id_taken, ID_TAKEN).otherwise(EMAIL_TAKEN)))
-
-    copies = reasoned.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies"))))
-    first_copy = F.col("_copy") == 1
-    return copies.select(
-        *SIGNUP_COLUMNS,
-        (F.col("_accepted") & first_copy).alias("accepted"),
-        F.when(F.col("_accepted") & first_copy, F.lit(None).cast("string"))
-        .when(F.col("_accepted"), F.lit(ID_TAKEN))
-        .otherwise(F.col("_reason")).alias("reason"))
+    """Every incoming row (copies included) with `accepted` and, when rejected,
+    `reason`: 'customer_id_taken' or 'email_taken'."""
+    return enforce_unique(incoming.select(*SIGNUP_COLUMNS), list(UNIQUE_KEYS),
+                          list(ORDER_FIELDS), existing.select(*UNIQUE_KEYS))
 
 
 def accepted_signups(decisions: DataFrame) -> DataFrame:

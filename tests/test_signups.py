@@ -89,3 +89,37 @@ def test_table_sets_match_sequential_rule(spark, data_root, table_set):
     cols = schemas.SIGNUP_COLUMNS
     assert got_acc == sorted(repr(tuple(r[c] for c in cols)) for r in acc)
     assert got_rej == sorted(repr(tuple(r[c] for c in cols) + (why,)) for r, why in rej)
+
+
+def test_single_key_catalogue_load(spark):
+    from tallyspark.operators.unique_keys import enforce_unique
+    # Made-up catalogue additions under the unique product_id.
+    existing = spark.createDataFrame([("P1",)], "product_id string")
+    incoming = spark.createDataFrame(
+        [("P1", "dup of existing", 1), ("P2", "first", 2), ("P2", "second", 3), (None, "n1", 4),
+         (None, "n2", 5)], "product_id string, name string, seq int")
+    got = {r.name: (r.accepted, r.reason)
+           for r in enforce_unique(incoming, ["product_id"], ["seq"], existing).collect()}
+    assert got == {"dup of existing": (False, "product_id_taken"), "first": (True, None),
+                   "second": (False, "product_id_taken"), "n1": (True, None),
+                   "n2": (False, "product_id_taken")}
+
+
+def test_three_keys_follow_the_sequential_rule(spark):
+    from tallyspark.operators.unique_keys import enforce_unique
+    # Made-up rows with three unique keys and chains between them.
+    rows = [(1, "a", "x", "p"), (2, "a", "y", "q"), (3, "b", "y", "r"), (4, "c", "z", "p"),
+            (5, "c", "w", "s"), (6, "d", "w", "s"), (7, "e", "v", "t")]
+    df = spark.createDataFrame(rows, "seq int, k1 string, k2 string, k3 string")
+    got = {r.seq: r.reason for r in enforce_unique(df, ["k1", "k2", "k3"], ["seq"]).collect()}
+    seen = [set(), set(), set()]
+    expected = {}
+    for seq, *vals in rows:
+        hit = [i for i in range(3) if vals[i] in seen[i]]
+        if hit:
+            expected[seq] = f"k{hit[0] + 1}_taken"
+        else:
+            expected[seq] = None
+            for i in range(3):
+                seen[i].add(vals[i])
+    assert got == expected
