@@ -36,6 +36,13 @@ CHECKED_COLUMNS = ("line_id", "sale_id", "product_id", "customer_id", "quantity"
                    "total_amount", "date", "region", "payment_method", "status", "_id", "ingested_at")
 
 
+def iso_instant(text: Column) -> Column:
+    """The instant an ISO-8601 text names; text without a zone is read as UTC."""
+    parsed = F.try_to_timestamp(text)
+    zoned = text.rlike(r"[Tt ][0-9:.,]+(Z|z|[+-][0-9]{2}(:?[0-9]{2})?)$")
+    return F.when(zoned, parsed).otherwise(F.from_utc_timestamp(parsed, F.current_timezone()))
+
+
 def _path(*keys: str) -> str:
     return "$" + "".join(f"['{k}']" for k in keys)
 
@@ -111,7 +118,7 @@ def check_documents(lines: DataFrame) -> DataFrame:
                               F.lit(False))
     amount_number = F.coalesce(_is_number(s("total_amount")), F.lit(False))
     millis = F.col("_millis")
-    instant = (F.when(s("date") == ISO_DATE_SHAPE, F.try_to_timestamp(F.col("_iso")))
+    instant = (F.when(s("date") == ISO_DATE_SHAPE, iso_instant(F.col("_iso")))
                .when((s("date") == MILLIS_DATE_SHAPE) & millis.rlike(r"^-?[0-9]{1,18}$"),
                      F.timestamp_millis(millis.try_cast("bigint"))))
     dated = typed.withColumn("date", instant)
@@ -134,12 +141,18 @@ def check_documents(lines: DataFrame) -> DataFrame:
     return dated.select(
         "line_id", "batch_id", "body", "received_at",
         reasons.alias("reasons"),
+        quantity_int.alias("_s_quantity_ok"), amount_number.alias("_s_amount_ok"),
         "sale_id", "product_id", "customer_id",
         quantity.try_cast("int").alias("quantity"),
         "unit_price", "total_amount", "date", "region", "payment_method", "status", "_id",
         F.col("received_at").alias("ingested_at"))
 
 
+def read_export_lines(spark, path: str) -> DataFrame:
+    """A collection export in extended-JSON lines, typed as sales columns."""
+    return sales_from_export_lines(spark.read.text(path))
+
+
 def accepted_documents(checked: DataFrame) -> DataFrame:
     """Lines that pass every rule, typed as sales columns plus line_id."""
     return checked.where(F.size("reasons") == 0).select(*CHECKED_COLUMNS)
@@ -160,3 +173,25 @@ def batch_summary(checked: DataFrame) -> DataFrame:
                  F.min("received_at").alias("first_received"),
                  F.max("received_at").alias("last_received"))
             .orderBy("batch_id"))
+
+
+def sales_from_export_lines(text_lines: DataFrame) -> DataFrame:
+    """Sales rows typed from extended-JSON export lines (column `value`).
+
+    Values are typed as in the load; a value of the wrong JSON type reads as
+    null, as a missing field does. ingested_at is the insert second carried in
+    the first eight hex digits of the document id.
+    """
+    lines = text_lines.select(F.lit(None).cast("bigint").alias("line_id"),
+                              F.lit(None).cast("bigint").alias("batch_id"),
+                              F.lit(None).cast("timestamp").alias("received_at"),
+                              F.col("value").alias("body"))
+    checked = check_documents(lines).where(~F.array_contains("reasons", "malformed"))
+    inserted = F.timestamp_seconds(F.conv(F.substring("_id", 1, 8), 16, 10).try_cast("bigint"))
+    return checked.select(
+        F.col("sale_id"), F.col("product_id"), F.col("customer_id"),
+        F.when(F.col("_s_quantity_ok"), F.col("quantity")).alias("quantity"),
+        "unit_price",
+        F.when(F.col("_s_amount_ok"), F.col("total_amount")).alias("total_amount"),
+        "date", "region", "payment_method", "status", "_id",
+        F.when(F.col("_id").rlike("^[0-9a-fA-F]{24}$"), inserted).alias("ingested_at"))

@@ -81,6 +81,11 @@ def _uniform(seed: int, column: str, row: Column) -> Column:
     return _draw(seed, column, row).cast("double") / F.lit(float(2 ** 62))
 
 
+def _utc_midnight(day: Column) -> Column:
+    """The instant a calendar day starts in UTC, whatever the session time zone."""
+    return F.timestamp_seconds(F.unix_date(day).cast("bigint") * F.lit(86400))
+
+
 def _check(profile: str) -> None:
     if profile not in PROFILES:
         raise ValueError(f"profile must be one of {PROFILES}")
@@ -124,7 +129,7 @@ def generate_customers(spark: SparkSession, n: int, seed: int = 0, profile: str
         return rows.select(cid.alias("customer_id"),
                            F.concat(F.lit("Customer "), i.cast("string")).alias("name"),
                            F.concat(F.lit("customer"), i.cast("string"), F.lit("@email.com")).alias("email"),
-                           region.alias("region"), day.cast("timestamp").alias("registration_date"),
+                           region.alias("region"), _utc_midnight(day).alias("registration_date"),
                            F.lit(0).alias("total_purchases"), F.lit("active").alias("status"))
     first = _pick(FIRST_NAMES, seed, "first_name", i)
     last = _pick(LAST_NAMES, seed, "last_name", i)
@@ -133,7 +138,7 @@ def generate_customers(spark: SparkSession, n: int, seed: int = 0, profile: str
     email = F.lower(F.concat(first, F.lit("."), last, i.cast("string"), F.lit("@example.com")))
     return rows.select(cid.alias("customer_id"), F.concat_ws(" ", first, last).alias("name"),
                        email.alias("email"), region.alias("region"),
-                       day.cast("timestamp").alias("registration_date"),
+                       _utc_midnight(day).alias("registration_date"),
                        F.lit(None).cast("int").alias("total_purchases"),
                        F.lit(None).cast("string").alias("status"))
 
@@ -187,7 +192,7 @@ def generate_sales(spark: SparkSession, n: int, products: DataFrame, customers:
         date = F.date_sub(F.lit(as_of), _below(seed, "day", i, span + 1).cast("int"))
         region = F.col("_home")
         payment = _pick(VARIED_PAYMENTS, seed, "payment", i)
-    when = date.cast("timestamp")
+    when = _utc_midnight(date)
     # Like a document id: the insert second in 8 hex digits, then 16 drawn ones.
     oid = F.concat(F.lpad(F.lower(F.hex(F.unix_seconds(when))), 8, "0"),
                    F.lpad(F.lower(F.hex(_draw(seed, "oid", i))), 16, "0"))

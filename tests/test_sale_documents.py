@@ -113,3 +113,43 @@ def test_whole_inbox_splits(spark, data_root):
     assert (sale_documents.accepted_documents(c).count()
             + sale_documents.rejected_documents(c).count()) == n
     assert c.where(F.size("reasons") > 0).count() > 0
+
+
+def test_export_lines_read_as_sales(spark, scratch):
+    import os
+    from tallyspark.sources.sale_documents import read_export_lines
+    # Made-up export lines: canonical extended JSON, a mistyped quantity, junk.
+    lines = [
+        '{"_id": {"$oid": "65373cff00000702aa8092aa"}, "sale_id": "S1", "product_id": "P1", '
+        '"customer_id": "C1", "quantity": 2, "unit_price": 1.5, "total_amount": 3.0, '
+        '"date": {"$date": {"$numberLong": "1700000000000"}}, "region": "North", '
+        '"payment_method": "cash", "status": "completed"}',
+        '{"_id": {"$oid": "65373cff00000702aa8092ab"}, "sale_id": "S2", "quantity": "2", '
+        '"date": {"$date": "2023-11-14T22:13:20Z"}}',
+        "not json",
+    ]
+    path = os.path.join(scratch, "export.json")
+    with open(path, "w") as out:
+        out.write("\n".join(lines) + "\n")
+    rows = {r.sale_id: r for r in read_export_lines(spark, path).collect()}
+    assert set(rows) == {"S1", "S2"}
+    assert rows["S1"].quantity == 2 and rows["S1"].total_amount == 3.0
+    assert rows["S1"].date == dt.datetime(2023, 11, 14, 22, 13, 20)
+    assert rows["S1"].ingested_at == dt.datetime.fromtimestamp(0x65373cff, dt.timezone.utc).replace(tzinfo=None)
+    assert rows["S2"].quantity is None and rows["S2"].product_id is None
+    assert rows["S2"].date == dt.datetime(2023, 11, 14, 22, 13, 20)
+
+
+def test_iso_text_without_zone_is_utc(spark):
+    from tallyspark.sources.sale_documents import iso_instant
+    before = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        for zone in ("UTC", "America/New_York", "Asia/Kolkata"):
+            spark.conf.set("spark.sql.session.timeZone", zone)
+            df = spark.createDataFrame([("2022-01-02",), ("2022-01-02T03:04:05",),
+                                        ("2022-01-02T03:04:05Z",), ("2022-01-02T05:04:05+02:00",)],
+                                       "s string")
+            got = [r.m for r in df.select(F.unix_micros(iso_instant(F.col("s"))).alias("m")).collect()]
+            assert got == [1641081600000000, 1641092645000000, 1641092645000000, 1641092645000000], zone
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
