@@ -86,7 +86,8 @@ def check_documents(lines: DataFrame) -> DataFrame:
         F.coalesce(_shape(d).startswith("OBJECT<"), F.lit(False)).alias("_is_object"),
         *[_get(d, f).alias(f"_v_{f}") for f in REQUIRED_FIELDS + ("unit_price",)],
         *[F.variant_get(d, _path(f), "variant").alias(f"_v_{f}") for f in OPTIONAL_TEXT_FIELDS],
-        F.try_variant_get(d, _path("_id", "$oid"), "string").alias("_id"))
+        F.when(_shape(F.variant_get(d, _path("_id", "$oid"), "variant")) == "STRING",
+               F.try_variant_get(d, _path("_id", "$oid"), "string")).alias("_id"))
 
     shaped = extracted.select(
         "*", *[_shape(F.col(f"_v_{f}")).alias(f"_s_{f}")
@@ -195,3 +196,96 @@ def sales_from_export_lines(text_lines: DataFrame) -> DataFrame:
         F.when(F.col("_s_amount_ok"), F.col("total_amount")).alias("total_amount"),
         "date", "region", "payment_method", "status", "_id",
         F.when(F.col("_id").rlike("^[0-9a-fA-F]{24}$"), inserted).alias("ingested_at"))
+
+
+# DuckDB statement of the document check, over the inbox registered as
+# `sales_json`: one row per line with its typed fields and reasons.
+_CHECKED_LINES_SQL = """
+WITH src AS (
+  SELECT line_id, batch_id, received_at, body,
+         CASE WHEN body IS NULL OR starts_with(body, chr(65279)) THEN NULL
+              ELSE try_cast(body AS JSON) END AS j
+  FROM sales_json),
+shapes AS (
+  SELECT *, coalesce(json_type(j) = 'OBJECT', false) AS is_object,
+         json_type(j, '$.sale_id') AS t_sale_id, json_type(j, '$.product_id') AS t_product_id,
+         json_type(j, '$.customer_id') AS t_customer_id, json_type(j, '$.quantity') AS t_quantity,
+         json_type(j, '$.total_amount') AS t_amount, json_type(j, '$.unit_price') AS t_price,
+         json_type(j, '$.date') AS t_date, json_keys(json_extract(j, '$.date')) AS k_date,
+         json_type(j, '$.date."$date"') AS t_inner,
+         json_keys(json_extract(j, '$.date."$date"')) AS k_inner,
+         json_type(j, '$.date."$date"."$numberLong"') AS t_millis,
+         json_extract_string(j, '$.date."$date"') AS iso_text,
+         json_extract_string(j, '$.date."$date"."$numberLong"') AS millis_text,
+         try_cast(json_extract_string(j, '$.quantity') AS HUGEINT) AS q
+  FROM src),
+typed AS (
+  SELECT *,
+         t_quantity IN ('UBIGINT', 'BIGINT') AND q BETWEEN -2147483648 AND 2147483647 AS q_int,
+         t_amount IN ('UBIGINT', 'BIGINT', 'HUGEINT', 'DOUBLE') AS amount_number,
+         CASE WHEN t_date = 'OBJECT' AND k_date = ['$date'] AND t_inner = 'VARCHAR'
+                THEN try_cast(iso_text AS TIMESTAMPTZ)
+              WHEN t_date = 'OBJECT' AND k_date = ['$date'] AND t_inner = 'OBJECT'
+                   AND k_inner = ['$numberLong'] AND t_millis = 'VARCHAR'
+                   AND regexp_full_match(millis_text, '-?[0-9]{1,18}')
+                THEN epoch_ms(CAST(millis_text AS BIGINT)) END AS instant
+  FROM shapes)
+SELECT line_id, batch_id, received_at, body,
+       CASE WHEN NOT is_object THEN ['malformed'] ELSE list_sort(list_filter([
+         CASE WHEN t_sale_id IS NULL OR t_sale_id = 'NULL' THEN 'sale_id_missing'
+              WHEN t_sale_id <> 'VARCHAR' THEN 'sale_id_type' END,
+         CASE WHEN t_product_id IS NULL OR t_product_id = 'NULL' THEN 'product_id_missing'
+              WHEN t_product_id <> 'VARCHAR' THEN 'product_id_type' END,
+         CASE WHEN t_customer_id IS NULL OR t_customer_id = 'NULL' THEN 'customer_id_missing'
+              WHEN t_customer_id <> 'VARCHAR' THEN 'customer_id_type' END,
+         CASE WHEN t_quantity IS NULL OR t_quantity = 'NULL' THEN 'quantity_missing'
+              WHEN NOT q_int THEN 'quantity_type'
+              WHEN q < 1 THEN 'quantity_range' END,
+         CASE WHEN t_amount IS NULL OR t_amount = 'NULL' THEN 'total_amount_missing'
+              WHEN NOT amount_number THEN 'total_amount_type'
+              WHEN CAST(json_extract(j, '$.total_amount') AS DOUBLE) < 0 THEN 'total_amount_range' END,
+         CASE WHEN t_date IS NULL OR t_date = 'NULL' THEN 'date_missing'
+              WHEN instant IS NULL THEN 'date_type' END], lambda x: x IS NOT NULL)) END AS reasons,
+       CASE WHEN t_sale_id = 'VARCHAR' THEN json_extract_string(j, '$.sale_id') END AS sale_id,
+       CASE WHEN t_product_id = 'VARCHAR' THEN json_extract_string(j, '$.product_id') END AS product_id,
+       CASE WHEN t_customer_id = 'VARCHAR' THEN json_extract_string(j, '$.customer_id') END AS customer_id,
+       CASE WHEN q_int THEN CAST(q AS INTEGER) END AS quantity,
+       CASE WHEN t_price IN ('UBIGINT', 'BIGINT', 'HUGEINT', 'DOUBLE')
+            THEN CAST(json_extract(j, '$.unit_price') AS DOUBLE) END AS unit_price,
+       CASE WHEN amount_number THEN CAST(json_extract(j, '$.total_amount') AS DOUBLE) END AS total_amount,
+       instant AS date,
+       CASE WHEN json_type(j, '$.region') = 'VARCHAR' THEN json_extract_string(j, '$.region') END AS region,
+       CASE WHEN json_type(j, '$.payment_method') = 'VARCHAR'
+            THEN json_extract_string(j, '$.payment_method') END AS payment_method,
+       CASE WHEN json_type(j, '$.status') = 'VARCHAR' THEN json_extract_string(j, '$.status') END AS status,
+       CASE WHEN json_type(j, '$._id."$oid"') = 'VARCHAR'
+            THEN json_extract_string(j, '$._id."$oid"') END AS _id,
+       received_at AS ingested_at
+FROM typed
+"""
+
+SALES_JSON_REJECTS_SQL = f"""
+WITH checked AS ({_CHECKED_LINES_SQL})
+SELECT line_id, batch_id, body, reasons FROM checked WHERE len(reasons) > 0
+"""
+
+SALES_JSON_INGEST_SQL = f"""
+WITH checked AS ({_CHECKED_LINES_SQL})
+SELECT line_id, sale_id, product_id, customer_id, quantity, unit_price, total_amount, date,
+       region, payment_method, status, _id, ingested_at
+FROM checked WHERE len(reasons) = 0
+"""
+
+SALES_JSON_BATCH_SUMMARY_SQL = f"""
+WITH checked AS ({_CHECKED_LINES_SQL})
+SELECT batch_id, count(*) AS lines, count(*) FILTER (WHERE len(reasons) = 0) AS accepted,
+       count(*) FILTER (WHERE len(reasons) > 0) AS rejected,
+       min(received_at) AS first_received, max(received_at) AS last_received
+FROM checked GROUP BY batch_id ORDER BY batch_id
+"""
+
+APPEND_SALES_BY_MONTH_SQL = f"""
+WITH checked AS ({_CHECKED_LINES_SQL})
+SELECT strftime(date AT TIME ZONE 'UTC', '%Y-%m') AS year_month, count(*) AS rows_written
+FROM checked WHERE len(reasons) = 0 GROUP BY 1
+"""

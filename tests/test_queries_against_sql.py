@@ -83,3 +83,20 @@ def test_query_equals_sql_on_odd_tables(spark, data_root, name, sql):
         pytest.skip("no odd table set beside the scale folders")
     df = getattr(jobs, name)(spark, folder)
     assert_matches_sql(df, duck(folder), sql, ordered=name in ORDERED)
+
+
+JSON_CASES = [
+    ("sales_json_rejects", "SALES_JSON_REJECTS_SQL"),
+    ("sales_json_ingest", "SALES_JSON_INGEST_SQL"),
+    ("sales_json_batch_summary", "SALES_JSON_BATCH_SUMMARY_SQL"),
+    ("append_sales_by_month", "APPEND_SALES_BY_MONTH_SQL"),
+]
+
+
+@pytest.mark.parametrize("name,const", JSON_CASES, ids=[c[0] for c in JSON_CASES])
+def test_json_load_equals_sql_on_odd_tables(spark, data_root, name, const):
+    from tallyspark.sources import sale_documents
+    folder = os.path.join(data_root, "odd")
+    df = getattr(jobs, name)(spark, folder)
+    assert_matches_sql(df, duck(folder), getattr(sale_documents, const),
+                       ordered=name == "sales_json_batch_summary")
