@@ -1,0 +1,56 @@
+"""Spreading hot keys over several tasks in joins against per-key tables.
+
+A join of many rows to a table holding one row per key value sends every row
+of a key to one task. When one value (a null email, a popular product) holds
+a large share of the rows, that task does most of the work. Here the hot
+values are found from counts that are already aggregated, their rows are
+spread over `salts` sub-keys by a hash, and only their per-key rows are
+replicated once per sub-key. Results are exactly those of the plain join.
+
+The hot list is the `max_hot` largest keys above `min_rows`, so its size is
+bounded by construction and it is broadcast safely; keys outside it are
+simply joined unsalted.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+DEFAULT_SALTS = 32
+DEFAULT_MIN_ROWS = 100_000
+DEFAULT_MAX_HOT = 1_000
+
+
+def hot_keys(counts: DataFrame, key: str, count_col: str, min_rows: int = DEFAULT_MIN_ROWS,
+             max_hot: int = DEFAULT_MAX_HOT) -> DataFrame:
+    """At most `max_hot` key values with at least `min_rows` rows (largest first)."""
+    return (counts.where(F.col(count_col) >= F.lit(min_rows))
+            .orderBy(F.desc(count_col)).limit(max_hot)
+            .select(F.col(key).alias("_hot_key")))
+
+
+def _mark_hot(df: DataFrame, key: str, hot: DataFrame) -> DataFrame:
+    marks = F.broadcast(hot.withColumn("_is_hot", F.lit(True)))
+    return (df.join(marks, df[key].eqNullSafe(marks["_hot_key"]), "left").drop("_hot_key")
+            .withColumn("_is_hot", F.coalesce(F.col("_is_hot"), F.lit(False))))
+
+
+def salted_left_join(rows: DataFrame, per_key: DataFrame, key: str, hot: DataFrame,
+                     spread_by: Column, salts: int = DEFAULT_SALTS) -> DataFrame:
+    """rows LEFT JOIN per_key ON rows[key] <=> per_key[key], hot keys spread over salts.
+
+    per_key must hold at most one row per key value; its key column is
+    dropped from the output. `spread_by` is a deterministic column of rows
+    that scatters a hot key's rows over the salts.
+    """
+    left = _mark_hot(rows, key, hot)
+    left = left.withColumn("_salt", F.when(F.col("_is_hot"), F.pmod(F.xxhash64(spread_by), F.lit(salts)))
+                           .otherwise(F.lit(0)).cast("int")).drop("_is_hot")
+    right = _mark_hot(per_key.withColumnRenamed(key, "_join_key"), "_join_key", hot)
+    right = right.withColumn(
+        "_join_salt",
+        F.explode(F.when(F.col("_is_hot"), F.sequence(F.lit(0), F.lit(salts - 1)))
+                  .otherwise(F.array(F.lit(0))))).drop("_is_hot")
+    cond = left[key].eqNullSafe(right["_join_key"]) & (left["_salt"] == right["_join_salt"])
+    return left.join(right, cond, "left").drop("_join_key", "_join_salt", "_salt")

@@ -17,9 +17,11 @@ rounds without any ordering pass over the whole input:
    so every round makes progress; rounds are few because chains of rows
    linked through shared keys are short.
 
-Each round is grouped minima and key joins (partial aggregation absorbs hot
-keys such as a null id) and its result is checkpointed to the shared folder,
-so lineage stays short and a lost executor never replays earlier rounds.
+Each round is grouped minima and key joins. Partial aggregation absorbs hot
+keys (a null email shared by many rows) in the minima, and the joins back to
+the per-key tables spread hot keys over several tasks (`functions.skew`).
+Each round is checkpointed to the shared folder, so lineage stays short and
+a lost executor never replays earlier rounds.
 Exact repeated rows are collapsed first and expanded at the end: at most one
 copy can be accepted and the others are rejected on the first key.
 
@@ -32,13 +34,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ..functions.skew import DEFAULT_MIN_ROWS, hot_keys, salted_left_join
 from ..session import require_shared_folder
 
 
-def _hits(rows: DataFrame, holders: DataFrame, key: str, flag: str) -> DataFrame:
+def _key_hot_list(rows: DataFrame, key: str, hot_rows: int) -> DataFrame:
+    counts = rows.groupBy(key).agg(F.count(F.lit(1)).alias("_rows"))
+    return hot_keys(counts, key, "_rows", hot_rows)
+
+
+def _hits(rows: DataFrame, holders: DataFrame, key: str, flag: str, hot: DataFrame) -> DataFrame:
     """rows plus boolean `flag`: whether rows[key] equals (null-safe) some holders[key]."""
-    marks = holders.select(F.col(key).alias("_hit_key")).distinct().withColumn(flag, F.lit(True))
-    joined = rows.join(marks, rows[key].eqNullSafe(marks["_hit_key"]), "left").drop("_hit_key")
+    marks = holders.select(key).distinct().withColumn(flag, F.lit(True))
+    joined = salted_left_join(rows, marks, key, hot, F.xxhash64(F.col("_pos")))
     return joined.withColumn(flag, F.coalesce(F.col(flag), F.lit(False)))
 
 
@@ -50,13 +58,15 @@ def _any(cols: list[str]):
 
 
 def enforce_unique(incoming: DataFrame, keys: list[str], order_by: list[str],
-                   existing: DataFrame | None = None) -> DataFrame:
+                   existing: DataFrame | None = None,
+                   hot_rows: int = DEFAULT_MIN_ROWS) -> DataFrame:
     """Every incoming row (copies included) with `accepted` and, when rejected, `reason`.
 
     `order_by` lists the columns that order the incoming rows (nulls first);
     rows equal in all of them and in every column are copies. The session
     needs a checkpoint folder (spark.checkpoint.dir): each round is
-    checkpointed there.
+    checkpointed there. Key values with at least `hot_rows` undecided rows
+    are spread over several tasks in the round's joins.
     """
     require_shared_folder(incoming.sparkSession)
     columns = incoming.columns
@@ -66,10 +76,11 @@ def enforce_unique(incoming: DataFrame, keys: list[str], order_by: list[str],
                      .withColumn("_pos", pos))
 
     held = [f"_held_{i}" for i in range(len(keys))]
+    distinct_rows = distinct_rows.checkpoint()
     flagged = distinct_rows
     for key, flag in zip(keys, held):
         if existing is not None:
-            flagged = _hits(flagged, existing, key, flag)
+            flagged = _hits(flagged, existing, key, flag, _key_hot_list(distinct_rows, key, hot_rows))
         else:
             flagged = flagged.withColumn(flag, F.lit(False))
     flagged = flagged.checkpoint()
@@ -78,20 +89,26 @@ def enforce_unique(incoming: DataFrame, keys: list[str], order_by: list[str],
     undecided = flagged.where(~blocked)
 
     firsts = [f"_first_{i}" for i in range(len(keys))]
+    spread = F.xxhash64(F.col("_pos"))
     while not undecided.isEmpty():
         ranked = undecided
         wins = F.lit(True)
-        for i, (key, first) in enumerate(zip(keys, firsts)):
-            lowest = (undecided.groupBy(F.col(key).alias(f"_k{i}"))
-                      .agg(F.min("_pos").alias(first)))
-            ranked = ranked.join(lowest, ranked[key].eqNullSafe(F.col(f"_k{i}")), "left").drop(f"_k{i}")
+        hot = []
+        for key, first in zip(keys, firsts):
+            lowest = (undecided.groupBy(key)
+                      .agg(F.min("_pos").alias(first), F.count(F.lit(1)).alias("_rows"))
+                      .checkpoint())
+            hot.append(hot_keys(lowest, key, "_rows", hot_rows))
+            ranked = salted_left_join(ranked, lowest.drop("_rows"), key, hot[-1], spread)
             wins = wins & (F.col("_pos") == F.col(first))
         ranked = ranked.withColumn("_wins", wins).drop(*firsts).checkpoint()
         winners = ranked.where("_wins").drop("_wins")
         others = ranked.where(~F.col("_wins")).drop("_wins")
         lost = [f"_lost_{i}" for i in range(len(keys))]
-        for key, flag in zip(keys, lost):
-            others = _hits(others, winners, key, flag)
+        for key, flag, hot_values in zip(keys, lost, hot):
+            taken_now = winners.select(key).withColumn(flag, F.lit(True))
+            others = (salted_left_join(others, taken_now, key, hot_values, spread)
+                      .withColumn(flag, F.coalesce(F.col(flag), F.lit(False))))
         others = others.withColumn("_lost", _any(lost)).drop(*lost).checkpoint()
         decided.append(winners.withColumn("_accepted", F.lit(True)))
         decided.append(others.where("_lost").drop("_lost").withColumn("_accepted", F.lit(False)))
@@ -105,9 +122,9 @@ def enforce_unique(incoming: DataFrame, keys: list[str], order_by: list[str],
     # comes earlier does (accepted rows hold distinct values of every key).
     taken = []
     for i, (key, flag) in enumerate(zip(keys, held)):
-        owners = (judged.where("_accepted")
-                  .select(F.col(key).alias(f"_own{i}"), F.col("_pos").alias(f"_own_pos{i}")))
-        judged = judged.join(owners, judged[key].eqNullSafe(F.col(f"_own{i}")), "left").drop(f"_own{i}")
+        owners = judged.where("_accepted").select(key, F.col("_pos").alias(f"_own_pos{i}"))
+        judged = salted_left_join(judged, owners, key, _key_hot_list(judged, key, hot_rows),
+                                  F.xxhash64(F.col("_pos")))
         taken.append(F.col(flag) | (F.col(f"_own_pos{i}").isNotNull()
                                     & (F.col(f"_own_pos{i}") < F.col("_pos"))))
     reason = F.lit(None).cast("string")
