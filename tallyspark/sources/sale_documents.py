@@ -1,4 +1,4 @@
-"""Incoming sale documents written as MongoDB extended JSON, one per line.
+"""Incoming sale documents written as extended JSON (`$oid`, `$date`), one per line.
 
 Each body is parsed once into a VARIANT on the JVM (`try_parse_json`), which
 keeps the JSON type of every value: `3` is an integer, `3.0` a decimal, `"3"`
