@@ -47,9 +47,13 @@ def test_no_python_evaluation_in_reports(sales, products):
         assert "EvalPython" not in text and "FlatMapGroupsInPandas" not in text
 
 
-def test_top_k_and_page_are_bounded(sales):
+@pytest.mark.parametrize("limit,skip", [(10, 0), (10, 20), (None, 0)])
+def test_top_k_and_page_are_bounded(sales, limit, skip):
     assert "TakeOrderedAndProject" in plan(reports.top_products(sales, 10))
-    assert "TakeOrderedAndProject" in plan(endpoints.sales_page(sales, 10, 20))
+    page = endpoints.sales_page(sales, limit, skip)
+    page.collect()
+    final = plan(page)
+    assert "TakeOrderedAndProject" in final and "rangepartitioning" not in final
 
 
 def test_product_view_aggregates_before_join(sales, products):
