@@ -16,11 +16,11 @@ from pyspark.sql.streaming import StreamingQuery
 
 from .. import schemas
 from ..sources import sale_documents
-from .live import REFRESH
+from .live import MAX_FILES_PER_TRIGGER, REFRESH
 
 
 def sale_line_stream(spark: SparkSession, source_dir: str, file_glob: str | None = None,
-                     max_files_per_trigger: int | None = None) -> DataFrame:
+                     max_files_per_trigger: int | None = MAX_FILES_PER_TRIGGER) -> DataFrame:
     reader = spark.readStream.schema(schemas.SALES_JSON)
     if file_glob:
         reader = reader.option("pathGlobFilter", file_glob)

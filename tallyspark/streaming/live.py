@@ -26,10 +26,14 @@ from ..operators.endpoints import with_region_share
 from ..sources.tables import sales_columns
 
 REFRESH = "60 seconds"
+# Upper bound on the files one micro-batch takes, so that starting over a
+# large existing folder (or catching up after downtime) runs as a series of
+# bounded batches instead of one that reads everything.
+MAX_FILES_PER_TRIGGER = 1000
 
 
 def sales_file_stream(spark: SparkSession, source_dir: str, file_glob: str | None = None,
-                      max_files_per_trigger: int | None = None) -> DataFrame:
+                      max_files_per_trigger: int | None = MAX_FILES_PER_TRIGGER) -> DataFrame:
     """Sales rows from the files arriving in `source_dir`, declared schema, NaN money as null."""
     reader = spark.readStream.schema(schemas.SALES)
     if file_glob:
