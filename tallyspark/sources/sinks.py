@@ -24,6 +24,26 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hadoop_path))
 
 
+def _fs(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    return hadoop_path, hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
+def child_folders(spark: SparkSession, path: str) -> list[str]:
+    """Names of the folders directly under `path` (empty if it does not exist)."""
+    hadoop_path, fs = _fs(spark, path)
+    if not fs.exists(hadoop_path):
+        return []
+    return [st.getPath().getName() for st in fs.listStatus(hadoop_path) if st.isDirectory()]
+
+
+def remove_folder(spark: SparkSession, path: str) -> None:
+    """Delete a folder this library wrote earlier in the same run."""
+    hadoop_path, fs = _fs(spark, path)
+    fs.delete(hadoop_path, True)
+
+
 def new_folder(base: str, label: str) -> str:
     """A fresh, not yet existing folder name under `base` for one run of a job."""
     return f"{base.rstrip('/')}/{label}-{uuid.uuid4().hex[:12]}"

@@ -9,9 +9,11 @@ query over a folder of sales files:
   without losing or double-counting a file;
 * every trigger (60 seconds by default) publishes the complete table with
   foreachBatch into `<publish_dir>/batch_id=<n>`; a replayed batch rewrites
-  the same folder, so publishing is idempotent.
+  the same folder, so publishing is idempotent. A run keeps the last two
+  tables it wrote.
 
-`read_published` returns the newest complete table.
+`read_published` returns the newest complete table, found from the folder
+names alone.
 """
 
 from __future__ import annotations
@@ -23,6 +25,7 @@ from pyspark.sql.streaming import StreamingQuery
 from .. import schemas
 from ..functions.columns import is_completed, sum_or_zero, utc_clock, utc_month, utc_year
 from ..operators.endpoints import with_region_share
+from ..sources.sinks import child_folders, remove_folder
 from ..sources.tables import sales_columns
 
 REFRESH = "60 seconds"
@@ -75,11 +78,52 @@ def monthly_view_figures(stream: DataFrame, rsd: float = 0.01) -> DataFrame:
                  F.approx_count_distinct("customer_id", rsd).alias("approx_customers")))
 
 
-def snapshot_publisher(publish_dir: str, finish=None):
+KEEP_SNAPSHOTS = 2
+
+
+def snapshot_ids(spark: SparkSession, publish_dir: str) -> list[int]:
+    """Batch ids of the published tables, from the folder names only."""
+    ids = []
+    for name in child_folders(spark, publish_dir):
+        if name.startswith("batch_id="):
+            try:
+                ids.append(int(name.split("=", 1)[1]))
+            except ValueError:
+                continue
+    return sorted(ids)
+
+
+def snapshot_path(publish_dir: str, batch_id: int) -> str:
+    return f"{publish_dir.rstrip('/')}/batch_id={batch_id}"
+
+
+class SnapshotWriter:
+    """Writes each batch's table to its own folder and keeps the last few.
+
+    Only folders written by this writer (this run of the query) are ever
+    removed; tables published by earlier runs stay until pruned outside.
+    """
+
+    def __init__(self, publish_dir: str, keep: int = KEEP_SNAPSHOTS):
+        self.publish_dir = publish_dir
+        self.keep = keep
+        self.written: list[int] = []
+
+    def write(self, table: DataFrame, batch_id: int) -> None:
+        table.coalesce(1).write.mode("overwrite").parquet(snapshot_path(self.publish_dir, batch_id))
+        if batch_id not in self.written:
+            self.written.append(batch_id)
+        while len(self.written) > self.keep:
+            old = self.written.pop(0)
+            remove_folder(table.sparkSession, snapshot_path(self.publish_dir, old))
+
+
+def snapshot_publisher(publish_dir: str, finish=None, keep: int = KEEP_SNAPSHOTS):
     """foreachBatch callback writing each complete table to its own batch folder."""
+    writer = SnapshotWriter(publish_dir, keep)
+
     def publish(table: DataFrame, batch_id: int) -> None:
-        result = finish(table) if finish else table
-        result.coalesce(1).write.mode("overwrite").parquet(f"{publish_dir.rstrip('/')}/batch_id={batch_id}")
+        writer.write(finish(table) if finish else table, batch_id)
     return publish
 
 
@@ -98,9 +142,10 @@ def start_complete_table(figures: DataFrame, publish_dir: str, checkpoint_dir: s
 
 def read_published(spark: SparkSession, publish_dir: str) -> DataFrame:
     """The newest published table (the folder with the greatest batch id)."""
-    snapshots = spark.read.parquet(publish_dir)
-    newest = snapshots.select(F.max("batch_id")).scalar()
-    return snapshots.where(F.col("batch_id") == newest).drop("batch_id")
+    ids = snapshot_ids(spark, publish_dir)
+    if not ids:
+        raise FileNotFoundError(f"nothing published under {publish_dir}")
+    return spark.read.parquet(snapshot_path(publish_dir, ids[-1]))
 
 
 def live_sales_by_region(stream: DataFrame, publish_dir: str, checkpoint_dir: str,

@@ -30,8 +30,7 @@ from pyspark.sql.streaming.state import GroupStateTimeout
 
 from ..functions.columns import is_completed
 from ..operators.quality import any_negative, any_null
-from ..sources.sinks import path_exists
-from .live import REFRESH
+from .live import KEEP_SNAPSHOTS, REFRESH, SnapshotWriter, snapshot_ids, snapshot_path
 
 NULL_KEY_SPREAD = 64
 STATE_SCHEMA = "seen int"
@@ -76,23 +75,20 @@ def quality_increments(stream: DataFrame) -> DataFrame:
                                     GroupStateTimeout.NoTimeout))
 
 
-def running_total_publisher(spark: SparkSession, publish_dir: str):
-    base = publish_dir.rstrip("/")
+def running_total_publisher(spark: SparkSession, publish_dir: str, keep: int = KEEP_SNAPSHOTS):
+    writer = SnapshotWriter(publish_dir, keep)
 
     def publish(increments: DataFrame, batch_id: int) -> None:
         step = increments.agg(*[F.coalesce(F.sum(c), F.lit(0)).cast("bigint").alias(c)
                                 for c in COUNT_COLUMNS])
-        parts = [step]
-        if path_exists(spark, base):
-            earlier = spark.read.parquet(base).where(F.col("batch_id") < batch_id)
-            last = earlier.select(F.max("batch_id")).scalar()
-            parts.append(earlier.where(F.col("batch_id") == last).select(*COUNT_COLUMNS))
-        combined = parts[0]
-        for p in parts[1:]:
-            combined = combined.unionByName(p)
+        earlier = [i for i in snapshot_ids(spark, publish_dir) if i < batch_id]
+        combined = step
+        if earlier:
+            combined = combined.unionByName(
+                spark.read.parquet(snapshot_path(publish_dir, earlier[-1])).select(*COUNT_COLUMNS))
         total = combined.agg(*[F.coalesce(F.sum(c), F.lit(0)).cast("bigint").alias(c)
                                for c in COUNT_COLUMNS])
-        total.coalesce(1).write.mode("overwrite").parquet(f"{base}/batch_id={batch_id}")
+        writer.write(total, batch_id)
     return publish
 
 
