@@ -1,9 +1,9 @@
 """Data-quality audit of the raw sales rows.
 
-The counts and ranges are one aggregation pass. Duplicate keys need rows per
-key, so the full audit first aggregates per sale_id (map-side partial
-aggregation collapses hot keys before the shuffle) and then folds those
-per-key partials into the single report row: one shuffle for everything.
+The counts and ranges are one global aggregation: every task reduces its
+rows to one partial row. Duplicate keys need rows per key; they are counted
+by a shuffle of the key column alone (map-side partial counts absorb hot
+keys), so the wide figures never travel through a per-key shuffle.
 """
 
 from __future__ import annotations
@@ -90,32 +90,30 @@ QUALITY_REPORT_COLUMNS = ("total_records", "non_null_sale_ids", "non_null_amount
 
 def data_quality_audit(sales: DataFrame, key: str = "sale_id",
                        cols=NULL_AUDIT_COLUMNS) -> DataFrame:
-    """Every audit figure in one row from one scan and one shuffle."""
-    per_key = (sales.groupBy(key)
-               .agg(F.count(F.lit(1)).alias("rows"),
-                    F.count_if(any_null(cols)).alias("nulls"),
-                    F.count_if(F.coalesce(any_negative(), F.lit(False))).alias("negatives"),
-                    F.count_if(is_completed()).alias("completed"),
-                    F.min("quantity").alias("min_qty"), F.max("quantity").alias("max_qty"),
-                    F.sum("quantity").alias("sum_qty"), F.count("quantity").alias("n_qty"),
-                    F.min("total_amount").alias("min_amount"),
-                    F.max("total_amount").alias("max_amount"),
-                    F.sum("total_amount").alias("sum_amount"),
-                    F.count("total_amount").alias("n_amount")))
-    return per_key.agg(
-        F.coalesce(F.sum("nulls"), F.lit(0)).cast("bigint").alias("null_records"),
-        F.coalesce(F.sum("negatives"), F.lit(0)).cast("bigint").alias("negative_records"),
-        F.count_if(F.col(key).isNotNull() & (F.col("rows") > 1)).alias("duplicate_records"),
-        F.coalesce(F.sum("rows"), F.lit(0)).cast("bigint").alias("total"),
-        F.coalesce(F.sum("completed"), F.lit(0)).cast("bigint").alias("completed"),
-        F.min("min_qty").alias("min_qty"), F.max("max_qty").alias("max_qty"),
-        F.try_divide(F.sum("sum_qty").cast("double"), F.sum("n_qty")).alias("avg_qty"),
-        F.min("min_amount").alias("min_amount"), F.max("max_amount").alias("max_amount"),
-        F.try_divide(F.sum("sum_amount"), F.sum("n_amount")).alias("avg_amount"),
-        F.coalesce(F.sum("rows"), F.lit(0)).cast("bigint").alias("total_records"),
-        F.coalesce(F.sum(F.when(F.col(key).isNotNull(), F.col("rows"))), F.lit(0))
-        .cast("bigint").alias("non_null_sale_ids"),
-        F.coalesce(F.sum("n_amount"), F.lit(0)).cast("bigint").alias("non_null_amounts"))
+    """Every audit figure in one row, from one query.
+
+    Counts and ranges are a global aggregate: each task folds its rows into
+    one partial row, so nothing is shuffled by key. Duplicate keys come from
+    an uncorrelated scalar subquery that shuffles the key column alone, with
+    map-side counting, instead of carrying every figure through a per-key
+    shuffle.
+    """
+    duplicates = duplicate_keys(sales, key).agg(F.count(F.lit(1))).scalar()
+    figures = sales.agg(
+        F.count_if(any_null(cols)).alias("null_records"),
+        F.count_if(F.coalesce(any_negative(), F.lit(False))).alias("negative_records"),
+        F.count(F.lit(1)).alias("total"),
+        F.count_if(is_completed()).alias("completed"),
+        F.min("quantity").alias("min_qty"), F.max("quantity").alias("max_qty"),
+        F.avg("quantity").alias("avg_qty"),
+        F.min("total_amount").alias("min_amount"), F.max("total_amount").alias("max_amount"),
+        F.avg("total_amount").alias("avg_amount"),
+        F.count(key).alias("non_null_sale_ids"),
+        F.count("total_amount").alias("non_null_amounts"))
+    return figures.select(
+        "null_records", "negative_records", duplicates.alias("duplicate_records"), "total",
+        "completed", "min_qty", "max_qty", "avg_qty", "min_amount", "max_amount", "avg_amount",
+        F.col("total").alias("total_records"), "non_null_sale_ids", "non_null_amounts")
 
 
 LABEL_COLUMNS = ("status", "region", "payment_method")

@@ -63,6 +63,11 @@ def test_product_view_aggregates_before_join(sales, products):
     assert text.index("Aggregate", join_at) > join_at
 
 
-def test_audit_is_one_shuffle_by_key(sales):
-    text = plan(quality.data_quality_audit(sales))
-    assert text.count("hashpartitioning(sale_id") == 1
+def test_audit_shuffles_only_the_key_by_key(sales):
+    import re
+    df = quality.data_quality_audit(sales)
+    df.collect()
+    text = plan(df)
+    keys = set(re.findall(r"hashpartitioning\((\w+)#", text))
+    assert keys == {"sale_id"}
+    assert "ReadSchema: struct<sale_id:string>" in text
