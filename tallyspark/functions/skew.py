@@ -36,14 +36,18 @@ def _mark_hot(df: DataFrame, key: str, hot: DataFrame) -> DataFrame:
             .withColumn("_is_hot", F.coalesce(F.col("_is_hot"), F.lit(False))))
 
 
-def salted_left_join(rows: DataFrame, per_key: DataFrame, key: str, hot: DataFrame,
+def salted_left_join(rows: DataFrame, per_key: DataFrame, key: str, hot: DataFrame | None,
                      spread_by: Column, salts: int = DEFAULT_SALTS) -> DataFrame:
     """rows LEFT JOIN per_key ON rows[key] <=> per_key[key], hot keys spread over salts.
 
     per_key must hold at most one row per key value; its key column is
     dropped from the output. `spread_by` is a deterministic column of rows
-    that scatters a hot key's rows over the salts.
+    that scatters a hot key's rows over the salts. With `hot` None (no key
+    can be hot, e.g. fewer rows than the hot threshold) it is a plain join.
     """
+    if hot is None:
+        right = per_key.withColumnRenamed(key, "_join_key")
+        return rows.join(right, rows[key].eqNullSafe(right["_join_key"]), "left").drop("_join_key")
     left = _mark_hot(rows, key, hot)
     left = left.withColumn("_salt", F.when(F.col("_is_hot"), F.pmod(F.xxhash64(spread_by), F.lit(salts)))
                            .otherwise(F.lit(0)).cast("int")).drop("_is_hot")

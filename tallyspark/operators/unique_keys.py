@@ -38,12 +38,16 @@ from ..functions.skew import DEFAULT_MIN_ROWS, hot_keys, salted_left_join
 from ..session import require_shared_folder
 
 
-def _key_hot_list(rows: DataFrame, key: str, hot_rows: int) -> DataFrame:
+def _key_hot_list(rows: DataFrame, key: str, hot_rows: int, n_rows: int) -> DataFrame | None:
+    """The hot values of key among rows, or None when rows are too few for any."""
+    if n_rows < hot_rows:
+        return None
     counts = rows.groupBy(key).agg(F.count(F.lit(1)).alias("_rows"))
     return hot_keys(counts, key, "_rows", hot_rows)
 
 
-def _hits(rows: DataFrame, holders: DataFrame, key: str, flag: str, hot: DataFrame) -> DataFrame:
+def _hits(rows: DataFrame, holders: DataFrame, key: str, flag: str,
+          hot: DataFrame | None) -> DataFrame:
     """rows plus boolean `flag`: whether rows[key] equals (null-safe) some holders[key]."""
     marks = holders.select(key).distinct().withColumn(flag, F.lit(True))
     joined = salted_left_join(rows, marks, key, hot, F.xxhash64(F.col("_pos")))
@@ -77,10 +81,12 @@ def enforce_unique(incoming: DataFrame, keys: list[str], order_by: list[str],
 
     held = [f"_held_{i}" for i in range(len(keys))]
     distinct_rows = distinct_rows.checkpoint()
+    n_distinct = distinct_rows.count()
     flagged = distinct_rows
     for key, flag in zip(keys, held):
         if existing is not None:
-            flagged = _hits(flagged, existing, key, flag, _key_hot_list(distinct_rows, key, hot_rows))
+            hot = _key_hot_list(distinct_rows, key, hot_rows, n_distinct)
+            flagged = _hits(flagged, existing, key, flag, hot)
         else:
             flagged = flagged.withColumn(flag, F.lit(False))
     flagged = flagged.checkpoint()
@@ -90,15 +96,14 @@ def enforce_unique(incoming: DataFrame, keys: list[str], order_by: list[str],
 
     firsts = [f"_first_{i}" for i in range(len(keys))]
     spread = F.xxhash64(F.col("_pos"))
-    while not undecided.isEmpty():
+    while (n_undecided := undecided.count()) > 0:
         ranked = undecided
         wins = F.lit(True)
         hot = []
         for key, first in zip(keys, firsts):
             lowest = (undecided.groupBy(key)
-                      .agg(F.min("_pos").alias(first), F.count(F.lit(1)).alias("_rows"))
-                      .checkpoint())
-            hot.append(hot_keys(lowest, key, "_rows", hot_rows))
+                      .agg(F.min("_pos").alias(first), F.count(F.lit(1)).alias("_rows")))
+            hot.append(hot_keys(lowest, key, "_rows", hot_rows) if n_undecided >= hot_rows else None)
             ranked = salted_left_join(ranked, lowest.drop("_rows"), key, hot[-1], spread)
             wins = wins & (F.col("_pos") == F.col(first))
         ranked = ranked.withColumn("_wins", wins).drop(*firsts).checkpoint()
@@ -123,7 +128,8 @@ def enforce_unique(incoming: DataFrame, keys: list[str], order_by: list[str],
     taken = []
     for i, (key, flag) in enumerate(zip(keys, held)):
         owners = judged.where("_accepted").select(key, F.col("_pos").alias(f"_own_pos{i}"))
-        judged = salted_left_join(judged, owners, key, _key_hot_list(judged, key, hot_rows),
+        judged = salted_left_join(judged, owners, key,
+                                  _key_hot_list(judged, key, hot_rows, n_distinct),
                                   F.xxhash64(F.col("_pos")))
         taken.append(F.col(flag) | (F.col(f"_own_pos{i}").isNotNull()
                                     & (F.col(f"_own_pos{i}") < F.col("_pos"))))
