@@ -35,7 +35,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.skew import DEFAULT_MIN_ROWS, hot_keys, salted_left_join
-from ..session import require_shared_folder
+from ..session import checkpointed, require_shared_folder
 
 
 def _key_hot_list(rows: DataFrame, key: str, hot_rows: int, n_rows: int) -> DataFrame | None:
@@ -80,7 +80,7 @@ def enforce_unique(incoming: DataFrame, keys: list[str], order_by: list[str],
                      .withColumn("_pos", pos))
 
     held = [f"_held_{i}" for i in range(len(keys))]
-    distinct_rows = distinct_rows.checkpoint()
+    distinct_rows = checkpointed(distinct_rows)
     n_distinct = distinct_rows.count()
     flagged = distinct_rows
     for key, flag in zip(keys, held):
@@ -89,7 +89,7 @@ def enforce_unique(incoming: DataFrame, keys: list[str], order_by: list[str],
             flagged = _hits(flagged, existing, key, flag, hot)
         else:
             flagged = flagged.withColumn(flag, F.lit(False))
-    flagged = flagged.checkpoint()
+    flagged = checkpointed(flagged)
     blocked = _any(held)
     decided = [flagged.where(blocked).withColumn("_accepted", F.lit(False))]
     undecided = flagged.where(~blocked)
@@ -106,7 +106,7 @@ def enforce_unique(incoming: DataFrame, keys: list[str], order_by: list[str],
             hot.append(hot_keys(lowest, key, "_rows", hot_rows) if n_undecided >= hot_rows else None)
             ranked = salted_left_join(ranked, lowest.drop("_rows"), key, hot[-1], spread)
             wins = wins & (F.col("_pos") == F.col(first))
-        ranked = ranked.withColumn("_wins", wins).drop(*firsts).checkpoint()
+        ranked = checkpointed(ranked.withColumn("_wins", wins).drop(*firsts))
         winners = ranked.where("_wins").drop("_wins")
         others = ranked.where(~F.col("_wins")).drop("_wins")
         lost = [f"_lost_{i}" for i in range(len(keys))]
@@ -114,7 +114,7 @@ def enforce_unique(incoming: DataFrame, keys: list[str], order_by: list[str],
             taken_now = winners.select(key).withColumn(flag, F.lit(True))
             others = (salted_left_join(others, taken_now, key, hot_values, spread)
                       .withColumn(flag, F.coalesce(F.col(flag), F.lit(False))))
-        others = others.withColumn("_lost", _any(lost)).drop(*lost).checkpoint()
+        others = checkpointed(others.withColumn("_lost", _any(lost)).drop(*lost))
         decided.append(winners.withColumn("_accepted", F.lit(True)))
         decided.append(others.where("_lost").drop("_lost").withColumn("_accepted", F.lit(False)))
         undecided = others.where(~F.col("_lost")).drop("_lost")

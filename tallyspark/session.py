@@ -65,3 +65,20 @@ def require_shared_folder(spark: SparkSession) -> str:
     if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(folder)
     return spark.sparkContext.getCheckpointDir() or folder
+
+
+def checkpointed(df):
+    """`df` written to the shared checkpoint folder, with its lineage cut.
+
+    The rows are persisted while the checkpoint is written, so the plan runs
+    once rather than once for the count and again for the files. Later reads
+    come from the checkpoint files, which survive the loss of any executor.
+    """
+    from pyspark import StorageLevel
+
+    require_shared_folder(df.sparkSession)
+    df.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return df.checkpoint(eager=True)
+    finally:
+        df.unpersist()
