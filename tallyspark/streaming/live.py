@@ -79,6 +79,25 @@ def monthly_view_figures(stream: DataFrame, rsd: float = 0.01) -> DataFrame:
 
 
 KEEP_SNAPSHOTS = 2
+# State partitions of the figure tables: they hold one row per region or
+# month (a few hundred at most), so a few partitions serve any input size.
+FIGURE_STATE_PARTITIONS = 8
+
+
+def start_with_state_partitions(spark: SparkSession, partitions: int, start):
+    """Start a streaming query whose state has `partitions` partitions.
+
+    A stream takes its shuffle partition count from the session when it
+    first starts and keeps it in its checkpoint; the setting is applied only
+    while the query starts, so other work in the session is unaffected.
+    """
+    key = "spark.sql.shuffle.partitions"
+    before = spark.conf.get(key)
+    spark.conf.set(key, str(partitions))
+    try:
+        return start()
+    finally:
+        spark.conf.set(key, before)
 
 
 def snapshot_ids(spark: SparkSession, publish_dir: str) -> list[int]:
@@ -129,7 +148,8 @@ def snapshot_publisher(publish_dir: str, finish=None, keep: int = KEEP_SNAPSHOTS
 
 def start_complete_table(figures: DataFrame, publish_dir: str, checkpoint_dir: str,
                          trigger: dict | None = None, finish=None,
-                         query_name: str | None = None) -> StreamingQuery:
+                         query_name: str | None = None,
+                         state_partitions: int = FIGURE_STATE_PARTITIONS) -> StreamingQuery:
     """Run an aggregation in complete mode, publishing the whole table every trigger."""
     writer = (figures.writeStream.outputMode("complete")
               .foreachBatch(snapshot_publisher(publish_dir, finish))
@@ -137,7 +157,7 @@ def start_complete_table(figures: DataFrame, publish_dir: str, checkpoint_dir: s
               .trigger(**(trigger or {"processingTime": REFRESH})))
     if query_name:
         writer = writer.queryName(query_name)
-    return writer.start()
+    return start_with_state_partitions(figures.sparkSession, state_partitions, writer.start)
 
 
 def read_published(spark: SparkSession, publish_dir: str) -> DataFrame:

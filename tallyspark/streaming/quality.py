@@ -20,9 +20,11 @@ groups by a hash of their document id so that no single group holds them all.
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Iterator
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -30,7 +32,8 @@ from pyspark.sql.streaming.state import GroupStateTimeout
 
 from ..functions.columns import is_completed
 from ..operators.quality import any_negative, any_null
-from .live import KEEP_SNAPSHOTS, REFRESH, SnapshotWriter, snapshot_ids, snapshot_path
+from .live import (KEEP_SNAPSHOTS, REFRESH, SnapshotWriter, snapshot_ids, snapshot_path,
+                   start_with_state_partitions)
 
 NULL_KEY_SPREAD = 64
 STATE_SCHEMA = "seen int"
@@ -69,6 +72,9 @@ def _count_key(key, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataF
 
 def quality_increments(stream: DataFrame) -> DataFrame:
     """Per micro-batch and touched key: additive counts and new duplicates."""
+    # The state function travels with the query by value, so Python workers
+    # need not have this package installed to run it.
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])
     return (_flags(stream)
             .groupBy("sale_id", "_spread")
             .applyInPandasWithState(_count_key, INCREMENT_SCHEMA, STATE_SCHEMA, "update",
@@ -93,10 +99,14 @@ def running_total_publisher(spark: SparkSession, publish_dir: str, keep: int = K
 
 
 def live_data_quality(stream: DataFrame, publish_dir: str, checkpoint_dir: str,
-                      trigger: dict | None = None) -> StreamingQuery:
+                      trigger: dict | None = None,
+                      state_partitions: int | None = None) -> StreamingQuery:
+    """Start the live quality counts. The per-sale_id state grows with the
+    number of sale ids, so it takes one partition per core unless told."""
     spark = stream.sparkSession
-    return (quality_increments(stream).writeStream.outputMode("update")
-            .foreachBatch(running_total_publisher(spark, publish_dir))
-            .option("checkpointLocation", checkpoint_dir)
-            .trigger(**(trigger or {"processingTime": REFRESH}))
-            .start())
+    writer = (quality_increments(stream).writeStream.outputMode("update")
+              .foreachBatch(running_total_publisher(spark, publish_dir))
+              .option("checkpointLocation", checkpoint_dir)
+              .trigger(**(trigger or {"processingTime": REFRESH})))
+    partitions = state_partitions or spark.sparkContext.defaultParallelism
+    return start_with_state_partitions(spark, partitions, writer.start)
