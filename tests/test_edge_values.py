@@ -137,3 +137,18 @@ def test_region_customers_sizes_match_exact_counts(spark, data_root):
     sets = jobs.monthly_region_customers(spark, folder).select(
         "year", "month", "region", F.size("customers").alias("n")).collect()
     assert {(r.year, r.month, r.region): r.n for r in sets} == exact
+
+
+@pytest.mark.parametrize("limit", [1, 2, 5])
+def test_keyset_pages_tile_the_listing(sales, limit):
+    listing = [tuple(r) for r in sales.orderBy(*[F.asc_nulls_first(c) for c in endpoints.PAGE_ORDER]).collect()]
+    got, after, seen = [], None, 0
+    for _ in range(len(listing) + 2):
+        page = endpoints.sales_page_after(sales, after, seen, limit).collect()
+        if not page:
+            break
+        got += [tuple(r) for r in page]
+        after, seen = endpoints.next_cursor(page, after, seen)
+    # Copies are interchangeable: same rows, and the keys come in listing order.
+    assert sorted(map(repr, got)) == sorted(map(repr, listing))
+    assert [(r[0], r[10]) for r in got] == [(r[0], r[10]) for r in listing]
