@@ -81,8 +81,6 @@ def remove_repeated_bytes(docs: DataFrame, width: int = 100) -> DataFrame:
     keeps all its bytes.
     """
     kind = Windows("byte", width, gram=min(24, width), within=True)
-    runs = repeats(docs, kind, lambda segments: earlier_strings(segments, width) if segments else [])
-
     def kept(rows):
         out = {"doc_id": rows["doc_id"], "text": [], "n_bytes": [], "n_removed": [], "spans": []}
         for text, runs in zip(rows["text"], rows["runs"]):
@@ -97,6 +95,7 @@ def remove_repeated_bytes(docs: DataFrame, width: int = 100) -> DataFrame:
         return out
 
     texts = docs.select(F.col("doc_id").cast("long"), text_bytes().alias("text"))
+    runs = repeats(texts, kind, lambda segments: earlier_strings(segments, width) if segments else [])
     return map_texts(texts.join(runs, "doc_id", "left"), kept,
                      "doc_id long, text binary, n_bytes long, n_removed long, "
                      "spans array<struct<first: long, last: long>>")

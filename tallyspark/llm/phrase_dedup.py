@@ -80,8 +80,6 @@ def remove_recurring_phrases(docs: DataFrame, width: int = 13) -> DataFrame:
     not count as copies of each other; a row without doc_id keeps all its words.
     """
     kind = Windows("word", width, gram=min(4, width), within=False)
-    runs = repeats(docs, kind, lambda segments: locate(segments, width))
-
     def kept(rows):
         out = {"doc_id": rows["doc_id"], "text": [], "rest": rows["rest"], "n_words": [], "n_removed": [], "spans": []}
         for text, runs in zip(rows["text"], rows["runs"]):
@@ -95,6 +93,7 @@ def remove_recurring_phrases(docs: DataFrame, width: int = 13) -> DataFrame:
     others = [F.col(f"`{c}`") for c in docs.columns if c not in ("doc_id", "text")]
     texts = docs.select(F.col("doc_id").cast("long"), text_bytes().alias("text"),
                         F.struct(*(others or [F.lit(None).cast("int").alias("none")])).alias("rest"))
+    runs = repeats(texts, kind, lambda segments: locate(segments, width))
     rest = texts.schema["rest"].dataType.simpleString()
     return (map_texts(texts.join(runs, "doc_id", "left"), kept,
                       f"doc_id long, text binary, rest {rest}, n_words long, n_removed long, "

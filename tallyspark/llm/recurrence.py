@@ -21,7 +21,7 @@ import numpy as np
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyspark.llm.text import map_texts, text_bytes, word_hashes
+from tallyspark.llm.text import map_texts, word_hashes
 
 #: Windows of a longer document are taken in pieces of this many.
 PIECE = 1 << 20
@@ -77,12 +77,12 @@ def sliding_min(values: np.ndarray, width: int) -> np.ndarray:
 def stretches(texts: list[bytes], ids: list[int], kind: Windows, hashes: dict) -> dict:
     """The stretches of equally named windows of some documents.
 
-    `several` says that a stretch may hold equal windows by itself. One that also
-    stands earlier among these documents is `settled`: all its windows are repeats,
-    and none is the first of its kind.
+    The shape is 4 for each window, and 2 if the stretch may hold equal windows by itself,
+    and 1 if it also stands earlier among these documents. In that case it is settled:
+    all its windows are repeats, and none is the first of its kind.
     """
     pieces, doc, offset, weight = [], [], [], 0
-    columns = ("name", "doc_id", "start", "n", "several", "settled")
+    columns = ("name", "doc_id", "start", "shape")
     found = []
     for text, one in zip(texts, ids):
         if kind.unit == "byte":
@@ -137,7 +137,7 @@ def stretches_of(pieces: list[np.ndarray], docs: list[int], offsets: list[int],
     settled[order] = later
     # Settled stretches need no partner: any name will do, and these spread them evenly.
     name = np.where(settled, mixed(content + doc.astype(np.uint64) * _BASE), names[new])
-    return name.view(np.int64), doc, start, n, several, settled
+    return name.view(np.int64), doc, start, n * 4 + several * 2 + settled
 
 
 def cut(text: bytes, kind: Windows, runs: list[tuple[int, int]]) -> list[bytes]:
@@ -148,38 +148,49 @@ def cut(text: bytes, kind: Windows, runs: list[tuple[int, int]]) -> list[bytes]:
     return [b" ".join(words[s:s + n - 1 + kind.width]) for s, n in runs]
 
 
-def repeats(docs: DataFrame, kind: Windows, judge: Callable) -> DataFrame:
+def repeats(texts: DataFrame, kind: Windows, judge: Callable) -> DataFrame:
     """(doc_id, runs): the windows of each document that stand earlier too, as runs (start, n).
 
-    `judge(rows) -> rows` gets stretches (doc_id, start, body) of whole groups of
-    one name, in order of place, and returns runs (doc_id, start, n) of
-    repeated windows. Rows without doc_id take no part.
+    `texts` has doc_id (long) and text (binary). `judge(rows) -> rows` gets stretches
+    (doc_id, start, body) of whole groups of one name, in order of place, and
+    returns runs (doc_id, start, n) of repeated windows. Rows without doc_id take no part.
     """
-    texts = docs.where("doc_id is not null").select(F.col("doc_id").cast("long"), text_bytes().alias("text"))
     hashes = word_hashes()
 
     def scan(rows):
         return stretches(rows["text"], rows["doc_id"], kind, hashes)
 
-    found = map_texts(texts, scan, "name long, doc_id long, start long, n long, several boolean, settled boolean")
+    found = map_texts(texts.where("doc_id is not null").select("doc_id", "text"), scan,
+                      "name long, doc_id long, start long, shape long")
     place = F.struct("doc_id", "start") if kind.within else F.col("doc_id")
     same = Window.partitionBy("name")
     several = (found.withColumns({"first": F.min(place).over(same), "last": F.max(place).over(same)})
-               .where((F.col("first") < F.col("last")) | F.col("several") | F.col("settled")).drop("first", "last"))
-    marks = several.groupBy("doc_id").agg(F.collect_list(F.struct("name", "start", "n", "settled")).alias("marks"))
+               .where((F.col("first") < F.col("last")) | (F.col("shape") % 4 > 0)))
+    marks = several.groupBy("doc_id").agg(F.collect_list(F.struct("name", "start", "shape")).alias("marks"))
 
     def bodies(rows):
-        out = {"name": [], "doc_id": [], "start": [], "n": [], "body": []}
+        out: dict[str, list] = {"name": [], "doc_id": [], "start": [], "n": [], "body": []}
+        first: dict[tuple[int, bytes], tuple[int, int]] = {}
         for doc, text, marks in zip(rows["doc_id"], rows["text"], rows["marks"]):
-            texts = cut(text, kind, [(m["start"], 0 if m["settled"] else m["n"]) for m in marks])
-            for m, body in zip(marks, texts):
-                for key, value in (("name", m["name"]), ("doc_id", doc), ("start", m["start"]), ("n", m["n"]),
-                                   ("body", None if m["settled"] else body)):
+            marks = marks or []
+            runs = [(m["start"], 0 if m["shape"] % 2 else m["shape"] // 4) for m in marks]
+            for m, body in zip(marks, cut(text, kind, runs)):
+                body = None if m["shape"] % 2 else body
+                at = (doc, m["start"])
+                if body is not None and at < first.setdefault((m["name"], body), at):
+                    first[m["name"], body] = at
+                for key, value in zip(out, (m["name"], *at, m["shape"] // 4, body)):
                     out[key].append(value)
+        # What also stands earlier among these rows is settled here.
+        size = 2 if kind.within else 1
+        for k, body in enumerate(out["body"]):
+            if body is not None and first[out["name"][k], body][:size] < (out["doc_id"][k], out["start"][k])[:size]:
+                out["body"][k] = None
         return out
 
-    segments = map_texts(texts.join(marks, "doc_id"), bodies,
-                         "name long, doc_id long, start long, n long, body binary")
+    # A left join, like the one that brings the result back: both then read one shuffle of the texts.
+    segments = map_texts(texts.join(marks, "doc_id", "left"), bodies,
+                         "name long, doc_id long, start long, n long, body binary", step=8 << 20)
     grouped = segments.repartition("name").sortWithinPartitions("name", "doc_id", "start")
     return (grouped.mapInArrow(whole_groups(judge), "doc_id long, start long, n long")
             .groupBy("doc_id").agg(F.sort_array(F.collect_list(F.struct("start", "n"))).alias("runs")))
