@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from itertools import chain
+
 import numpy as np
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -17,7 +19,7 @@ BANDS, ROWS = 32, 4
 def shingles(texts: list[bytes], width: int, hashes: dict) -> list[np.ndarray]:
     """The distinct `width`-word shingles of each text, hashed and sorted; a shorter text is one shingle."""
     words = [text.lower().split() for text in texts]
-    flat = np.fromiter((hashes[w] for ws in words for w in ws), np.uint64)
+    flat = np.fromiter(map(hashes.__getitem__, chain.from_iterable(words)), np.uint64)
     hashed, at, out = run_hashes(flat), 0, []
     for ws in words:
         starts = np.arange(at, at + max(len(ws) - width + 1, min(len(ws), 1)))
@@ -148,8 +150,10 @@ def link_near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) ->
                                 "left_anti").drop("component"))
         if not pairs.isEmpty():
             tried = tried.unionByName(pairs)
-            links = checkpointed(links.unionByName(confirmed(pairs, pool, width, percent)))
-            groups = components(links)
+            close = checkpointed(confirmed(pairs, pool, width, percent))
+            if not close.isEmpty():
+                links = links.unionByName(close)
+                groups = components(links)
         elif members.isEmpty():
             break
         pivots *= 8
