@@ -130,3 +130,15 @@ def unigram(docs, training):
     n, v = sum(counts.values()), len(counts)
     return {doc: (len(t), sum(counts[w] > 0 for w in t), n,
                   sum(math.log10((counts[w] + 1) / (n + v + 1)) for w in t)) for doc, t in tokens.items()}
+
+
+def first_fit(lengths, capacity):
+    """How many sequences first-fit decreasing needs."""
+    free = []
+    for n in sorted(lengths, reverse=True):
+        k = next((k for k, f in enumerate(free) if f >= n), None)
+        if k is None:
+            free.append(capacity - n)
+        else:
+            free[k] -= n
+    return len(free)
