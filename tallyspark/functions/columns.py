@@ -79,3 +79,8 @@ def reason_list(checks: list[tuple[str, Column]]) -> Column:
     flagged = [F.when(F.coalesce(cond, F.lit(False)), F.array(F.lit(code))).otherwise(none)
                for code, cond in checks]
     return F.sort_array(F.concat(*flagged))
+
+
+def approx_distinct(column: str) -> Column:
+    """Distinct non-null values, estimated by a mergeable sketch; exact to a few per mille for small groups."""
+    return F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg(column, 14)), F.lit(0)).cast("bigint")

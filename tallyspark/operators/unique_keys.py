@@ -18,8 +18,8 @@ rounds without any ordering pass over the whole input:
    linked through shared keys are short.
 
 Each round is grouped minima and key joins. Partial aggregation absorbs hot
-keys (a null email shared by many rows) in the minima, and the joins back to
-the per-key tables spread hot keys over several tasks (`functions.skew`).
+keys (a null email shared by many rows) in the minima, and adaptive execution
+splits their partitions in the joins back to the per-key tables.
 Each round is checkpointed to the shared folder, so lineage stays short and
 a lost executor never replays earlier rounds.
 Exact repeated rows are collapsed first and expanded at the end: at most one
@@ -34,24 +34,21 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.skew import DEFAULT_MIN_ROWS, hot_keys, salted_left_join
 from ..session import checkpointed, require_shared_folder
 
 
-def _key_hot_list(rows: DataFrame, key: str, hot_rows: int, n_rows: int) -> DataFrame | None:
-    """The hot values of key among rows, or None when rows are too few for any."""
-    if n_rows < hot_rows:
-        return None
-    counts = rows.groupBy(key).agg(F.count(F.lit(1)).alias("_rows"))
-    return hot_keys(counts, key, "_rows", hot_rows)
+def _left_join(rows: DataFrame, per_key: DataFrame, key: str) -> DataFrame:
+    """rows LEFT JOIN per_key ON rows[key] <=> per_key[key]; adaptive execution splits hot keys."""
+    right = per_key.withColumnRenamed(key, "_join_key")
+    return rows.join(right, rows[key].eqNullSafe(right["_join_key"]), "left").drop("_join_key")
 
 
-def _hits(rows: DataFrame, holders: DataFrame, key: str, flag: str,
-          hot: DataFrame | None) -> DataFrame:
+def _hits(rows: DataFrame, holders: DataFrame, key: str, flag: str) -> DataFrame:
     """rows plus boolean `flag`: whether rows[key] equals (null-safe) some holders[key]."""
-    marks = holders.select(key).distinct().withColumn(flag, F.lit(True))
-    joined = salted_left_join(rows, marks, key, hot, F.xxhash64(F.col("_pos")))
-    return joined.withColumn(flag, F.coalesce(F.col(flag), F.lit(False)))
+    wanted = rows.select(F.col(key).alias("_wanted")).distinct()
+    marks = (holders.select(key).join(wanted, holders[key].eqNullSafe(wanted["_wanted"]), "left_semi")
+             .distinct().withColumn(flag, F.lit(True)))
+    return _left_join(rows, marks, key).withColumn(flag, F.coalesce(F.col(flag), F.lit(False)))
 
 
 def _any(cols: list[str]):
@@ -62,15 +59,13 @@ def _any(cols: list[str]):
 
 
 def enforce_unique(incoming: DataFrame, keys: list[str], order_by: list[str],
-                   existing: DataFrame | None = None,
-                   hot_rows: int = DEFAULT_MIN_ROWS) -> DataFrame:
+                   existing: DataFrame | None = None) -> DataFrame:
     """Every incoming row (copies included) with `accepted` and, when rejected, `reason`.
 
     `order_by` lists the columns that order the incoming rows (nulls first);
     rows equal in all of them and in every column are copies. The session
     needs a checkpoint folder (spark.checkpoint.dir): each round is
-    checkpointed there. Key values with at least `hot_rows` undecided rows
-    are spread over several tasks in the round's joins.
+    checkpointed there.
     """
     require_shared_folder(incoming.sparkSession)
     columns = incoming.columns
@@ -81,12 +76,10 @@ def enforce_unique(incoming: DataFrame, keys: list[str], order_by: list[str],
 
     held = [f"_held_{i}" for i in range(len(keys))]
     distinct_rows = checkpointed(distinct_rows)
-    n_distinct = distinct_rows.count()
     flagged = distinct_rows
     for key, flag in zip(keys, held):
         if existing is not None:
-            hot = _key_hot_list(distinct_rows, key, hot_rows, n_distinct)
-            flagged = _hits(flagged, existing, key, flag, hot)
+            flagged = _hits(flagged, existing, key, flag)
         else:
             flagged = flagged.withColumn(flag, F.lit(False))
     flagged = checkpointed(flagged)
@@ -95,24 +88,20 @@ def enforce_unique(incoming: DataFrame, keys: list[str], order_by: list[str],
     undecided = flagged.where(~blocked)
 
     firsts = [f"_first_{i}" for i in range(len(keys))]
-    spread = F.xxhash64(F.col("_pos"))
-    while (n_undecided := undecided.count()) > 0:
+    while not undecided.isEmpty():
         ranked = undecided
         wins = F.lit(True)
-        hot = []
         for key, first in zip(keys, firsts):
-            lowest = (undecided.groupBy(key)
-                      .agg(F.min("_pos").alias(first), F.count(F.lit(1)).alias("_rows")))
-            hot.append(hot_keys(lowest, key, "_rows", hot_rows) if n_undecided >= hot_rows else None)
-            ranked = salted_left_join(ranked, lowest.drop("_rows"), key, hot[-1], spread)
+            lowest = undecided.groupBy(key).agg(F.min("_pos").alias(first))
+            ranked = _left_join(ranked, lowest, key)
             wins = wins & (F.col("_pos") == F.col(first))
         ranked = checkpointed(ranked.withColumn("_wins", wins).drop(*firsts))
         winners = ranked.where("_wins").drop("_wins")
         others = ranked.where(~F.col("_wins")).drop("_wins")
         lost = [f"_lost_{i}" for i in range(len(keys))]
-        for key, flag, hot_values in zip(keys, lost, hot):
+        for key, flag in zip(keys, lost):
             taken_now = winners.select(key).withColumn(flag, F.lit(True))
-            others = (salted_left_join(others, taken_now, key, hot_values, spread)
+            others = (_left_join(others, taken_now, key)
                       .withColumn(flag, F.coalesce(F.col(flag), F.lit(False))))
         others = checkpointed(others.withColumn("_lost", _any(lost)).drop(*lost))
         decided.append(winners.withColumn("_accepted", F.lit(True)))
@@ -128,9 +117,7 @@ def enforce_unique(incoming: DataFrame, keys: list[str], order_by: list[str],
     taken = []
     for i, (key, flag) in enumerate(zip(keys, held)):
         owners = judged.where("_accepted").select(key, F.col("_pos").alias(f"_own_pos{i}"))
-        judged = salted_left_join(judged, owners, key,
-                                  _key_hot_list(judged, key, hot_rows, n_distinct),
-                                  F.xxhash64(F.col("_pos")))
+        judged = _left_join(judged, owners, key)
         taken.append(F.col(flag) | (F.col(f"_own_pos{i}").isNotNull()
                                     & (F.col(f"_own_pos{i}") < F.col("_pos"))))
     reason = F.lit(None).cast("string")

@@ -113,6 +113,13 @@ def sales_page(spark, folder, limit=endpoints.DEFAULT_PAGE_SIZE, skip=0):
     return endpoints.sales_page(_sales(spark, folder), limit, skip)
 
 
+def sales_page_after(spark, folder, after=None, copies=0, limit=None):
+    """The listing page after a cursor: (sale_id, _id, ingested_at) of the last row read, and
+    how many rows with that key have been read."""
+    page = endpoints.sales_page_after(_sales(spark, folder), after, copies, limit)
+    return endpoints.with_copies_read(page, after, copies)
+
+
 # Saved views and catalogue joins
 
 def monthly_sales_summary(spark, folder):
@@ -177,8 +184,9 @@ def dq_amount_stats(spark, folder):
     return quality.dq_amount_stats(_sales(spark, folder))
 
 
-def dq_quality_report(spark, folder):
-    return quality.dq_quality_report(_sales(spark, folder))
+def dq_quality_report(spark, folder, out=None):
+    out = out or _run_folder(spark, "quality-report")
+    return batch.store_quality_report(_sales(spark, folder), out + "/data_quality_report")
 
 
 def null_field_sales(spark, folder):
@@ -207,9 +215,9 @@ def validate_sales_rows(spark, folder):
     return rules.validate_sales_rows(_sales(spark, folder))
 
 
-def sales_rule_violations(spark, folder):
+def sales_rule_violations(spark, folder, out=None):
     """Rule violations, written to a quarantine folder and read back."""
-    out = _run_folder(spark, "rule-quarantine")
+    out = out or _run_folder(spark, "rule-quarantine")
     return batch.quarantine_rule_violations(spark, _sales(spark, folder), out + "/quarantine")
 
 
@@ -221,29 +229,30 @@ def distinct_sale_documents(spark, folder):
     return versions.distinct_sale_documents(_sales(spark, folder))
 
 
-# Jobs that write. Each run gets fresh folders under the shared folder.
+# Jobs that write. Each run gets fresh folders under the shared folder, unless
+# the caller names the folder `out` to write in.
 
 def _run_folder(spark, label):
     return sinks.new_folder(require_shared_folder(spark) + "/runs", label)
 
 
-def data_quality_audit(spark, folder):
-    out = _run_folder(spark, "audit")
+def data_quality_audit(spark, folder, out=None):
+    out = out or _run_folder(spark, "audit")
     return batch.run_quality_audit(_sales(spark, folder), out + "/data_quality_report")
 
 
-def sales_report_batch(spark, folder):
-    out = _run_folder(spark, "reports")
+def sales_report_batch(spark, folder, out=None):
+    out = out or _run_folder(spark, "reports")
     return batch.sales_report_batch(spark, _sales(spark, folder), out)
 
 
-def export_sales_listing(spark, folder):
-    out = _run_folder(spark, "listing")
+def export_sales_listing(spark, folder, out=None):
+    out = out or _run_folder(spark, "listing")
     return batch.export_sales_listing(spark, _sales(spark, folder), out + "/sales_listing")
 
 
-def export_sales_by_region_json(spark, folder):
-    out = _run_folder(spark, "region-json")
+def export_sales_by_region_json(spark, folder, out=None):
+    out = out or _run_folder(spark, "region-json")
     return batch.export_sales_by_region_json(spark, _sales(spark, folder), out + "/sales_by_region")
 
 
@@ -251,26 +260,28 @@ def _lines(spark, folder):
     return tables.read_sales_json(spark, table_path(folder, "sales_json"))
 
 
-def _load(spark, folder, label):
-    out = _run_folder(spark, label)
+def _load(spark, folder, label, out):
+    staged = _run_folder(spark, label)
+    out = out or staged
     return batch.load_sale_documents(_lines(spark, folder), out + "/sales", out + "/quarantine",
-                                     out + "/checked")
+                                     staged + "/checked")
 
 
-def sales_json_ingest(spark, folder):
-    return sale_documents.accepted_documents(_load(spark, folder, "sales-load"))
+def sales_json_ingest(spark, folder, out=None):
+    return sale_documents.accepted_documents(_load(spark, folder, "sales-load", out))
 
 
-def sales_json_rejects(spark, folder):
-    return sale_documents.rejected_documents(sale_documents.check_documents(_lines(spark, folder)))
+def sales_json_rejects(spark, folder, out=None):
+    out = out or _run_folder(spark, "sales-rejects")
+    return batch.quarantine_rejected_lines(_lines(spark, folder), out + "/quarantine")
 
 
 def sales_json_batch_summary(spark, folder):
     return sale_documents.batch_summary(sale_documents.check_documents(_lines(spark, folder)))
 
 
-def append_sales_by_month(spark, folder):
-    return batch.rows_written_by_month(_load(spark, folder, "sales-append"))
+def append_sales_by_month(spark, folder, out=None):
+    return batch.rows_written_by_month(_load(spark, folder, "sales-append", out))
 
 
 def _signup_decisions(spark, folder, write: bool):
@@ -297,37 +308,37 @@ def customer_signup_rejects(spark, folder):
 _DRAIN = {"availableNow": True}
 
 
-def _live(spark, folder, label, start):
-    out = _run_folder(spark, label)
-    stream = live.sales_file_stream(spark, folder, file_glob="sales_data*.parquet")
+def _live(spark, folder, label, start, out):
+    out = out or _run_folder(spark, label)
+    stream = live.sales_file_stream(spark, f"{folder}/sales_data*.parquet")
     query = start(stream, out + "/published", out + "/checkpoint", _DRAIN)
     query.awaitTermination()
     return live.read_published(spark, out + "/published")
 
 
-def live_sales_by_region(spark, folder):
-    return _live(spark, folder, "live-region", live.live_sales_by_region)
+def live_sales_by_region(spark, folder, out=None):
+    return _live(spark, folder, "live-region", live.live_sales_by_region, out)
 
 
-def live_monthly_trends(spark, folder):
-    return _live(spark, folder, "live-months", live.live_monthly_trends)
+def live_monthly_trends(spark, folder, out=None):
+    return _live(spark, folder, "live-months", live.live_monthly_trends, out)
 
 
-def live_region_share(spark, folder):
-    return _live(spark, folder, "live-share", live.live_region_share)
+def live_region_share(spark, folder, out=None):
+    return _live(spark, folder, "live-share", live.live_region_share, out)
 
 
-def live_monthly_sales_summary(spark, folder):
-    return _live(spark, folder, "live-monthly-view", live.live_monthly_sales_summary)
+def live_monthly_sales_summary(spark, folder, out=None):
+    return _live(spark, folder, "live-monthly-view", live.live_monthly_sales_summary, out)
 
 
-def live_data_quality(spark, folder):
-    return _live(spark, folder, "live-quality", live_quality.live_data_quality)
+def live_data_quality(spark, folder, out=None):
+    return _live(spark, folder, "live-quality", live_quality.live_data_quality, out)
 
 
-def stream_sales_json_ingest(spark, folder):
-    out = _run_folder(spark, "stream-load")
-    lines = ingest.sale_line_stream(spark, folder, file_glob="sales_json*.parquet")
+def stream_sales_json_ingest(spark, folder, out=None):
+    out = out or _run_folder(spark, "stream-load")
+    lines = ingest.sale_line_stream(spark, f"{folder}/sales_json*.parquet")
     query = ingest.stream_sale_documents(lines, out + "/sales", out + "/quarantine",
                                          out + "/checkpoint", _DRAIN)
     query.awaitTermination()
@@ -339,8 +350,8 @@ def register_analysis_views(spark, folder):
                                          table_path(folder, "product_data"))
 
 
-def dashboard_refresh(spark, folder):
-    out = _run_folder(spark, "dashboard")
+def dashboard_refresh(spark, folder, out=None):
+    out = out or _run_folder(spark, "dashboard")
     return dashboard.refresh_dashboard(spark, _sales(spark, folder), _products(spark, folder),
                                        _customers(spark, folder), out)
 

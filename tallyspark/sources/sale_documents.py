@@ -36,11 +36,29 @@ CHECKED_COLUMNS = ("line_id", "sale_id", "product_id", "customer_id", "quantity"
                    "total_amount", "date", "region", "payment_method", "status", "_id", "ingested_at")
 
 
+ISO_DAY = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}"
+ISO_TIME = ISO_DAY + r"[Tt ][0-9]{2}:[0-9]{2}(:[0-9]{2}([.][0-9]{1,9})?)?"
+# The milliseconds whose microseconds fit a timestamp.
+MILLIS_MAX = (2 ** 63 - 1) // 1000
+
+
 def iso_instant(text: Column) -> Column:
-    """The instant an ISO-8601 text names; text without a zone is read as UTC."""
-    parsed = F.try_to_timestamp(text)
-    zoned = text.rlike(r"[Tt ][0-9:.,]+(Z|z|[+-][0-9]{2}(:?[0-9]{2})?)$")
-    return F.when(zoned, parsed).otherwise(F.from_utc_timestamp(parsed, F.current_timezone()))
+    """The instant an ISO-8601 text names, else null; text without a zone is read as UTC."""
+    return F.try_to_timestamp(
+        F.when(text.rlike(ISO_TIME + r"(Z|z|[+-][0-9]{2}(:?[0-9]{2})?)$"), text)
+        .when(text.rlike(ISO_TIME + "$"), F.concat(text, F.lit("Z")))
+        .when(text.rlike(ISO_DAY + "$"), F.concat(text, F.lit("T00:00:00Z"))))
+
+
+def whole_document(body: Column) -> Column:
+    """The JSON value that `body` holds, null if it holds anything besides.
+
+    The parser ignores text after a value, but not inside a list and an object:
+    only a single value can stand in both.
+    """
+    listed = F.try_parse_json(F.concat(F.lit("["), body, F.lit("]")))
+    held = F.try_parse_json(F.concat(F.lit('{"d":'), body, F.lit("}")))
+    return F.when(listed.isNotNull(), F.variant_get(held, "$.d", "variant"))
 
 
 def _path(*keys: str) -> str:
@@ -77,7 +95,7 @@ def check_documents(lines: DataFrame) -> DataFrame:
     small enough for whole-stage code generation.
     """
     body = F.col("body")
-    doc = F.when(~body.startswith("\ufeff"), F.try_parse_json(body))
+    doc = F.when(~body.startswith("\ufeff"), whole_document(body))
     parsed = lines.select("line_id", "batch_id", "received_at", "body", doc.alias("_doc"))
 
     d = F.col("_doc")
@@ -119,9 +137,10 @@ def check_documents(lines: DataFrame) -> DataFrame:
                               F.lit(False))
     amount_number = F.coalesce(_is_number(s("total_amount")), F.lit(False))
     millis = F.col("_millis")
+    number = millis.try_cast("bigint")
     instant = (F.when(s("date") == ISO_DATE_SHAPE, iso_instant(F.col("_iso")))
                .when((s("date") == MILLIS_DATE_SHAPE) & millis.rlike(r"^-?[0-9]{1,18}$"),
-                     F.timestamp_millis(millis.try_cast("bigint"))))
+                     F.timestamp_millis(F.when(number.between(-MILLIS_MAX, MILLIS_MAX), number))))
     dated = typed.withColumn("date", instant)
 
     checks: list[tuple[str, Column]] = []

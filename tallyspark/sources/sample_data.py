@@ -2,13 +2,13 @@
 
 Two profiles follow the store's two sample-data scripts:
 
-* `fixed`: the store's ten-product starter catalogue, customers named by
-  number, sales dated in 2023 with an independent sale region and four
-  payment methods;
-* `varied`: random catalogue (five categories, prices 10-1000, stock
-  10-500), customers with generated names and unique emails registered in the
-  two years before `as_of`, sales in the year before `as_of` carrying the
-  customer's region and three payment methods.
+* `fixed`: customers registered in 2023, sales dated in 2023 with an
+  independent sale region and four payment methods;
+* `varied`: customers registered in the two years before `as_of`, sales in
+  the year before `as_of` carrying the customer's region and three payment methods.
+
+Either has a random catalogue (five categories, prices 10-1000, stock 10-500)
+and customers with generated names and unique emails.
 
 Every random value is a hash of (seed, column, row number), so a table is
 the same whatever the partitioning and however often it is recomputed.
@@ -26,20 +26,6 @@ from pyspark.sql import functions as F
 
 from .. import schemas
 
-# The store's starter catalogue: product_id, name, category, price, stock.
-STARTER_CATALOGUE = [
-    ("P001", "Laptop Pro", "Electronics", 1299.99, 150),
-    ("P002", "Smartphone X", "Electronics", 899.99, 200),
-    ("P003", "Wireless Headphones", "Electronics", 199.99, 300),
-    ("P004", "Office Chair", "Furniture", 299.99, 100),
-    ("P005", "Standing Desk", "Furniture", 599.99, 75),
-    ("P006", "Coffee Maker", "Appliances", 149.99, 120),
-    ("P007", "Blender", "Appliances", 89.99, 180),
-    ("P008", "Running Shoes", "Sports", 129.99, 250),
-    ("P009", "Yoga Mat", "Sports", 39.99, 400),
-    ("P010", "Water Bottle", "Sports", 24.99, 500),
-]
-
 REGIONS = ["North", "South", "East", "West", "Central"]
 CATEGORIES = ["Electronics", "Furniture", "Appliances", "Sports", "Books"]
 FIXED_PAYMENTS = ["credit_card", "debit_card", "cash", "bank_transfer"]
@@ -97,14 +83,6 @@ def generate_products(spark: SparkSession, n: int, seed: int = 0, profile: str =
     i = F.col("id") + 1
     rows = spark.range(n)
     pid = F.format_string("P%03d", i)
-    if profile == "fixed":
-        k = (F.pmod(F.col("id"), F.lit(len(STARTER_CATALOGUE))) + 1).cast("int")
-        entry = F.element_at(F.array(*[F.struct(F.lit(nm).alias("name"), F.lit(c).alias("category"),
-                                                F.lit(p).alias("price"), F.lit(s).alias("stock"))
-                                       for _, nm, c, p, s in STARTER_CATALOGUE]), k)
-        return rows.select(pid.alias("product_id"), entry["name"].alias("name"),
-                           entry["category"].alias("category"), entry["price"].alias("price"),
-                           entry["stock"].cast("int").alias("stock"))
     name = F.concat_ws(" ", _pick(NAME_ADJECTIVES, seed, "name_adj", i),
                        _pick(NAME_NOUNS, seed, "name_noun", i))
     price = F.bround(F.lit(10.0) + _uniform(seed, "price", i) * F.lit(990.0), 2)
@@ -122,20 +100,19 @@ def generate_customers(spark: SparkSession, n: int, seed: int = 0, profile: str
     rows = spark.range(n)
     cid = F.format_string("C%04d", i)
     region = _pick(REGIONS, seed, "region", i)
+    first = _pick(FIRST_NAMES, seed, "first_name", i)
+    last = _pick(LAST_NAMES, seed, "last_name", i)
+    email = F.lower(F.concat(first, F.lit("."), last, i.cast("string"), F.lit("@example.com")))
     if profile == "fixed":
         # Any month of 2023, day 1-28.
         day = F.make_date(F.lit(2023), (_below(seed, "reg_month", i, 12) + 1).cast("int"),
                           (_below(seed, "reg_day", i, 28) + 1).cast("int"))
         return rows.select(cid.alias("customer_id"),
-                           F.concat(F.lit("Customer "), i.cast("string")).alias("name"),
-                           F.concat(F.lit("customer"), i.cast("string"), F.lit("@email.com")).alias("email"),
+                           F.concat_ws(" ", first, last).alias("name"), email.alias("email"),
                            region.alias("region"), _utc_midnight(day).alias("registration_date"),
                            F.lit(0).alias("total_purchases"), F.lit("active").alias("status"))
-    first = _pick(FIRST_NAMES, seed, "first_name", i)
-    last = _pick(LAST_NAMES, seed, "last_name", i)
     span = (as_of - (as_of.replace(year=as_of.year - 2))).days
     day = F.date_sub(F.lit(as_of), _below(seed, "reg_day", i, span + 1).cast("int"))
-    email = F.lower(F.concat(first, F.lit("."), last, i.cast("string"), F.lit("@example.com")))
     return rows.select(cid.alias("customer_id"), F.concat_ws(" ", first, last).alias("name"),
                        email.alias("email"), region.alias("region"),
                        _utc_midnight(day).alias("registration_date"),

@@ -56,11 +56,23 @@ def write_delimited(df: DataFrame, path: str, mode: str = "errorifexists") -> No
      .option("header", False)
      .option("sep", ",")
      .option("nullValue", "")
+     .option("ignoreLeadingWhiteSpace", False)
+     .option("ignoreTrailingWhiteSpace", False)
      .option("timestampFormat", ISO_INSTANT)
      .option("timeZone", "UTC")
      .csv(path))
 
 
+def read_delimited(spark: SparkSession, path: str, schema) -> DataFrame:
+    """What write_delimited() wrote, values with line breaks included."""
+    return (spark.read.schema(schema)
+            .option("sep", ",")
+            .option("multiLine", True)
+            .option("timestampFormat", ISO_INSTANT)
+            .option("timeZone", "UTC")
+            .csv(path))
+
+
 def write_json_lines(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
     """One JSON record per line with every field present (nulls written as null)
     and instants as ISO-8601 text in UTC."""

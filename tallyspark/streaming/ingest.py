@@ -16,17 +16,16 @@ from pyspark.sql.streaming import StreamingQuery
 
 from .. import schemas
 from ..sources import sale_documents
-from .live import MAX_FILES_PER_TRIGGER, REFRESH
+from .live import REFRESH
 
 
-def sale_line_stream(spark: SparkSession, source_dir: str, file_glob: str | None = None,
-                     max_files_per_trigger: int | None = MAX_FILES_PER_TRIGGER) -> DataFrame:
+def sale_line_stream(spark: SparkSession, source: str,
+                     max_files_per_trigger: int | None = None) -> DataFrame:
+    """Incoming lines from the files arriving under `source`, a folder or a path pattern."""
     reader = spark.readStream.schema(schemas.SALES_JSON)
-    if file_glob:
-        reader = reader.option("pathGlobFilter", file_glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(source_dir)
+    return reader.parquet(source)
 
 
 def document_load_writer(sales_dir: str, quarantine_dir: str):

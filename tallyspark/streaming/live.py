@@ -9,8 +9,7 @@ query over a folder of sales files:
   without losing or double-counting a file;
 * every trigger (60 seconds by default) publishes the complete table with
   foreachBatch into `<publish_dir>/batch_id=<n>`; a replayed batch rewrites
-  the same folder, so publishing is idempotent. A run keeps the last two
-  tables it wrote.
+  the same folder, so publishing is idempotent.
 
 `read_published` returns the newest complete table, found from the folder
 names alone.
@@ -23,27 +22,25 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from .. import schemas
-from ..functions.columns import is_completed, sum_or_zero, utc_clock, utc_month, utc_year
+from ..functions.columns import approx_distinct, is_completed, sum_or_zero, utc_clock, utc_month, utc_year
 from ..operators.endpoints import with_region_share
-from ..sources.sinks import child_folders, remove_folder
+from ..sources.sinks import child_folders, path_exists, remove_folder
 from ..sources.tables import sales_columns
 
 REFRESH = "60 seconds"
-# Upper bound on the files one micro-batch takes, so that starting over a
-# large existing folder (or catching up after downtime) runs as a series of
-# bounded batches instead of one that reads everything.
-MAX_FILES_PER_TRIGGER = 1000
 
 
-def sales_file_stream(spark: SparkSession, source_dir: str, file_glob: str | None = None,
-                      max_files_per_trigger: int | None = MAX_FILES_PER_TRIGGER) -> DataFrame:
-    """Sales rows from the files arriving in `source_dir`, declared schema, NaN money as null."""
+def sales_file_stream(spark: SparkSession, source: str,
+                      max_files_per_trigger: int | None = None) -> DataFrame:
+    """Sales rows from the files arriving under `source`, declared schema, NaN money as null.
+
+    `source` is a folder or a path pattern; a pattern may match files and
+    folders of part files alike. A micro-batch takes all new files unless told.
+    """
     reader = spark.readStream.schema(schemas.SALES)
-    if file_glob:
-        reader = reader.option("pathGlobFilter", file_glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return sales_columns(reader.parquet(source_dir))
+    return sales_columns(reader.parquet(source))
 
 
 def region_figures(stream: DataFrame) -> DataFrame:
@@ -68,17 +65,16 @@ def region_revenue(stream: DataFrame) -> DataFrame:
             .agg(sum_or_zero("total_amount").alias("total_sales")))
 
 
-def monthly_view_figures(stream: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """The saved monthly view, with an HLL++ sketch (mergeable state) for distinct customers."""
+def monthly_view_figures(stream: DataFrame) -> DataFrame:
+    """The saved monthly view, with a mergeable sketch for distinct customers."""
     return (stream
             .groupBy(utc_year("date").alias("year"), utc_month("date").alias("month"), "region")
             .agg(sum_or_zero("total_amount").alias("total_sales"),
                  sum_or_zero("quantity", 0).cast("bigint").alias("total_quantity"),
                  F.avg("total_amount").alias("avg_sale_amount"),
-                 F.approx_count_distinct("customer_id", rsd).alias("approx_customers")))
+                 approx_distinct("customer_id").alias("approx_customers")))
 
 
-KEEP_SNAPSHOTS = 2
 # State partitions of the figure tables: they hold one row per region or
 # month (a few hundred at most), so a few partitions serve any input size.
 FIGURE_STATE_PARTITIONS = 8
@@ -117,13 +113,13 @@ def snapshot_path(publish_dir: str, batch_id: int) -> str:
 
 
 class SnapshotWriter:
-    """Writes each batch's table to its own folder and keeps the last few.
+    """Writes each batch's table to its own folder; keeps all, or the last `keep`.
 
     Only folders written by this writer (this run of the query) are ever
     removed; tables published by earlier runs stay until pruned outside.
     """
 
-    def __init__(self, publish_dir: str, keep: int = KEEP_SNAPSHOTS):
+    def __init__(self, publish_dir: str, keep: int | None = None):
         self.publish_dir = publish_dir
         self.keep = keep
         self.written: list[int] = []
@@ -132,12 +128,12 @@ class SnapshotWriter:
         table.coalesce(1).write.mode("overwrite").parquet(snapshot_path(self.publish_dir, batch_id))
         if batch_id not in self.written:
             self.written.append(batch_id)
-        while len(self.written) > self.keep:
+        while self.keep and len(self.written) > self.keep:
             old = self.written.pop(0)
             remove_folder(table.sparkSession, snapshot_path(self.publish_dir, old))
 
 
-def snapshot_publisher(publish_dir: str, finish=None, keep: int = KEEP_SNAPSHOTS):
+def snapshot_publisher(publish_dir: str, finish=None, keep: int | None = None):
     """foreachBatch callback writing each complete table to its own batch folder."""
     writer = SnapshotWriter(publish_dir, keep)
 
@@ -149,10 +145,13 @@ def snapshot_publisher(publish_dir: str, finish=None, keep: int = KEEP_SNAPSHOTS
 def start_complete_table(figures: DataFrame, publish_dir: str, checkpoint_dir: str,
                          trigger: dict | None = None, finish=None,
                          query_name: str | None = None,
-                         state_partitions: int = FIGURE_STATE_PARTITIONS) -> StreamingQuery:
-    """Run an aggregation in complete mode, publishing the whole table every trigger."""
+                         state_partitions: int = FIGURE_STATE_PARTITIONS,
+                         keep: int | None = None) -> StreamingQuery:
+    """Run an aggregation in complete mode, publishing the whole table every trigger.
+
+    All published tables stay unless the caller asks to keep the last few only."""
     writer = (figures.writeStream.outputMode("complete")
-              .foreachBatch(snapshot_publisher(publish_dir, finish))
+              .foreachBatch(snapshot_publisher(publish_dir, finish, keep))
               .option("checkpointLocation", checkpoint_dir)
               .trigger(**(trigger or {"processingTime": REFRESH})))
     if query_name:
@@ -161,8 +160,9 @@ def start_complete_table(figures: DataFrame, publish_dir: str, checkpoint_dir: s
 
 
 def read_published(spark: SparkSession, publish_dir: str) -> DataFrame:
-    """The newest published table (the folder with the greatest batch id)."""
-    ids = snapshot_ids(spark, publish_dir)
+    """The newest finished table (the folder with the greatest batch id that holds _SUCCESS)."""
+    ids = [i for i in snapshot_ids(spark, publish_dir)
+           if path_exists(spark, snapshot_path(publish_dir, i) + "/_SUCCESS")]
     if not ids:
         raise FileNotFoundError(f"nothing published under {publish_dir}")
     return spark.read.parquet(snapshot_path(publish_dir, ids[-1]))

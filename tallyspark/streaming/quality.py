@@ -1,112 +1,44 @@
 """Live data-quality counts over arriving sales files.
 
-Totals, completed, null and negative rows are additive. Duplicate sale ids
-are not: a sale_id becomes a duplicate when its second row arrives, possibly
-in a later file. That needs one small state per sale_id (rows seen, capped
-at 2), kept in the streaming state store by `applyInPandasWithState` and
-checkpointed with the query's offsets. Each micro-batch emits one row per
-touched key with its additive counts and whether the key just became a
-duplicate.
-
-The per-batch increments are folded into a running total by foreachBatch:
-batch n reads the total published by the latest earlier batch, adds its own
-increments and writes `<publish_dir>/batch_id=<n>`. A replayed batch sees the
-same input, state and previous total, so it rewrites the same row: every
-sales row counts exactly once across restarts.
-
-Rows with a null sale_id carry no state; they are spread over several
-groups by a hash of their document id so that no single group holds them all.
+Rows are counted per sale_id in the streaming state; every trigger sums those
+counts and adds the number of non-null ids that have more than one row. All that a
+restart needs is in the checkpoint. Each refresh costs one pass over the state, which
+grows with the number of sale ids and is spread over `state_partitions`.
 """
 
 from __future__ import annotations
 
-import sys
-from collections.abc import Iterator
-
-import pandas as pd
-from pyspark import cloudpickle
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from ..functions.columns import is_completed
 from ..operators.quality import any_negative, any_null
-from .live import (KEEP_SNAPSHOTS, REFRESH, SnapshotWriter, snapshot_ids, snapshot_path,
-                   start_with_state_partitions)
+from .live import start_complete_table
 
-NULL_KEY_SPREAD = 64
-STATE_SCHEMA = "seen int"
-INCREMENT_SCHEMA = ("total long, completed long, null_records long, negative_records long, "
-                    "duplicate_records long")
 COUNT_COLUMNS = ("total", "completed", "null_records", "negative_records", "duplicate_records")
 
 
-def _flags(stream: DataFrame) -> DataFrame:
-    spread = F.when(F.col("sale_id").isNull(),
-                    F.lit(1) + F.pmod(F.xxhash64("_id"), F.lit(NULL_KEY_SPREAD))).otherwise(F.lit(0))
-    return stream.select(
-        "sale_id", spread.alias("_spread"),
-        F.coalesce(is_completed(), F.lit(False)).cast("int").alias("is_completed"),
-        any_null().cast("int").alias("is_null"),
-        F.coalesce(any_negative(), F.lit(False)).cast("int").alias("is_negative"))
-
-
-def _count_key(key, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-    rows = completed = nulls = negatives = 0
-    for pdf in batches:
-        rows += len(pdf)
-        completed += int(pdf["is_completed"].sum())
-        nulls += int(pdf["is_null"].sum())
-        negatives += int(pdf["is_negative"].sum())
-    new_duplicate = 0
-    if key[1] == 0:
-        seen = state.get[0] if state.exists else 0
-        after = seen + rows
-        if seen < 2 <= after:
-            new_duplicate = 1
-        state.update((min(after, 2),))
-    yield pd.DataFrame({"total": [rows], "completed": [completed], "null_records": [nulls],
-                        "negative_records": [negatives], "duplicate_records": [new_duplicate]})
-
-
-def quality_increments(stream: DataFrame) -> DataFrame:
-    """Per micro-batch and touched key: additive counts and new duplicates."""
-    # The state function travels with the query by value, so Python workers
-    # need not have this package installed to run it.
-    cloudpickle.register_pickle_by_value(sys.modules[__name__])
-    return (_flags(stream)
-            .groupBy("sale_id", "_spread")
-            .applyInPandasWithState(_count_key, INCREMENT_SCHEMA, STATE_SCHEMA, "update",
-                                    GroupStateTimeout.NoTimeout))
-
+def counts_by_sale(stream: DataFrame) -> DataFrame:
+    return stream.groupBy("sale_id").agg(
+        F.count(F.lit(1)).alias("total"),
+        F.count_if(is_completed()).alias("completed"),
+        F.count_if(any_null()).alias("null_records"),
+        F.count_if(any_negative()).alias("negative_records"))
 
-def running_total_publisher(spark: SparkSession, publish_dir: str, keep: int = KEEP_SNAPSHOTS):
-    writer = SnapshotWriter(publish_dir, keep)
 
-    def publish(increments: DataFrame, batch_id: int) -> None:
-        step = increments.agg(*[F.coalesce(F.sum(c), F.lit(0)).cast("bigint").alias(c)
-                                for c in COUNT_COLUMNS])
-        earlier = [i for i in snapshot_ids(spark, publish_dir) if i < batch_id]
-        combined = step
-        if earlier:
-            combined = combined.unionByName(
-                spark.read.parquet(snapshot_path(publish_dir, earlier[-1])).select(*COUNT_COLUMNS))
-        total = combined.agg(*[F.coalesce(F.sum(c), F.lit(0)).cast("bigint").alias(c)
-                               for c in COUNT_COLUMNS])
-        writer.write(total, batch_id)
-    return publish
+def quality_counts(by_sale: DataFrame) -> DataFrame:
+    """One row of counts from the counts of every sale_id."""
+    sums = [F.coalesce(F.sum(c), F.lit(0)).cast("bigint").alias(c) for c in COUNT_COLUMNS[:-1]]
+    repeated = F.col("sale_id").isNotNull() & (F.col("total") > 1)
+    return by_sale.agg(*sums, F.count_if(repeated).alias("duplicate_records"))
 
 
 def live_data_quality(stream: DataFrame, publish_dir: str, checkpoint_dir: str,
                       trigger: dict | None = None,
                       state_partitions: int | None = None) -> StreamingQuery:
-    """Start the live quality counts. The per-sale_id state grows with the
-    number of sale ids, so it takes one partition per core unless told."""
-    spark = stream.sparkSession
-    writer = (quality_increments(stream).writeStream.outputMode("update")
-              .foreachBatch(running_total_publisher(spark, publish_dir))
-              .option("checkpointLocation", checkpoint_dir)
-              .trigger(**(trigger or {"processingTime": REFRESH})))
-    partitions = state_partitions or spark.sparkContext.defaultParallelism
-    return start_with_state_partitions(spark, partitions, writer.start)
+    """Start the live quality counts. The number of state partitions is fixed by the
+    first start; it is that of the session's shuffles unless told."""
+    partitions = state_partitions or int(stream.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return start_complete_table(counts_by_sale(stream), publish_dir, checkpoint_dir, trigger,
+                                finish=quality_counts, state_partitions=partitions)

@@ -152,3 +152,13 @@ def test_keyset_pages_tile_the_listing(sales, limit):
     # Copies are interchangeable: same rows, and the keys come in listing order.
     assert sorted(map(repr, got)) == sorted(map(repr, listing))
     assert [(r[0], r[10]) for r in got] == [(r[0], r[10]) for r in listing]
+
+
+def test_cursor_job_reads_every_row_once(spark, data_root):
+    from tallyspark.plans import jobs
+    folder, after, copies, read = f"{data_root}/odd", None, 0, []
+    while page := jobs.sales_page_after(spark, folder, after, copies, 400).collect():
+        read += page
+        after, copies = (page[-1].sale_id, page[-1]._id, page[-1].ingested_at), page[-1].copies_read
+    assert len(read) == jobs.read_sales_export(spark, folder).count()
+    assert len({(r._id, r.copies_read) for r in read}) == len(read)

@@ -153,3 +153,33 @@ def test_iso_text_without_zone_is_utc(spark):
             assert got == [1641081600000000, 1641092645000000, 1641092645000000, 1641092645000000], zone
     finally:
         spark.conf.set("spark.sql.session.timeZone", before)
+
+
+GOOD = '{"sale_id":"S1","product_id":"P1","customer_id":"C1","quantity":1,"total_amount":2.5,"date":%s}'
+
+
+# Made-up lines: damaged ends, and dates in and out of ISO-8601 and the range of a timestamp.
+@pytest.mark.parametrize("body,reasons", [
+    (GOOD % '{"$date":"2023-01-05"}' + " x", ["malformed"]), (GOOD % "null" + "}", ["malformed"]),
+    (GOOD % "null" + ',"e":1', ["malformed"]), (GOOD % "null" + "," + GOOD % "null", ["malformed"]),
+    ("  " + GOOD % '{"$date":"2023-01-05T10:30:00.5+02:00"}' + "\n", []),
+    (GOOD % '{"$date":"10:30"}', ["date_type"]), (GOOD % '{"$date":"2023-1-5"}', ["date_type"]),
+    (GOOD % '{"$date":"2023-01-05T10:00:00 Europe/Paris"}', ["date_type"]),
+    (GOOD % '{"$date":{"$numberLong":"99999999999999999"}}', ["date_type"]),
+    (GOOD % '{"$date":{"$numberLong":"1672531200000"}}', [])])
+def test_lines_hold_one_document_with_a_real_date(spark, body, reasons):
+    from tallyspark.sources import sale_documents
+    line = spark.createDataFrame([(1, 1, None, body)], "line_id long, batch_id long, received_at timestamp, body string")
+    assert sale_documents.check_documents(line).first().reasons == reasons
+
+
+def test_dates_without_zone_are_utc_in_any_session(spark):
+    from tallyspark.sources import sale_documents
+    line = spark.createDataFrame([(1, 1, None, GOOD % '{"$date":"2022-03-13T02:30:00"}')],
+                                 "line_id long, batch_id long, received_at timestamp, body string")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        seconds = sale_documents.check_documents(line).selectExpr("unix_seconds(date) AS s").first().s
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert seconds == 1647138600

@@ -14,9 +14,7 @@ def rows(df):
     return sorted(map(repr, (tuple(r) for r in df.collect())))
 
 
-def test_fixed_catalogue_is_the_starter_list(spark):
-    got = [tuple(r) for r in gen.generate_products(spark, 10, 1, "fixed").collect()]
-    assert got == gen.STARTER_CATALOGUE
+def test_product_ids_widen(spark):
     wide = gen.generate_products(spark, 1200, 1, "fixed")
     assert wide.where(F.col("product_id") == "P1200").count() == 1  # ids widen, never cut
 

@@ -134,7 +134,7 @@ def test_load_equals_recursive_sql_walk(spark, data_root, name, const):
     assert_matches_sql(getattr(jobs, name)(spark, folder), duck(folder), getattr(signups, const))
 
 
-def test_hot_keys_are_salted_and_exact(spark):
+def test_hot_keys_are_exact(spark):
     from tallyspark.operators.unique_keys import enforce_unique
     # Made-up sign-ups where a third share a null email and many share one id.
     rows = []
@@ -143,10 +143,8 @@ def test_hot_keys_are_salted_and_exact(spark):
         cid = "HOT" if i % 4 == 0 else f"K{i % 70}"
         rows.append((i, cid, email))
     df = spark.createDataFrame(rows, "seq int, customer_id string, email string")
-    salted = {r.seq: (r.accepted, r.reason)
-              for r in enforce_unique(df, ["customer_id", "email"], ["seq"], hot_rows=5).collect()}
-    plain = {r.seq: (r.accepted, r.reason)
-             for r in enforce_unique(df, ["customer_id", "email"], ["seq"], hot_rows=10 ** 9).collect()}
+    found = {r.seq: (r.accepted, r.reason)
+             for r in enforce_unique(df, ["customer_id", "email"], ["seq"]).collect()}
     ids, emails, expected = set(), set(), {}
     for seq, cid, email in rows:
         if cid in ids:
@@ -157,4 +155,4 @@ def test_hot_keys_are_salted_and_exact(spark):
             expected[seq] = (True, None)
             ids.add(cid)
             emails.add(email)
-    assert salted == expected == plain
+    assert found == expected
