@@ -12,20 +12,10 @@ from tallyspark.llm.text import map_texts, text_bytes
 
 def suffix_order(text: np.ndarray, starts: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray]:
     """The suffixes at `starts` in order of their first `depth` bytes, and where a new string begins."""
-    padded = np.concatenate([text, np.zeros(8, np.uint8)])
-    eight = np.lib.stride_tricks.sliding_window_view(padded, 8)
-    columns = []
-    for at in range(0, depth, 8):
-        column = np.ascontiguousarray(eight[starts + at]).view(">u8").ravel().astype(np.uint64)
-        if at + 8 > depth:
-            column >>= np.uint64(8 * (at + 8 - depth))
-        columns.append(column)
-    order = np.lexsort(columns[::-1])
-    new = np.zeros(len(order), bool)
-    new[:1] = True
-    for column in columns:
-        new[1:] |= column[order][1:] != column[order][:-1]
-    return order, new
+    strings = np.lib.stride_tricks.sliding_window_view(text, depth)[starts].view(f"S{depth}").ravel()
+    order = np.argsort(strings, kind="stable")
+    ranked = strings[order]
+    return order, np.r_[True, ranked[1:] != ranked[:-1]]
 
 
 def earlier_strings(segments: list[tuple[int, int, bytes]], width: int) -> list[tuple[int, int, int]]:
