@@ -13,7 +13,9 @@ from tallyspark.llm.recurrence import mixed, run_hashes
 from tallyspark.llm.text import Cache, map_texts, text_bytes, word_hashes
 from tallyspark.session import checkpointed
 
-BANDS, ROWS = 32, 4
+#: A band of ROWS slots agrees with the probability similarity ** ROWS. At a similarity of
+#: 0.85 no band of a pair agrees in 4 of 10**8 cases, at 0.8 in 2 of 10**5.
+BANDS, ROWS = 36, 6
 
 
 def shingles(texts: list[bytes], width: int, hashes: dict) -> list[np.ndarray]:
