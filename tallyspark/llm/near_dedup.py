@@ -5,7 +5,8 @@ from __future__ import annotations
 from itertools import chain
 
 import numpy as np
-from pyspark.sql import DataFrame, Window
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyspark.llm.components import components
@@ -16,6 +17,8 @@ from tallyspark.session import checkpointed
 #: A band of ROWS slots agrees with the probability similarity ** ROWS. At a similarity of
 #: 0.85 no band of a pair agrees in 4 of 10**8 cases, at 0.8 in 2 of 10**5.
 BANDS, ROWS = 36, 6
+#: Shingles on each side of a cell, in which part of a bucket is compared.
+CELL_SHINGLES = 1 << 20
 
 
 def shingles(texts: list[bytes], width: int, hashes: dict) -> list[np.ndarray]:
@@ -99,6 +102,68 @@ def confirmed(pairs: DataFrame, texts: DataFrame, width: int, percent: int) -> D
     return map_texts(both, compare, "a long, b long, close boolean").where("close").select("a", "b")
 
 
+def joined_in_cells(cells: DataFrame, width: int, percent: int) -> DataFrame:
+    """Links (a, b) between components that meet in a cell, found on full shingle sets.
+
+    `cells` has cell, doc, component, asks and text. Rows that ask are compared with all
+    others of their cell; once two components are linked, they count as one, so a
+    cell gives fewer links than it has rows.
+    """
+    hashes = word_hashes()
+
+    def compare(cell: pa.Table) -> pa.Table:
+        sets = shingles(cell["text"].to_pylist(), width, hashes)
+        docs, label = cell["doc"].to_numpy(), cell["component"].to_numpy().copy()
+        sizes = np.array([len(s) for s in sets])
+        ends = np.cumsum(sizes)
+        _, codes = np.unique(np.concatenate(sets), return_inverse=True)
+        held, links = np.zeros(len(codes), np.int64), []
+        for k in np.flatnonzero(cell["asks"].to_numpy()):
+            if (label == label[k]).all():
+                break
+            own = codes[ends[k] - sizes[k]:ends[k]]
+            held[own] = 1
+            total = np.r_[0, np.cumsum(held[codes])]
+            shared = total[ends] - total[ends - sizes]
+            held[own] = 0
+            close = np.flatnonzero((label != label[k]) & (100 * shared >= percent * (sizes + sizes[k] - shared)))
+            others, first = np.unique(label[close], return_index=True)
+            links += [(docs[k], docs[i]) for i in close[first]]
+            label[np.isin(label, others)] = label[k]
+        a, b = zip(*links) if links else ((), ())
+        return pa.table({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64())})
+
+    return cells.groupBy("cell").applyInArrow(compare, "a long, b long")
+
+
+def unsettled_cells(members: DataFrame) -> DataFrame:
+    """(cell, doc, component, asks): who still has to be compared in buckets of several components.
+
+    `members` has bucket, doc, component and n_shingles. All but the largest component of a
+    bucket ask. Buckets with the same members are one. A large bucket becomes a grid of cells, so
+    that each asking part meets each part of the bucket in a cell of bounded size.
+    """
+    parts = members.groupBy("bucket", "component").agg(
+        F.sum("n_shingles").alias("size"), F.count("*").alias("n"), F.bit_xor(F.xxhash64("doc")).alias("who"))
+    grids = (parts.groupBy("bucket").agg(
+        F.count("*").alias("kinds"), F.max_by("component", "size").alias("largest"), F.sum("n").alias("n"),
+        F.bit_xor("who").alias("who"), F.ceil(F.sum("size") / CELL_SHINGLES).alias("columns"),
+        F.ceil((F.sum("size") - F.max("size")) / CELL_SHINGLES).alias("rows"))
+        .where("kinds > 1").groupBy("who", "n").agg(F.min(F.struct("bucket", "largest", "rows", "columns")).alias("grid"))
+        .select("grid.*"))
+    row, column = F.pmod(F.xxhash64("doc"), "rows"), F.pmod(F.xxhash64("doc", F.lit(1)), "columns")
+    asks = F.col("component") != F.col("largest")
+
+    def cell(i, j):
+        return F.struct("bucket", i.alias("row"), j.alias("column"))
+
+    down = F.transform(F.sequence(F.lit(0).cast("long"), F.col("rows") - 1), lambda i: cell(i, column))
+    across = F.transform(F.sequence(F.lit(0).cast("long"), F.col("columns") - 1), lambda j: cell(row, j))
+    return members.join(checkpointed(grids), "bucket").select(
+        F.explode(F.when(asks, F.array_union(down, across)).otherwise(down)).alias("cell"), "doc", "component",
+        asks.alias("asks"))
+
+
 def link_near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
     """Groups of documents linked by shingle sets that share `percent` % of their union or more.
 
@@ -110,10 +175,10 @@ def link_near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) ->
     document; a row without doc_id is kept and has no component.
 
     Equal sets are one node from the start. Sets that share a band of their
-    signatures are compared bucket by bucket: the smallest members of a
-    bucket with all members of other components, a few at first and ever more
-    while a bucket still holds several components. A large group thus costs one
-    comparison for each member, and still no link between components is missed.
+    signatures are compared bucket by bucket: first the smallest member of each bucket with
+    all others, which settles large groups of copies at one comparison for each member.
+    Where several components are left in a bucket, all but the largest
+    are compared with every member, so no link between components is missed.
     """
     texts = docs.select(F.col("doc_id").cast("long"), text_bytes().alias("text"))
     signed = checkpointed(signatures(texts, width))
@@ -121,46 +186,25 @@ def link_near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) ->
     sets = checkpointed(signed.where("n_shingles > 0 and doc_id is not null").groupBy(*same)
                         .agg(F.min("doc_id").alias("doc"), F.first("bands").alias("bands")))
     members = sets.select("doc", "n_shingles", F.explode("bands").alias("bucket"))
-    shared = members.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1").select("bucket")
-    members = checkpointed(members.join(shared, "bucket"))
-    pool = checkpointed(texts.join(members.select(F.col("doc").alias("doc_id")).distinct(), "doc_id")
-                        .dropDuplicates(["doc_id"]))
-    spark = docs.sparkSession
-    links = tried = spark.createDataFrame([], "a long, b long")
-    groups = spark.createDataFrame([], "node long, component long")
-    pivots = 1
-    while True:
-        named = (members.join(groups.withColumnRenamed("node", "doc"), "doc", "left")
-                 .withColumn("component", F.coalesce("component", "doc")))
-        several = (named.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high"))
-                   .where("low < high").select("bucket"))
-        members = checkpointed(named.join(several, "bucket"))
-        if pivots == 1:
-            chosen = members.groupBy("bucket").agg(F.min(F.struct("doc", "component", "n_shingles")).alias("pivot"))
-        else:
-            rank = F.row_number().over(Window.partitionBy("bucket").orderBy("doc"))
-            chosen = (members.withColumn("rank", rank).where(F.col("rank") <= pivots)
-                      .select("bucket", F.struct("doc", "component", "n_shingles").alias("pivot")))
-        pairs = (members.join(chosen, "bucket")
-                 .where("component != pivot.component")
-                 .where(100 * F.least("n_shingles", "pivot.n_shingles")
-                        >= percent * F.greatest("n_shingles", "pivot.n_shingles"))
-                 .select(F.least("doc", "pivot.doc").alias("a"), F.greatest("doc", "pivot.doc").alias("b"))
-                 .distinct())
-        pairs = checkpointed(pairs.join(tried, ["a", "b"], "left_anti"))
-        members = (members.join(chosen.select("bucket", F.col("pivot.doc").alias("doc")), ["bucket", "doc"],
-                                "left_anti").drop("component"))
-        if not pairs.isEmpty():
-            tried = tried.unionByName(pairs)
-            close = checkpointed(confirmed(pairs, pool, width, percent))
-            if not close.isEmpty():
-                links = links.unionByName(close)
-                groups = components(links)
-        elif members.isEmpty():
-            break
-        pivots *= 8
-    named = sets.join(groups.withColumnRenamed("node", "doc"), "doc", "left").select(
-        *same, F.coalesce("component", "doc").alias("component_id"))
+    first = (members.groupBy("bucket").agg(F.count("*").alias("n"), F.min(F.struct("doc", "n_shingles")).alias("first"))
+             .where("n > 1").select("bucket", "first"))
+    members = checkpointed(members.join(first, "bucket").where("doc != first.doc"))
+    pairs = checkpointed(
+        members.where(100 * F.least("n_shingles", "first.n_shingles")
+                      >= percent * F.greatest("n_shingles", "first.n_shingles"))
+        .select(F.col("first.doc").alias("a"), F.col("doc").alias("b")).distinct())
+    near = members.select(F.explode(F.array("doc", "first.doc")).alias("doc_id")).distinct()
+    pool = checkpointed(texts.join(near, "doc_id").dropDuplicates(["doc_id"]))
+    links = checkpointed(confirmed(pairs, pool, width, percent))
+
+    groups = components(links).withColumnRenamed("node", "doc")
+    named = (members.drop("first").join(groups, "doc", "left")
+             .withColumn("component", F.coalesce("component", "doc")))
+    cells = unsettled_cells(named).join(pool.withColumnRenamed("doc_id", "doc"), "doc")
+    more = checkpointed(joined_in_cells(cells, width, percent))
+    if not more.isEmpty():
+        groups = components(links.unionByName(more)).withColumnRenamed("node", "doc")
+    named = sets.join(groups, "doc", "left").select(*same, F.coalesce("component", "doc").alias("component_id"))
     return (signed.join(named, same, "left")
             .withColumn("component_id", F.coalesce("component_id", "doc_id"))
             .select("doc_id", "n_shingles", "component_id",

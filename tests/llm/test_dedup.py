@@ -1,7 +1,9 @@
+import random
+
 import plain
 import pytest
 
-from tallyspark.llm import jobs
+from tallyspark.llm import jobs, near_dedup
 from tallyspark.llm.byte_dedup import remove_repeated_bytes
 from tallyspark.llm.components import components
 from tallyspark.llm.near_dedup import link_near_duplicates
@@ -34,6 +36,23 @@ def test_near_duplicates_match_all_pairs(docs, rows, percent):
     assert found == plain.near_duplicates(texts(rows), percent)
 
 
+@pytest.mark.parametrize("cell", [1 << 20, 900])
+def test_a_group_of_many_components_keeps_every_link(spark, monkeypatch, cell):
+    """Made-up near copies of one text, most of them too far from each other to be linked."""
+    monkeypatch.setattr(near_dedup, "CELL_SHINGLES", cell)
+    rng = random.Random(8)
+    rows = []
+    for i in range(160):
+        words = [f"w{k}" for k in range(150)]
+        for _ in range(rng.randint(0, 9)):
+            words[rng.randrange(150)] = f"own{rng.randrange(10**6)}"
+        rows.append((i, " ".join(words)))
+    expected = plain.near_duplicates(rows, 85)
+    assert 20 < len({group for _, group, _ in expected.values()}) < 140
+    found = link_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"), percent=85)
+    assert {r.doc_id: (r.n_shingles, r.component_id, r.kept) for r in found.collect()} == expected
+
+
 def test_odd_rows_have_a_result(odd):
     cut = remove_recurring_phrases(odd).collect()
     assert len(cut) == 5 and all(r.n_removed == 0 for r in cut)
