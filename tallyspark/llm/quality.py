@@ -12,15 +12,16 @@ SPACES = " \t\n\x0b\f\r"
 LEAST_ROWS = 200
 #: Part of a group that its central estimate rests on, and the rounds that settle it.
 CORE, ROUNDS = 0.75, 4
-#: Squared Mahalanobis distance from which a document is an outlier.
-LIMIT = 100.0
+#: Squared Mahalanobis distance from which a document is an outlier: one in a thousand lies beyond it
+#: by chance (chi-square, one degree of freedom for each of the five statistics).
+LIMIT = 20.515
 #: Transformed statistics, with the smallest standard deviation that each is given.
 STATISTICS = {
     "length": ("log1p(n_words)", 0.5),
     "word_length": ("log1p(word_chars / greatest(n_words, 1))", 0.08),
     "symbols": ("sqrt(n_symbols / greatest(word_chars, 1))", 0.05),
-    "dup_lines": ("sqrt(n_dup_lines / greatest(n_lines, 1))", 0.1),
-    "repeats": ("sqrt(n_repeat_words / greatest(n_words, 1))", 0.1),
+    "dup_lines": ("sqrt(n_dup_lines / greatest(n_lines, 1))", 0.2),
+    "repeats": ("sqrt(n_repeat_words / greatest(n_words, 1))", 0.2),
 }
 
 

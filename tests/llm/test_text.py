@@ -75,6 +75,23 @@ def test_quality_outliers_stand_apart(spark):
     assert not any(kept[i] for i, _ in junk)
 
 
+def test_a_tenth_of_symbols_is_an_outlier(spark):
+    import random
+    rng = random.Random(6)
+
+    def prose(symbols):
+        words = ["".join(rng.choices("abcdefgh", k=rng.randint(2, 8))) for _ in range(rng.randint(80, 300))]
+        return " ".join(w + rng.choice("#*$%&|<>") if rng.random() < symbols else w for w in words)
+
+    # Made-up prose of one source, and documents where one character in nine is a symbol.
+    texts = [prose(0) for _ in range(600)] + [prose(0.6) for _ in range(30)]
+    frame = spark.createDataFrame([(i, t, "en", "a") for i, t in enumerate(texts)],
+                                  "doc_id long, text string, lang string, source string")
+    kept = {r.doc_id: r.kept for r in judge_quality(frame).collect()}
+    assert sum(kept[i] for i in range(600)) >= 595
+    assert not any(kept[i] for i in range(600, 630))
+
+
 def test_base_licences_match_plain_search(docs, rows, odd, none):
     found = {r.doc_id: (r.n_words, r.n_base, r.first_word, r.last_word, r.base_labels) for r in scan_licenses(docs).collect()}
     assert found == {r[0]: plain.base_licenses(r[1]) for r in rows}
