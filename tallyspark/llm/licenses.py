@@ -1,4 +1,4 @@
-"""Licence notices in documents, found through a positional index of their rarest words."""
+"""Licence notices in documents, found through the places of each notice's rarest words."""
 
 from __future__ import annotations
 
@@ -33,46 +33,49 @@ TEMPLATES = {
             "cc0 1 0"),
 }
 
-#: Rarest licence words of a document that are looked up, and the part of a template that has to match in place.
-LOOKUPS, LEAST_MATCH = 8, 0.8
+#: The part of a template's words that has to match in place.
+LEAST_MATCH = 0.8
 
 
 class NoticeIndex:
-    """Postings (template, position) of template words, with their inverse document frequency."""
+    """The rarest words of each template, by document frequency, with their positions in it.
 
-    def __init__(self, templates: dict[str, tuple[str, str]], frequency: dict[bytes, int], documents: int):
+    A template may miss some of its words and still match. Of one position more than it
+    may miss, at least one is in place wherever it matches, so the places of these
+    words lead to every match, whatever else a text holds.
+    """
+
+    def __init__(self, templates: dict[str, tuple[str, str]], frequency: dict[bytes, int]):
         self.words = {name: alphanumeric_words(text.encode()) for name, (text, _) in templates.items()}
         self.keys = {name: alphanumeric_words(key.encode()) for name, (_, key) in templates.items()}
-        self.postings: dict[bytes, list[tuple[str, int]]] = defaultdict(list)
+        self.terms = {w for words in self.words.values() for w in words}
+        self.anchors: dict[str, list[tuple[bytes, int]]] = {}
         for name, words in self.words.items():
-            for at, word in enumerate(words):
-                self.postings[word].append((name, at))
-        self.rarity = {w: math.log((documents + 1) / (frequency.get(w, 0) + 1)) for w in self.postings}
+            missing = len(words) - math.ceil(LEAST_MATCH * len(words))
+            rarest = sorted(range(len(words)), key=lambda at: (frequency.get(words[at], 0), words[at], at))
+            self.anchors[name] = [(words[at], at) for at in rarest[:missing + 1]]
 
     def match(self, words: list[bytes]) -> dict[str, float]:
         """Templates that stand in `words`, with the part of their words found in place.
 
-        The rarest licence words of the text vote for the places where a template could
-        begin; at each such place its words are compared and its key phrase is
-        looked for.
+        Each place where a template could begin has its words compared and its key
+        phrase looked for.
         """
         places = defaultdict(list)
         for at, word in enumerate(words):
-            if word in self.postings:
+            if word in self.terms:
                 places[word].append(at)
-        votes: Counter = Counter()
-        for word in sorted(places, key=lambda w: (-self.rarity[w], w))[:LOOKUPS]:
-            votes.update({(name, at - own) for at in places[word] for name, own in self.postings[word]})
         found: dict[str, float] = {}
-        for (name, begin), n in votes.items():
-            template, key = self.words[name], self.keys[name]
-            if n < 2:
+        for name, template in self.words.items():
+            key = self.keys[name]
+            if not all(word in places for word in key if word in self.terms):
                 continue
-            there = words[max(begin, 0):begin + len(template)]
-            shift = max(-begin, 0)
-            part = sum(a == b for a, b in zip(template[shift:], there)) / len(template)
-            if part >= LEAST_MATCH and any(there[i:i + len(key)] == key for i in range(len(there))):
-                found[name] = max(part, found.get(name, 0.0))
+            for begin in {at - own for word, own in self.anchors[name] for at in places.get(word, ())}:
+                there = words[max(begin, 0):begin + len(template)]
+                shift = max(-begin, 0)
+                part = sum(a == b for a, b in zip(template[shift:], there)) / len(template)
+                if part >= LEAST_MATCH and any(there[i:i + len(key)] == key for i in range(len(there))):
+                    found[name] = max(part, found.get(name, 0.0))
         return found
 
 
@@ -109,13 +112,12 @@ def scan_licenses(docs: DataFrame, templates: dict[str, tuple[str, str]] | None
 
     def held(rows):
         counts = Counter(w for text in rows["text"] for w in terms.intersection(alphanumeric_words(text)))
-        counts[b""] = len(rows["text"])
         return {"word": list(counts), "n": list(counts.values())}
 
     # One row for each word of the templates.
     frequency = {bytes(r["word"]): r["n"] for r in map_texts(texts, held, "word binary, n long")
                  .groupBy("word").agg(F.sum("n").alias("n")).collect()}
-    index = NoticeIndex(templates, frequency, frequency.get(b"", 0))
+    index = NoticeIndex(templates, frequency)
 
     def scan(rows):
         out: dict[str, list] = {k: [] for k in ("n_words", "n_base", "first_word", "last_word", "base_labels", "labels", "score")}
