@@ -30,6 +30,10 @@ class ToxicityModel:
     intercept: float
 
 
+#: Without evidence nothing is likely toxic: every document scores 0.12.
+NO_EVIDENCE = ToxicityModel({}, 1.0, 0.0, 0.0, -2.0)
+
+
 def segments(scores: list[tuple[int, float]]) -> list[tuple[int, int, float]]:
     """All maximal scoring segments (first, last, score) of a text, in one pass over its scored tokens.
 
@@ -78,7 +82,8 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, fit_documents: int = FIT_DO
 
     A token's score is the log-odds of finding it in toxic and in other documents,
     each smoothed by a Dirichlet prior in proportion to all documents; words
-    share evidence with their stem. Without documents of both classes every score is 0.5.
+    share evidence with their stem. Where the labels give no evidence, because a class is
+    missing or no token tells toxic documents from others, the model is NO_EVIDENCE.
     """
     spark = docs.sparkSession
     order = F.xxhash64("doc_id")
@@ -94,7 +99,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, fit_documents: int = FIT_DO
     try:
         total = {r["toxic"]: r["n"] for r in texts.groupBy("toxic").agg(F.count("*").alias("n")).collect()}
         if len(total) < 2:
-            return ToxicityModel({}, 1.0, 0.0, 0.0, 0.0)
+            return NO_EVIDENCE
 
         def tokens(rows):
             word, toxic = [], []
@@ -113,7 +118,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, fit_documents: int = FIT_DO
             (F.col("other") + PRIOR * (1 - share) * RARE) / (total[0] + PRIOR * (1 - share)))
         strong = counts.where("toxic >= 5").withColumn("score", odds).where(F.col("score") > LEAST_ODDS)
         words = {bytes(r["word"]): r["score"] for r in strong.select("word", "score").collect()}
-        return calibrated(words, texts)
+        return calibrated(words, texts) if words else NO_EVIDENCE
     finally:
         texts.unpersist()
 
@@ -147,6 +152,8 @@ def calibrated(words: dict[bytes, float], texts: DataFrame) -> ToxicityModel:
 
     seen = map_texts(texts, total, "toxic int, x double").toPandas()
     x, y = np.log1p(seen["x"].to_numpy()), seen["toxic"].to_numpy()
+    if not x[y == 1].any():
+        return NO_EVIDENCE
     weight = np.where(y == 1, 0.5 / max(y.sum(), 1), 0.5 / max((1 - y).sum(), 1)) * len(y)
     slope, intercept = 1.0, -1.0
     for _ in range(50):  # Newton steps, held back by a small penalty where the classes separate
@@ -156,7 +163,8 @@ def calibrated(words: dict[bytes, float], texts: DataFrame) -> ToxicityModel:
         h = np.array([[(v * x * x).sum() + 0.01, (v * x).sum()], [(v * x).sum(), v.sum() + 0.01]])
         step = np.linalg.solve(h, g)
         slope, intercept = slope + np.clip(step[0], -2, 2), intercept + np.clip(step[1], -2, 2)
-    return ToxicityModel(words, decay, chance, float(slope), float(intercept))
+    # A falling slope would call documents toxic for having no evidence.
+    return ToxicityModel(words, decay, chance, float(slope), float(intercept)) if slope > 0 else NO_EVIDENCE
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
