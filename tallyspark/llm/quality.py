@@ -106,7 +106,7 @@ def judge_quality(docs: DataFrame) -> DataFrame:
     base_failed (fewer than 50 words, or more than half of them in repeated
     windows), distance (squared, from the core of its language and source; null where
     base_failed) and kept. Sources with fewer than LEAST_ROWS documents are judged with
-    the others of their language; where these are still fewer, all are kept.
+    the others of their language; where these are still fewer, with those of all such languages.
     Null languages and sources are groups like any other. One row for each row.
     """
     names, floors = list(STATISTICS), [floor for _, floor in STATISTICS.values()]
@@ -119,8 +119,9 @@ def judge_quality(docs: DataFrame) -> DataFrame:
     lang = F.coalesce(F.concat(F.lit("="), "lang"), F.lit("null"))
     source = F.when(F.col("own"), F.coalesce(F.concat(F.lit("="), "source"), F.lit("null"))).otherwise("rest")
     pools = sizes.withColumn("pool", F.to_json(F.array(lang, source)))
-    large = pools.groupBy("pool").agg(F.sum("count").alias("n")).where(F.col("n") >= LEAST_ROWS).select("pool")
-    pools = pools.join(large, "pool").select(F.col("lang").alias("_lang"), F.col("source").alias("_source"), "pool")
+    large = pools.groupBy("pool").agg((F.sum("count") >= LEAST_ROWS).alias("large"))
+    pools = pools.join(large, "pool").select(F.col("lang").alias("_lang"), F.col("source").alias("_source"),
+                                             F.when(F.col("large"), F.col("pool")).otherwise("rest").alias("pool"))
     same = F.col("lang").eqNullSafe(F.col("_lang")) & F.col("source").eqNullSafe(F.col("_source"))
     placed = checkpointed(stats.join(pools, same & ~F.col("base_failed"), "left").drop("_lang", "_source"))
     judged = outlier_distances(placed.where("pool is not null"), names, floors)
