@@ -7,18 +7,21 @@ from collections import Counter
 from dataclasses import dataclass
 
 import numpy as np
+import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyspark.llm.text import crc_bucket, map_texts, text_bytes
+from tallyspark.llm.text import crc_bucket, map_texts, steps, text_bytes
 from tallyspark.session import checkpointed
 
 #: The token that closes every document; no word holds a line break.
 END = b"\n"
-#: Tokens that the neural model tells apart: one for all other words, the end, and the most frequent words.
-VOCABULARY = 512
-#: Documents that the model is trained on, at most about this many.
-FIT_DOCUMENTS = 3000
+#: Symbols of the neural model: the end and the most frequent words, then classes of other words by
+#: their last two bytes, and one class (0) for what is left.
+WORDS, CLASSES = 1536, 511
+#: Numbers in a word vector, shared noise draws of a batch, and times that all training texts are read.
+WIDTH, NOISE, PASSES = 24, 64, 3
 #: Words at least this fraction of all tokens are looked up in memory: never more than a million.
 FREQUENT = 1e-6
 
@@ -42,54 +45,112 @@ class LogBilinear:
         return float((self.first[a, ids] + self.second[b, ids] - self.normaliser[a, b]).sum(dtype=np.float64))
 
 
-def train(documents: list[np.ndarray], size: int, width: int = 24, noise: int = 10, passes: int = 3,
-          batch: int = 1000, rate: float = 0.1, most_tokens: int = 600_000) -> LogBilinear:
-    """Fit a log-bilinear model of `size` tokens: a context predicts a word vector linearly.
+def untrained(share: np.ndarray) -> np.ndarray:
+    """A row for each symbol: two context vectors, a word vector and a bias, then the squared steps of each."""
+    start = np.random.default_rng(5).normal(0, 0.05, (len(share), 3 * WIDTH))
+    return np.c_[start, np.log(share), np.full((len(share), 4), 1e-2)].astype(np.float32)
 
-    Noise-contrastive estimation tells each token from `noise` draws of the unigram
-    distribution, so training never sums over the vocabulary. The
-    normalisers of all contexts then follow from matrix products.
+
+def step(state: np.ndarray, part: int, index: np.ndarray, gradient: np.ndarray, rate: float = 0.1) -> None:
+    """Move one part of the rows at `index` along their summed gradients, less the more they have moved."""
+    order = np.argsort(index.astype(np.uint16), kind="stable")
+    new = np.flatnonzero(np.r_[True, np.diff(index[order]) != 0])
+    rows, total = index[order][new], np.add.reduceat(gradient[order], new, axis=0)
+    state[rows, 3 * WIDTH + 1 + part] += (total ** 2).mean(axis=1)
+    state[rows, part * WIDTH:min((part + 1) * WIDTH, 3 * WIDTH + 1)] += (
+        rate * total / np.sqrt(state[rows, 3 * WIDTH + 1 + part])[:, None])
+
+
+def learn(state: np.ndarray, triples: np.ndarray, share: np.ndarray, rng: np.random.Generator) -> None:
+    """Improve `state` by every triple (two tokens, the next one) once.
+
+    Noise-contrastive estimation tells each token from NOISE draws of the unigram
+    distribution `share`, so training never sums over the vocabulary. Few triples are
+    taken in small batches, so that they too make many steps.
     """
-    rng = np.random.default_rng(5)
-    triples = np.concatenate([np.stack([np.r_[1, 1, d][:-2], np.r_[1, 1, d][1:-1], d]) for d in documents], axis=1) \
-        if documents else np.zeros((3, 0), np.int64)
+    batch = min(max(triples.shape[1] // 100, 100), 4000)
+    log_noise, cumulative = np.log(NOISE * share).astype(np.float32), np.cumsum(share)
+    order = rng.permutation(triples.shape[1])
+    for at in range(0, len(order), batch):
+        a, b, w = triples[:, order[at:at + batch]]
+        drawn = np.searchsorted(cumulative, rng.random(NOISE)).clip(max=len(share) - 1)
+        context = state[a, :WIDTH] + state[b, WIDTH:2 * WIDTH]
+        real, false = (state[x, 2 * WIDTH:3 * WIDTH] for x in (w, drawn))
+        bias = state[:, 3 * WIDTH] - log_noise
+        hit = 1 / (1 + np.exp(((context * real).sum(axis=1) + bias[w]).clip(-30, 30)))
+        miss = -1 / (1 + np.exp(-(context @ false.T + bias[drawn]).clip(-30, 30)))
+        to_context = hit[:, None] * real + miss @ false
+        words = np.r_[w, drawn]
+        step(state, 0, a, to_context)
+        step(state, 1, b, to_context)
+        step(state, 2, words, np.r_[hit[:, None] * context, miss.T @ context])
+        step(state, 3, words, np.r_[hit, miss.sum(axis=0)][:, None])
+
+
+def normalised(state: np.ndarray) -> LogBilinear:
+    """The model of trained parameters; the normalisers of all contexts are one matrix product."""
+    state = state.astype(np.float64)
+    vectors = state[:, 2 * WIDTH:3 * WIDTH]
+    first, second = state[:, :WIDTH] @ vectors.T, state[:, WIDTH:2 * WIDTH] @ vectors.T + state[:, 3 * WIDTH]
+    top, next_top = first.max(axis=1, keepdims=True), second.max(axis=1, keepdims=True)
+    normaliser = np.log(np.exp(first - top) @ np.exp(second - next_top).T) + top + next_top.T
+    return LogBilinear(*((x / math.log(10)).astype(np.float32) for x in (first, second, normaliser)))
+
+
+def triples_of(documents: list[np.ndarray]) -> np.ndarray:
+    """Each token of some documents below the two before it; ends stand before a first token."""
+    ids = np.concatenate([np.r_[1, 1, d] for d in documents]).astype(np.int64)
+    sizes = np.array([len(d) + 2 for d in documents])
+    begin = np.cumsum(sizes) - sizes
+    real = np.ones(len(ids), bool)
+    real[begin] = real[begin + 1] = False
+    return np.stack([ids[:-2], ids[1:-1], ids[2:]])[:, real[2:]]
+
+
+def train(documents: list[np.ndarray], size: int) -> LogBilinear:
+    """Fit a log-bilinear model of `size` symbols on documents in memory."""
+    triples, rng = triples_of(documents), np.random.default_rng(5)
     share = np.bincount(triples[2], minlength=size) + 1.0
     share /= share.sum()
-    log_noise = np.log(noise * share)
-    vectors, bias = rng.normal(0, 0.05, (size, width)), np.log(share)
-    contexts = [rng.normal(0, 0.05, (size, width)) for _ in range(2)]
-    parameters = [*contexts, vectors]
-    squares = [np.full((size, 1), 1e-2) for _ in parameters]
-    bias_squares = np.full(size, 1e-2)
-    cumulative = np.cumsum(share)
-    for _ in range(passes):
-        order = rng.permutation(triples.shape[1])[:most_tokens // passes]
-        for at in range(0, len(order), batch):
-            a, b, w = triples[:, order[at:at + batch]]
-            words = np.c_[w, np.searchsorted(cumulative, rng.random((len(w), noise))).clip(max=size - 1)]
-            context, targets = contexts[0][a] + contexts[1][b], vectors[words]
-            logits = np.einsum("nd,nkd->nk", context, targets) + bias[words] - log_noise[words]
-            error = -1 / (1 + np.exp(-logits.clip(-30, 30)))
-            error[:, 0] += 1
-            to_context = np.einsum("nk,nkd->nd", error, targets)
-            updates = [(a, to_context), (b, to_context),
-                       (words.ravel(), (error[:, :, None] * context[:, None, :]).reshape(-1, width))]
-            for p, s, (index, gradient) in zip(parameters, squares, updates):
-                total = np.zeros_like(p)
-                np.add.at(total, index, gradient)
-                s += (total ** 2).mean(axis=1, keepdims=True)
-                p += rate * total / np.sqrt(s)
-            total = np.bincount(words.ravel(), error.ravel(), size)
-            bias_squares += total ** 2
-            bias += rate * total / np.sqrt(bias_squares)
-    first, second = contexts[0] @ vectors.T, contexts[1] @ vectors.T + bias
-    normaliser = np.empty((size, size))
-    for a in range(size):
-        both = first[a] + second
-        top = both.max(axis=1, keepdims=True)
-        normaliser[a] = np.log(np.exp(both - top).sum(axis=1)) + top[:, 0]
-    scale = 1 / math.log(10)
-    return LogBilinear(*((x * scale).astype(np.float32) for x in (first, second, normaliser)))
+    state = untrained(share)
+    for _ in range(PASSES):
+        learn(state, triples, share, rng)
+    return normalised(state)
+
+
+def train_on_all(ids: DataFrame, share: np.ndarray) -> LogBilinear:
+    """Fit a log-bilinear model on every row of `ids` (text: a document's symbols as 16-bit numbers).
+
+    In each pass every partition learns from all its documents, starting from the
+    same parameters; their mean, weighted by tokens, starts the next pass.
+    """
+    context, state, block = ids.sparkSession.sparkContext, untrained(share), 64
+    schema = pa.schema([("block", pa.int32()), ("n", pa.int64()), ("state", pa.binary())])
+
+    def mean(rows: pd.DataFrame) -> pd.DataFrame:
+        total = sum(n * np.frombuffer(x, np.float32).astype(np.float64) for n, x in zip(rows["n"], rows["state"]))
+        return pd.DataFrame({"block": rows["block"].iloc[:1], "state": [(total / rows["n"].sum()).astype(np.float32).tobytes()]})
+
+    for turn in range(PASSES):
+        shared = context.broadcast(state)
+
+        def improve(batches, shared=shared, turn=turn):
+            own, n, rng = shared.value.copy(), 0, np.random.default_rng(turn)
+            for rows in steps(batches):
+                triples = triples_of([np.frombuffer(x, np.uint16) for x in rows["text"]])
+                learn(own, triples, share, rng)
+                n += triples.shape[1]
+            if n:
+                parts = [own[at:at + block].tobytes() for at in range(0, len(own), block)]
+                yield pa.RecordBatch.from_pydict({"block": list(range(len(parts))), "n": [n] * len(parts), "state": parts},
+                                                 schema=schema)
+
+        found = (ids.mapInArrow(improve, "block int, n long, state binary").groupBy("block")
+                 .applyInPandas(mean, "block int, state binary").collect())
+        for r in found:
+            part = np.frombuffer(r["state"], np.float32).reshape(-1, state.shape[1])
+            state[r["block"] * block:r["block"] * block + len(part)] = part
+    return normalised(state)
 
 
 def count_tokens(texts: DataFrame) -> DataFrame:
@@ -110,8 +171,8 @@ def score_language(docs: DataFrame, folds: int = 7, held_out: int = 2) -> DataFr
     Tokens are the words of a text with A-Z lower-cased, and one end; a null or
     empty text is one end. Returns doc_id, held_out, n_tokens, n_known (tokens that occur
     in training texts), train_tokens, base_score (the smoothed unigram model) and score
-    (the log-bilinear model, whose token for all other words shares its probability
-    out by their smoothed frequency). One row for each row of `docs`; rows without
+    (the log-bilinear model, trained on all these texts; a class of words shares its
+    probability out by their smoothed frequency). One row for each row of `docs`; rows without
     doc_id share one result that sums over them.
 
     Frequent words, of which there are at most 1 / FREQUENT, are scored where the text
@@ -126,26 +187,37 @@ def score_language(docs: DataFrame, folds: int = 7, held_out: int = 2) -> DataFr
     frequent = {bytes(r["word"]): r["n"] for r in
                 counts.where((F.col("n") >= max(FREQUENT * whole["n"], 2)) | (F.col("word") == END)).collect()}
     frequent.setdefault(END, 0)
-    top = [END, *sorted((w for w in frequent if w != END), key=lambda w: (-frequent[w], w))[:VOCABULARY - 2]]
+    top = [END, *sorted((w for w in frequent if w != END), key=lambda w: (-frequent[w], w))[:WORDS - 1]]
     number = {w: i + 1 for i, w in enumerate(top)}
 
-    part = min(1.0, FIT_DOCUMENTS / max(whole["ends"], 1))
-    sample = training.where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)) < math.ceil((1 << 20) * part))
-    ids = map_texts(sample, lambda rows: {"ids": [[number.get(w, 0) for w in tokens(t)] for t in rows["text"]]},
-                    "ids array<int>").limit(2 * FIT_DOCUMENTS).collect()
-    model = train([np.array(r["ids"]) for r in ids], len(top) + 1)
-    shared = spark.sparkContext.broadcast((frequent, number, model))
-    other_tokens = whole["n"] - sum(frequent[w] for w in top)
-    other_kinds = whole["v"] - sum(frequent[w] > 0 for w in top)
-    of_others = math.log10(other_tokens + other_kinds + 1)
+    # Tokens and kinds of the words outside `top`, by their last two bytes: at most 65,792 rows.
+    endings = {bytes(r["ending"]): [r["n"], r["kinds"]] for r in counts.groupBy(F.substring("word", -2, 2).alias("ending"))
+               .agg(F.sum("n").alias("n"), F.count("*").alias("kinds")).collect()}
+    for w in top:
+        if frequent[w]:
+            endings[w[-2:]][0] -= frequent[w]
+            endings[w[-2:]][1] -= 1
+    common = sorted((e for e in endings if endings[e][0]), key=lambda e: (-endings[e][0], e))
+    classes = {e: len(top) + 1 + i for i, e in enumerate(common[:CLASSES])}
+    rest = [sum(endings[e][i] for e in common[CLASSES:]) for i in (0, 1)]
+    sizes = [rest, *([frequent[w], 0] for w in top), *(endings[e] for e in classes)]
+    share = np.array([n + 1.0 for n, _ in sizes])
+    in_class = np.array([0.0 if 0 < i <= len(top) else math.log10(n + kinds + 1) for i, (n, kinds) in enumerate(sizes)])
+
+    def symbols(words: list[bytes]) -> np.ndarray:
+        return np.fromiter((number.get(w) or classes.get(w[-2:], 0) for w in words), np.uint16, len(words))
+
+    ids = checkpointed(map_texts(training, lambda rows: {"text": [symbols(tokens(t)).tobytes() for t in rows["text"]]},
+                                 "text binary"))
+    shared = spark.sparkContext.broadcast((frequent, train_on_all(ids, share / share.sum())))
     of_all = math.log10(whole["n"] + whole["v"] + 1)
 
     def score(rows):
-        frequent, number, model = shared.value
+        frequent, model = shared.value
         out: dict[str, list] = {k: [] for k in ("doc_id", "word", "times", "n_tokens", "n_known", "base", "score")}
         for k, (doc, text) in enumerate(zip(rows["doc_id"], rows["text"])):
             words = tokens(text)
-            ids = np.fromiter((number.get(w, 0) for w in words), np.int64, len(words))
+            ids = symbols(words).astype(np.int64)
             rare: Counter = Counter()
             known, base, others = 0, 0.0, 0.0
             for w, n in Counter(words).items():
@@ -157,7 +229,7 @@ def score_language(docs: DataFrame, folds: int = 7, held_out: int = 2) -> DataFr
                 base += n * math.log10(c + 1)
                 if w not in number:
                     others += n * math.log10(c + 1)
-            others += model.score(ids) - int((ids == 0).sum()) * of_others
+            others += model.score(ids) - float(in_class[ids].sum())
             # No word begins with a line break: this row finds no partner, and such rows spread evenly.
             lines = [(doc, b"\n\n%d" % (doc or k), 0, len(words), known, base - len(words) * of_all, others)]
             lines += [(doc, w, n, 0, 0, 0.0, 0.0) for w, n in rare.items()]
