@@ -7,7 +7,7 @@ from tallyspark.operators import endpoints, quality, reports, rules
 from tallyspark.plans import jobs
 from tallyspark.sources import tables
 
-from conftest import write_tables
+from sales_helpers import write_tables
 
 
 @pytest.fixture(scope="module")
@@ -107,7 +107,7 @@ def test_preview_is_bounded(spark, folder):
 
 
 def test_latest_version_wins(spark):
-    from conftest import sale
+    from sales_helpers import sale
     from tallyspark import schemas
     from tallyspark.operators import versions
     rows = [sale("S1", quantity=1, _id="a", ingested_at="2023-01-01 00:00:00"),

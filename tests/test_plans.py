@@ -6,7 +6,7 @@ import pytest
 from tallyspark.operators import catalogue, endpoints, quality, reports
 from tallyspark.sources import tables
 
-from conftest import write_tables
+from sales_helpers import write_tables
 
 
 @pytest.fixture(scope="module")

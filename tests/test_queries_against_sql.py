@@ -9,7 +9,7 @@ from tallyspark.operators import catalogue, endpoints, quality, reports, rules,
 from tallyspark.plans import batch, jobs, views
 from tallyspark.sources import tables
 
-from conftest import assert_matches_sql, duck, write_tables
+from sales_helpers import assert_matches_sql, duck, write_tables
 
 CASES = [
     ("read_sales_export", tables.READ_SALES_EXPORT_SQL),

@@ -128,7 +128,7 @@ def test_three_keys_follow_the_sequential_rule(spark):
 @pytest.mark.parametrize("name,const", [("customer_signup_load", "CUSTOMER_SIGNUP_LOAD_SQL"),
                                         ("customer_signup_rejects", "CUSTOMER_SIGNUP_REJECTS_SQL")])
 def test_load_equals_recursive_sql_walk(spark, data_root, name, const):
-    from conftest import assert_matches_sql, duck
+    from sales_helpers import assert_matches_sql, duck
     from tallyspark.plans import jobs
     folder = f"{data_root}/odd"
     assert_matches_sql(getattr(jobs, name)(spark, folder), duck(folder), getattr(signups, const))
