@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyspark.llm import (byte_dedup, language_model, licenses, near_dedup, packing, phrase_dedup, pieces, quality,
-                            toxicity, vector_dedup)
+                            toxicity, vector_dedup, warc)
+from tallyspark.session import require_shared_folder
 
 
 def read(spark: SparkSession, folder: str, table: str) -> DataFrame:
@@ -72,3 +74,10 @@ def language_scores(spark: SparkSession, folder: str) -> DataFrame:
 def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Text statistics of every document, and whether the quality rules keep it."""
     return quality.judge_quality(read(spark, folder, "documents")).drop("distance")
+
+
+def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Every page's WARC record as it reads back from the archives that it was written to."""
+    archives = f"{require_shared_folder(spark)}/archives-{uuid.uuid4().hex}"
+    return warc.read_records(warc.write_archives(read(spark, folder, "pages"), archives), archives).select(
+        "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
