@@ -10,7 +10,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ..operators import catalogue, endpoints, quality, reports, rules, scopes, signups, versions
+from ..operators import also_bought as together
+from ..operators import catalogue, demand, endpoints, quality, reports, rules, scopes, signups, versions
 from ..sources import sale_documents, sample_data, sinks, tables
 from ..session import require_shared_folder
 from ..streaming import ingest, live
@@ -158,6 +159,14 @@ def orphan_product_sales(spark, folder):
     return catalogue.orphan_product_sales(_sales(spark, folder), _products(spark, folder))
 
 
+def also_bought(spark, folder, n: int = 5):
+    return together.also_bought(_sales(spark, folder), n)
+
+
+def demand_forecast(spark, folder, tested: int = 3):
+    return demand.demand_forecast(_sales(spark, folder), _products(spark, folder), tested)
+
+
 # Data quality
 
 def dq_null_records(spark, folder):
