@@ -1,5 +1,6 @@
 """Job entry points: each takes a session and the folder holding the
-collection exports (`<name>.parquet`) and returns the job's DataFrame.
+collection exports (`<name>.parquet`), or a store that loads append to, and
+returns the job's DataFrame.
 
 Jobs that write (exports, reports, loads, quarantines, streams) put their
 output in a new folder under the session's shared folder
@@ -9,27 +10,29 @@ output in a new folder under the session's shared folder
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
+from .. import schemas
 from ..operators import also_bought as together
 from ..operators import catalogue, demand, endpoints, quality, reports, rules, scopes, signups, versions
-from ..sources import sale_documents, sample_data, sinks, tables
+from ..sources import sale_documents, sample_data, sinks, store, tables
 from ..session import require_shared_folder
 from ..streaming import ingest, live
 from ..streaming import quality as live_quality
-from . import batch, dashboard, views
+from . import batch, dashboard, loads, views
 from ..sources.tables import table_path
 
 
 def _sales(spark: SparkSession, folder: str) -> DataFrame:
-    return tables.read_sales_export(spark, table_path(folder, "sales_data"))
+    return store.read_stored(spark, folder, "sales_data")
 
 
 def _products(spark: SparkSession, folder: str) -> DataFrame:
-    return tables.read_products(spark, table_path(folder, "product_data"))
+    return store.read_stored(spark, folder, "product_data")
 
 
 def _customers(spark: SparkSession, folder: str) -> DataFrame:
-    return tables.read_customers(spark, table_path(folder, "customer_data"))
+    return store.read_stored(spark, folder, "customer_data")
 
 
 # Reading and scopes
@@ -39,7 +42,7 @@ def read_sales_export(spark, folder):
 
 
 def read_audit_fields(spark, folder):
-    return tables.read_audit_fields(spark, table_path(folder, "sales_data"))
+    return _sales(spark, folder).select(*schemas.AUDIT_COLUMNS)
 
 
 def describe_sales(spark, folder):
@@ -269,15 +272,34 @@ def _lines(spark, folder):
     return tables.read_sales_json(spark, table_path(folder, "sales_json"))
 
 
-def _load(spark, folder, label, out):
-    staged = _run_folder(spark, label)
-    out = out or staged
-    return batch.load_sale_documents(_lines(spark, folder), out + "/sales", out + "/quarantine",
-                                     staged + "/checked")
+def _store(spark, folder, label, out):
+    """The store to load into: the one in `out`, else a new one over the exports."""
+    out = out or _run_folder(spark, label)
+    store.open_store(spark, out, folder)
+    return out
+
+
+def store_load(spark, folder, out=None, load=None):
+    """The waiting products, customers and sale lines of `folder` put into the store `out` as one load."""
+    return loads.load_all(spark, _store(spark, folder, "store", out), tables.read_new_products(spark, table_path(folder, "new_products")),
+                          _new_customers(spark, folder), _lines(spark, folder), load)
+
+
+def catalogue_load(spark, folder, out=None):
+    out = _store(spark, folder, "catalogue-load", out)
+    judged = loads.judge_products(spark, out, tables.read_new_products(spark, table_path(folder, "new_products")))
+    store.add_load(spark, out, {"product_data": loads.product_parts(judged)})
+    return judged
+
+
+def _load_sales(spark, folder, label, out):
+    checked = loads.judge_sales(_lines(spark, folder))
+    store.add_load(spark, _store(spark, folder, label, out), {"sales_data": loads.sale_parts(checked)})
+    return checked
 
 
 def sales_json_ingest(spark, folder, out=None):
-    return sale_documents.accepted_documents(_load(spark, folder, "sales-load", out))
+    return sale_documents.accepted_documents(_load_sales(spark, folder, "sales-load", out))
 
 
 def sales_json_rejects(spark, folder, out=None):
@@ -290,25 +312,22 @@ def sales_json_batch_summary(spark, folder):
 
 
 def append_sales_by_month(spark, folder, out=None):
-    return batch.rows_written_by_month(_load(spark, folder, "sales-append", out))
+    return batch.rows_written_by_month(_load_sales(spark, folder, "sales-append", out))
 
 
-def _signup_decisions(spark, folder, write: bool):
-    existing = _customers(spark, folder)
-    incoming = tables.read_new_customers(spark, table_path(folder, "new_customers"))
-    if write:
-        out = _run_folder(spark, "signup-load")
-        return batch.load_signups(existing, incoming, out + "/customers", out + "/quarantine")
-    require_shared_folder(spark)
-    return signups.resolve_signups(existing, incoming)
+def _new_customers(spark, folder):
+    return tables.read_new_customers(spark, table_path(folder, "new_customers"))
 
 
-def customer_signup_load(spark, folder):
-    return signups.accepted_signups(_signup_decisions(spark, folder, write=True))
+def customer_signup_load(spark, folder, out=None):
+    out = _store(spark, folder, "signup-load", out)
+    judged = loads.judge_customers(spark, out, _new_customers(spark, folder))
+    store.add_load(spark, out, {"customer_data": loads.customer_parts(judged)})
+    return signups.accepted_signups(judged)
 
 
 def customer_signup_rejects(spark, folder):
-    return signups.rejected_signups(_signup_decisions(spark, folder, write=False))
+    return signups.rejected_signups(signups.resolve_signups(_customers(spark, folder), _new_customers(spark, folder)))
 
 
 # Live figures. The registered runs drain the files present now
@@ -346,12 +365,11 @@ def live_data_quality(spark, folder, out=None):
 
 
 def stream_sales_json_ingest(spark, folder, out=None):
-    out = out or _run_folder(spark, "stream-load")
+    out = _store(spark, folder, "stream-load", out)
     lines = ingest.sale_line_stream(spark, f"{folder}/sales_json*.parquet")
-    query = ingest.stream_sale_documents(lines, out + "/sales", out + "/quarantine",
-                                         out + "/checkpoint", _DRAIN)
-    query.awaitTermination()
-    return spark.read.parquet(out + "/sales").drop("batch_id")
+    ingest.stream_sale_documents(lines, out, out + "/checkpoint", _DRAIN).awaitTermination()
+    loaded = store.read_stored(spark, out, "sales_data", StructType().add("line_id", "long"))
+    return loaded.where("line_id is not null").select("line_id", *schemas.SALES_COLUMNS)
 
 
 def register_analysis_views(spark, folder):

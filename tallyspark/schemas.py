@@ -68,3 +68,12 @@ NEW_CUSTOMERS = _fields(
 )
 
 SIGNUP_COLUMNS = [f.name for f in NEW_CUSTOMERS.fields]
+
+NEW_PRODUCTS = _fields(
+    ("product_id", StringType()),
+    ("name", StringType()),
+    ("category", StringType()),
+    ("price", DoubleType()),
+    ("stock", IntegerType()),
+    ("received_at", TimestampType()),
+)

@@ -72,6 +72,11 @@ def read_new_customers(spark: SparkSession, path: str, fmt: str = "parquet",
     return read_table(spark, path, schemas.NEW_CUSTOMERS, fmt, options)
 
 
+def read_new_products(spark: SparkSession, path: str, fmt: str = "parquet",
+                      options: dict[str, str] | None = None) -> DataFrame:
+    return read_table(spark, path, schemas.NEW_PRODUCTS, fmt, options)
+
+
 def describe_schema(spark: SparkSession, schema=schemas.SALES) -> DataFrame:
     """One row per declared column: position, name, Spark type name and nullability."""
     rows = [(i + 1, f.name, f.dataType.simpleString(), f.nullable)
