@@ -14,7 +14,7 @@ from pyspark.sql.types import StructType
 
 from .. import schemas
 from ..operators import also_bought as together
-from ..operators import catalogue, demand, endpoints, quality, reports, rules, scopes, signups, versions
+from ..operators import catalogue, demand, endpoints, page_cursors, quality, reports, rules, scopes, signups, versions
 from ..sources import sale_documents, sample_data, sinks, store, tables
 from ..session import require_shared_folder
 from ..streaming import ingest, live
@@ -124,6 +124,10 @@ def sales_page_after(spark, folder, after=None, copies=0, limit=None):
     return endpoints.with_copies_read(page, after, copies)
 
 
+def sales_page_cursors(spark, folder, limit=None):
+    return page_cursors.sales_page_cursors(_sales(spark, folder), limit)
+
+
 # Saved views and catalogue joins
 
 def monthly_sales_summary(spark, folder):
