@@ -9,8 +9,11 @@ from dataclasses import dataclass
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from tallyspark.llm.text import crc_bucket, map_texts, steps, text_bytes
 from tallyspark.session import checkpointed
@@ -22,8 +25,12 @@ END = b"\n"
 WORDS, CLASSES = 1536, 511
 #: Numbers in a word vector, shared noise draws of a batch, and times that all training texts are read.
 WIDTH, NOISE, PASSES = 24, 64, 3
-#: Words at least this fraction of all tokens are looked up in memory: never more than a million.
-FREQUENT = 1e-6
+#: The most frequent words, at most so many, are looked up in memory.
+FREQUENT = 300_000
+#: Contexts learned in one step, and steps that are made at least in a pass.
+CONTEXTS, STEPS = 100, 500
+#: Partitions whose parameters are averaged together, before the averages are.
+AVERAGED = 1000
 
 
 def tokens(text: bytes) -> list[bytes]:
@@ -38,11 +45,10 @@ class LogBilinear:
     second: np.ndarray
     normaliser: np.ndarray
 
-    def score(self, ids: np.ndarray) -> float:
-        """The log10-probability of a document's token ids; ends stand before its first token."""
-        before = np.r_[1, 1, ids]
-        a, b = before[:-2], before[1:-1]
-        return float((self.first[a, ids] + self.second[b, ids] - self.normaliser[a, b]).sum(dtype=np.float64))
+    def score(self, triples: np.ndarray) -> np.ndarray:
+        """The log10-probability of each token below the two before it."""
+        a, b, w = triples
+        return self.first[a, w] + self.second[b, w] - self.normaliser[a, b]
 
 
 def untrained(share: np.ndarray) -> np.ndarray:
@@ -51,40 +57,54 @@ def untrained(share: np.ndarray) -> np.ndarray:
     return np.c_[start, np.log(share), np.full((len(share), 4), 1e-2)].astype(np.float32)
 
 
-def step(state: np.ndarray, part: int, index: np.ndarray, gradient: np.ndarray, rate: float = 0.1) -> None:
-    """Move one part of the rows at `index` along their summed gradients, less the more they have moved."""
+def step(state: np.ndarray, part: int, index: np.ndarray, gradient: np.ndarray, rate: float = 0.15) -> None:
+    """Move one part of the rows at `index` along their summed gradients, less the more they have moved.
+
+    A gradient that is one wider than a vector moves the bias as well.
+    """
     order = np.argsort(index.astype(np.uint16), kind="stable")
-    new = np.flatnonzero(np.r_[True, np.diff(index[order]) != 0])
-    rows, total = index[order][new], np.add.reduceat(gradient[order], new, axis=0)
-    state[rows, 3 * WIDTH + 1 + part] += (total ** 2).mean(axis=1)
-    state[rows, part * WIDTH:min((part + 1) * WIDTH, 3 * WIDTH + 1)] += (
-        rate * total / np.sqrt(state[rows, 3 * WIDTH + 1 + part])[:, None])
+    index = index[order]
+    new = np.flatnonzero(np.r_[True, index[1:] != index[:-1]])
+    rows, total = index[new], np.add.reduceat(gradient[order], new, axis=0)
+    for k, columns in enumerate((slice(0, WIDTH), slice(WIDTH, None))[:1 + (gradient.shape[1] > WIDTH)]):
+        moved, at = total[:, columns], (part + k) * WIDTH
+        state[rows, 3 * WIDTH + 1 + part + k] += np.einsum("ij,ij->i", moved, moved) / moved.shape[1]
+        state[rows, at:at + moved.shape[1]] += moved * (rate / np.sqrt(state[rows, 3 * WIDTH + 1 + part + k]))[:, None]
 
 
 def learn(state: np.ndarray, triples: np.ndarray, share: np.ndarray, rng: np.random.Generator) -> None:
-    """Improve `state` by every triple (two tokens, the next one) once.
+    """Improve `state` by every triple (two tokens, the next one), each as often as it occurs.
 
     Noise-contrastive estimation tells each token from NOISE draws of the unigram
-    distribution `share`, so training never sums over the vocabulary. Few triples are
-    taken in small batches, so that they too make many steps.
+    distribution `share`, so training never sums over the vocabulary. Equal triples are
+    learned at once, weighted by their number, and all that follows one context shares its
+    noise. Few contexts are taken several times, so that they too make STEPS steps.
     """
-    batch = min(max(triples.shape[1] // 100, 100), 4000)
+    keys, times = np.unique(triples[0] << 32 | triples[1] << 16 | triples[2], return_counts=True)
+    following, times = keys & 0xFFFF, times.astype(np.float32)
+    start = np.flatnonzero(np.r_[True, np.diff(keys >> 16) != 0])
+    size, contexts = np.diff(np.r_[start, len(keys)]), keys[start] >> 16
     log_noise, cumulative = np.log(NOISE * share).astype(np.float32), np.cumsum(share)
-    order = rng.permutation(triples.shape[1])
-    for at in range(0, len(order), batch):
-        a, b, w = triples[:, order[at:at + batch]]
+    turns = -(-STEPS * CONTEXTS // len(start))
+    order = np.concatenate([rng.permutation(len(start)) for _ in range(turns)])
+    for at in range(0, len(order), CONTEXTS):
+        chosen = order[at:at + CONTEXTS]
+        ends = np.cumsum(size[chosen])
+        begin = ends - size[chosen]
+        place = np.arange(ends[-1]) + np.repeat(start[chosen] - begin, size[chosen])
+        a, b, w, n = contexts[chosen] >> 16, contexts[chosen] & 0xFFFF, following[place], times[place]
         drawn = np.searchsorted(cumulative, rng.random(NOISE)).clip(max=len(share) - 1)
         context = state[a, :WIDTH] + state[b, WIDTH:2 * WIDTH]
-        real, false = (state[x, 2 * WIDTH:3 * WIDTH] for x in (w, drawn))
-        bias = state[:, 3 * WIDTH] - log_noise
-        hit = 1 / (1 + np.exp(((context * real).sum(axis=1) + bias[w]).clip(-30, 30)))
-        miss = -1 / (1 + np.exp(-(context @ false.T + bias[drawn]).clip(-30, 30)))
-        to_context = hit[:, None] * real + miss @ false
-        words = np.r_[w, drawn]
+        real, false = (state[x, 2 * WIDTH:3 * WIDTH + 1] for x in (w, drawn))
+        each = np.repeat(context, size[chosen], axis=0)
+        true = np.einsum("ij,ij->i", each, real[:, :WIDTH]) + real[:, WIDTH] - log_noise[w]
+        hit = n / (1 + np.exp(true.clip(-30, 30)))
+        wrong = context @ false[:, :WIDTH].T + (false[:, WIDTH] - log_noise[drawn])
+        miss = -np.add.reduceat(n, begin)[:, None] / (1 + np.exp(-wrong.clip(-30, 30)))
+        to_context = np.add.reduceat(hit[:, None] * real[:, :WIDTH], begin, axis=0) + miss @ false[:, :WIDTH]
         step(state, 0, a, to_context)
         step(state, 1, b, to_context)
-        step(state, 2, words, np.r_[hit[:, None] * context, miss.T @ context])
-        step(state, 3, words, np.r_[hit, miss.sum(axis=0)][:, None])
+        step(state, 2, np.r_[w, drawn], np.r_[np.c_[hit[:, None] * each, hit], np.c_[miss.T @ context, miss.sum(axis=0)]])
 
 
 def normalised(state: np.ndarray) -> LogBilinear:
@@ -125,29 +145,33 @@ def train_on_all(ids: DataFrame, share: np.ndarray) -> LogBilinear:
     same parameters; their mean, weighted by tokens, starts the next pass.
     """
     context, state, block = ids.sparkSession.sparkContext, untrained(share), 64
-    schema = pa.schema([("block", pa.int32()), ("n", pa.int64()), ("state", pa.binary())])
+    columns = "block int, among int, n long, state binary"
+    schema = to_arrow_schema(StructType.fromDDL(columns))
 
     def mean(rows: pd.DataFrame) -> pd.DataFrame:
-        total = sum(n * np.frombuffer(x, np.float32).astype(np.float64) for n, x in zip(rows["n"], rows["state"]))
-        return pd.DataFrame({"block": rows["block"].iloc[:1], "state": [(total / rows["n"].sum()).astype(np.float32).tobytes()]})
+        n, states = rows["n"].sum(), (np.frombuffer(x, np.float32).astype(np.float64) for x in rows["state"])
+        total = sum(k * x for k, x in zip(rows["n"], states))
+        return pd.DataFrame({"block": rows["block"].iloc[:1], "among": [0], "n": [n], "state": [(total / n).astype(np.float32).tobytes()]})
 
     for turn in range(PASSES):
         shared = context.broadcast(state)
 
         def improve(batches, shared=shared, turn=turn):
             own, n, rng = shared.value.copy(), 0, np.random.default_rng(turn)
-            for rows in steps(batches):
+            among = TaskContext.get().partitionId() // AVERAGED
+            for rows in steps(batches, size=8 << 20):
                 triples = triples_of([np.frombuffer(x, np.uint16) for x in rows["text"]])
                 learn(own, triples, share, rng)
                 n += triples.shape[1]
             if n:
                 parts = [own[at:at + block].tobytes() for at in range(0, len(own), block)]
-                yield pa.RecordBatch.from_pydict({"block": list(range(len(parts))), "n": [n] * len(parts), "state": parts},
-                                                 schema=schema)
+                yield pa.RecordBatch.from_pydict({"block": list(range(len(parts))), "among": [among] * len(parts), "n": [n] * len(parts),
+                                                  "state": parts}, schema=schema)
 
-        found = (ids.mapInArrow(improve, "block int, n long, state binary").groupBy("block")
-                 .applyInPandas(mean, "block int, state binary").collect())
-        for r in found:
+        means = ids.mapInArrow(improve, columns).groupBy("block", "among").applyInPandas(mean, columns)
+        if ids.rdd.getNumPartitions() > AVERAGED:
+            means = means.groupBy("block").applyInPandas(mean, columns)
+        for r in means.collect():
             part = np.frombuffer(r["state"], np.float32).reshape(-1, state.shape[1])
             state[r["block"] * block:r["block"] * block + len(part)] = part
     return normalised(state)
@@ -172,20 +196,26 @@ def score_language(docs: DataFrame, folds: int = 7, held_out: int = 2) -> DataFr
     empty text is one end. Returns doc_id, held_out, n_tokens, n_known (tokens that occur
     in training texts), train_tokens, base_score (the smoothed unigram model) and score
     (the log-bilinear model, trained on all these texts; a class of words shares its
-    probability out by their smoothed frequency). One row for each row of `docs`; rows without
-    doc_id share one result that sums over them.
+    probability out by their smoothed frequency). One row for each row of `docs`, whatever
+    their ids; rows without doc_id belong to the training texts.
 
-    Frequent words, of which there are at most 1 / FREQUENT, are scored where the text
-    is; only the rare rest is joined with the counts of the whole corpus.
+    The FREQUENT most frequent words are scored where the text is; only the rest is
+    joined with the counts of the whole corpus.
     """
     texts = docs.select(F.col("doc_id").cast("long"), text_bytes().alias("text"))
     training = texts.where(F.coalesce(crc_bucket("doc_id", folds) != held_out, F.lit(True)))
     counts = checkpointed(count_tokens(training))
-    whole = counts.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("n"), F.count("*").alias("v"),
-                       F.coalesce(F.max(F.when(F.col("word") == END, F.col("n"))), F.lit(0)).alias("ends")).first()
+    whole = counts.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("n"), F.count("*").alias("v")).first()
     spark = docs.sparkSession
-    frequent = {bytes(r["word"]): r["n"] for r in
-                counts.where((F.col("n") >= max(FREQUENT * whole["n"], 2)) | (F.col("word") == END)).collect()}
+    # Counts in steps of 9 %: a few hundred rows say from which count on the words fit in memory.
+    grades = counts.where("n > 1").groupBy(F.floor(F.log2("n") * 8).alias("grade")).agg(F.min("n").alias("n"), F.count("*").alias("kinds"))
+    least, kinds = 1 << 62, 0
+    for r in sorted(grades.collect(), key=lambda r: -r["n"]):
+        kinds += r["kinds"]
+        if kinds <= FREQUENT:
+            least = r["n"]
+    held = counts.where((F.col("n") >= least) | (F.col("word") == END)).toArrow()
+    frequent = dict(zip(held["word"].to_pylist(), held["n"].to_pylist()))
     frequent.setdefault(END, 0)
     top = [END, *sorted((w for w in frequent if w != END), key=lambda w: (-frequent[w], w))[:WORDS - 1]]
     number = {w: i + 1 for i, w in enumerate(top)}
@@ -204,43 +234,59 @@ def score_language(docs: DataFrame, folds: int = 7, held_out: int = 2) -> DataFr
     share = np.array([n + 1.0 for n, _ in sizes])
     in_class = np.array([0.0 if 0 < i <= len(top) else math.log10(n + kinds + 1) for i, (n, kinds) in enumerate(sizes)])
 
-    def symbols(words: list[bytes]) -> np.ndarray:
-        return np.fromiter((number.get(w) or classes.get(w[-2:], 0) for w in words), np.uint16, len(words))
+    # For each frequent word its symbol and its count, found by one look into `place`.
+    place = {w: i for i, w in enumerate(frequent)}
+    symbol = np.array([number.get(w) or classes.get(w[-2:], 0) for w in place], np.uint16)
+    count = np.array(list(frequent.values()), np.int64)
+    words = spark.sparkContext.broadcast((place, symbol))
+
+    def symbols(found: list[int], texts: list[bytes], symbol: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Where each word is among the frequent ones (-1: nowhere), its symbol, and where the others stand."""
+        at = np.array(found, np.int64)
+        ids, others = symbol[at], np.flatnonzero(at < 0)
+        ids[others] = [classes.get(texts[i][-2:], 0) for i in others.tolist()]
+        return at, ids, others
+
+    def number_words(rows):
+        place, symbol = words.value
+        out = []
+        for text in rows["text"]:
+            told = tokens(text)
+            out.append(symbols([place.get(w, -1) for w in told], told, symbol)[1].tobytes())
+        return {"text": out}
 
-    ids = checkpointed(map_texts(training, lambda rows: {"text": [symbols(tokens(t)).tobytes() for t in rows["text"]]},
-                                 "text binary"))
-    shared = spark.sparkContext.broadcast((frequent, train_on_all(ids, share / share.sum())))
+    ids = checkpointed(map_texts(training, number_words, "text binary"))
+    model = train_on_all(ids, share / share.sum())
+    shared = spark.sparkContext.broadcast((model.first, model.second, model.normaliser, count))
     of_all = math.log10(whole["n"] + whole["v"] + 1)
 
     def score(rows):
-        frequent, model = shared.value
-        out: dict[str, list] = {k: [] for k in ("doc_id", "word", "times", "n_tokens", "n_known", "base", "score")}
-        for k, (doc, text) in enumerate(zip(rows["doc_id"], rows["text"])):
-            words = tokens(text)
-            ids = symbols(words).astype(np.int64)
-            rare: Counter = Counter()
-            known, base, others = 0, 0.0, 0.0
-            for w, n in Counter(words).items():
-                c = frequent.get(w)
-                if c is None:
-                    rare[w] = n
-                    continue
-                known += n * (c > 0)
-                base += n * math.log10(c + 1)
-                if w not in number:
-                    others += n * math.log10(c + 1)
-            others += model.score(ids) - float(in_class[ids].sum())
-            # No word begins with a line break: this row finds no partner, and such rows spread evenly.
-            lines = [(doc, b"\n\n%d" % (doc or k), 0, len(words), known, base - len(words) * of_all, others)]
-            lines += [(doc, w, n, 0, 0, 0.0, 0.0) for w, n in rare.items()]
-            for key, values in zip(out, zip(*lines)):
-                out[key] += values
-        return out
-
-    parts = map_texts(texts, score, "doc_id long, word binary, times long, n_tokens long, n_known long, base double, score double")
+        (place, symbol), (first, second, normaliser, count) = words.value, shared.value
+        told = [tokens(text) for text in rows["text"]]
+        flat = [w for words in told for w in words]
+        at, ids, others = symbols([place.get(w, -1) for w in flat], flat, symbol)
+        length = np.array([len(words) for words in told])
+        begin = np.cumsum(length) - length
+        gain = np.log10(count + 1.0)[at]
+        gain[others] = 0
+        known = count[at] > 0
+        known[others] = False
+        chance = LogBilinear(first, second, normaliser).score(triples_of(np.split(ids, begin[1:]))).astype(np.float64)
+        # A word with a symbol of its own has no share of a class.
+        chance += np.where((ids > 0) & (ids <= len(top)), 0, gain) - in_class[ids]
+        sums = {"n_tokens": length, "n_known": np.add.reduceat(known.astype(np.int64), begin),
+                "base": np.add.reduceat(gain, begin) - length * of_all, "score": np.add.reduceat(chance, begin)}
+        rare = Counter(zip(np.searchsorted(begin, others, side="right").tolist(), [flat[i] for i in others.tolist()]))
+        # No word begins with a line break: a document's own row finds no partner, and such rows spread evenly.
+        out = {"row": rows["row"] + [rows["row"][k - 1] for k, _ in rare], "doc_id": rows["doc_id"] + [None] * len(rare),
+               "word": [b"\n\n%d" % row for row in rows["row"]] + [w for _, w in rare], "times": [0] * len(told) + list(rare.values())}
+        return out | {k: np.r_[v, np.zeros(len(rare), v.dtype)] for k, v in sums.items()}
+
+    parts = map_texts(texts.withColumn("row", F.monotonically_increasing_id()), score, "row long, doc_id long, word binary, "
+                      "times long, n_tokens long, n_known long, base double, score double")
     gain = F.coalesce(F.col("times") * F.log10(F.col("n") + 1), F.lit(0.0))
-    total = parts.join(counts, "word", "left").groupBy("doc_id").agg(
-        F.sum("n_tokens").alias("n_tokens"),
+    total = parts.join(counts, "word", "left").groupBy("row").agg(
+        F.max("doc_id").alias("doc_id"), F.sum("n_tokens").alias("n_tokens"),
         F.sum(F.col("n_known") + F.when(F.col("n") > 0, F.col("times")).otherwise(0)).alias("n_known"),
         F.sum(F.col("base") + gain).alias("base_score"), F.sum(F.col("score") + gain).alias("score"))
     return total.select("doc_id", F.coalesce(crc_bucket("doc_id", folds) == held_out, F.lit(False)).alias("held_out"),

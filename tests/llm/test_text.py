@@ -8,7 +8,7 @@ import sentencepiece
 from tokenizers import Tokenizer
 
 from tallyspark.llm import jobs
-from tallyspark.llm.language_model import score_language, train
+from tallyspark.llm.language_model import score_language, train, triples_of
 from tallyspark.llm.licenses import scan_licenses
 from tallyspark.llm.packing import pack_documents, sum_of_squares, token_pieces
 from tallyspark.llm.pieces import decode_pieces, encode_pieces
@@ -116,7 +116,7 @@ def test_base_scores_match_plain_counts(docs, rows, odd, none):
         assert (r.n_tokens, r.n_known, r.train_tokens) == (n, known, total) and math.isclose(r.base_score, base, rel_tol=1e-9)
         assert r.score < 0
     assert score_language(none).isEmpty()
-    assert {r.doc_id for r in score_language(odd).collect()} == {None, 1, 2}
+    assert sorted(str(r.doc_id) for r in score_language(odd).collect()) == ["1", "1", "2", "None", "None"]
 
 
 def test_log_bilinear_model_is_normalised_and_uses_context():
@@ -128,7 +128,7 @@ def test_log_bilinear_model_is_normalised_and_uses_context():
     model = train([np.array(ids)], 20)
     total = 10.0 ** (model.first[:, None, :] + model.second[None] - model.normaliser[:, :, None])
     assert np.allclose(total.sum(axis=2), 1, atol=1e-3)
-    assert model.score(np.array(ids)) / len(ids) > -0.6  # chance is -1.23
+    assert model.score(triples_of([np.array(ids)])).mean() > -0.6  # chance is -1.23
 
 
 def test_segments_are_maximal():
