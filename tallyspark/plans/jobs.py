@@ -9,17 +9,21 @@ output in a new folder under the session's shared folder
 
 from __future__ import annotations
 
+import datetime as dt
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from .. import schemas
 from ..operators import also_bought as together
-from ..operators import catalogue, demand, endpoints, page_cursors, quality, reports, rules, scopes, signups, versions
+from ..operators import catalogue, demand, endpoints, page_cursors, quality, reports, returning, rules, scopes, signups, versions
 from ..sources import sale_documents, sample_data, sinks, store, tables
 from ..session import require_shared_folder
-from ..streaming import ingest, live
+from ..streaming import duplicates, ingest, live
 from ..streaming import quality as live_quality
-from . import batch, dashboard, loads, views
+from . import batch, dashboard, loads, stored_view, views
 from ..sources.tables import table_path
 
 
@@ -166,6 +170,26 @@ def orphan_product_sales(spark, folder):
     return catalogue.orphan_product_sales(_sales(spark, folder), _products(spark, folder))
 
 
+def monthly_view_refresh(spark, folder, since=None, out=None):
+    """The stored monthly view after a refresh with the sales stored from `since` on (2025 in UTC, unless given)."""
+    since = since or dt.datetime(2025, 1, 1, tzinfo=dt.timezone.utc)
+    out = (out or _run_folder(spark, "monthly-view")) + "/monthly_sales_summary"
+    sales = _sales(spark, folder)
+    is_new = F.col("ingested_at") >= F.lit(since)
+    if not sinks.path_exists(spark, out):
+        stored_view.write_months(sales.where(~is_new), out)
+    months = stored_view.refresh_view(sales, sales.where(is_new), out)
+    touched = [F.col("year").eqNullSafe(F.lit(y)) & F.col("month").eqNullSafe(F.lit(m)) for y, m in months]
+    return stored_view.read_view(spark, out).withColumn("refreshed", reduce(lambda a, b: a | b, touched, F.lit(False)))
+
+
+def returning_customers(spark, folder, out=None):
+    """Customers shared by every two months, from the summaries that this job stores."""
+    out = (out or _run_folder(spark, "customer-summaries")) + "/customers_by_month"
+    sinks.write_parquet(returning.customer_summaries(_sales(spark, folder)), out)
+    return returning.returning_customers(spark.read.schema(returning.SUMMARY).parquet(out))
+
+
 def also_bought(spark, folder, n: int = 5):
     return together.also_bought(_sales(spark, folder), n)
 
@@ -368,6 +392,14 @@ def live_data_quality(spark, folder, out=None):
     return _live(spark, folder, "live-quality", live_quality.live_data_quality, out)
 
 
+def live_duplicate_alerts(spark, folder, out=None):
+    """Sale ids that occur on a second row, each reported once; the run drains the files present now."""
+    out = out or _run_folder(spark, "duplicate-alerts")
+    stream = live.sales_file_stream(spark, f"{folder}/sales_data*.parquet")
+    duplicates.live_duplicate_alerts(stream, out + "/alerts", out + "/checkpoint", _DRAIN).awaitTermination()
+    return duplicates.read_alerts(spark, out + "/alerts")
+
+
 def stream_sales_json_ingest(spark, folder, out=None):
     out = _store(spark, folder, "stream-load", out)
     lines = ingest.sale_line_stream(spark, f"{folder}/sales_json*.parquet")
