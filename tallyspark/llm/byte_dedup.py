@@ -6,7 +6,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyspark.llm.recurrence import Windows, covered, repeats
+from tallyspark.llm.recurrence import Windows, covered, repeats, with_versions
 from tallyspark.llm.text import map_texts, text_bytes
 
 
@@ -67,8 +67,8 @@ def remove_repeated_bytes(docs: DataFrame, width: int = 100) -> DataFrame:
     strings are judged on the given texts. Returns doc_id, text (binary: the
     remaining bytes), n_bytes, n_removed and spans (removed ranges [first,
     last]) for every row. A null or empty text has no bytes; repeated rows of one
-    doc_id stand at the same places, so neither is earlier; a row without doc_id
-    keeps all its bytes.
+    doc_id stand at the same places, so neither is earlier; different texts of one doc_id
+    come in an order that depends on them alone; a row without doc_id keeps all its bytes.
     """
     kind = Windows("byte", width, gram=min(24, width), within=True)
     def kept(rows):
@@ -84,8 +84,8 @@ def remove_repeated_bytes(docs: DataFrame, width: int = 100) -> DataFrame:
             out["spans"].append([{"first": a, "last": b - 1} for a, b in spans])
         return out
 
-    texts = docs.select(F.col("doc_id").cast("long"), text_bytes().alias("text"))
+    texts = with_versions(docs.select(F.col("doc_id").cast("long"), text_bytes().alias("text")))
     runs = repeats(texts, kind, lambda segments: earlier_strings(segments, width) if segments else [])
-    return map_texts(texts.join(runs, "doc_id", "left"), kept,
+    return map_texts(texts.join(runs, [c for c in ("doc_id", "version") if c in texts.columns], "left"), kept,
                      "doc_id long, text binary, n_bytes long, n_removed long, "
                      "spans array<struct<first: long, last: long>>")

@@ -122,19 +122,22 @@ def pack(pieces: DataFrame, capacity: int = 4096, group_pieces: int = GROUP_PIEC
 
     Pieces are dealt evenly into groups of about `group_pieces`, which are packed
     apart; a group leaves at most a few sequences partly filled. Sequences
-    have no gaps before or between their pieces.
+    have no gaps before or between their pieces. Given columns named sequence_id or offset are replaced.
     """
-    groups = max(1, round(pieces.count() / group_pieces))
+    pieces = pieces.drop("sequence_id", "offset")
+    groups, group = max(1, round(pieces.count() / group_pieces)), "deal"
+    while group in pieces.columns:
+        group += "_"
     columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in pieces.schema)
 
     def place(rows: pd.DataFrame) -> pd.DataFrame:
         rows = rows.sort_values(["doc_id", "piece"])
         sequence, offset = sum_of_squares(rows["length"].to_numpy(), capacity)
-        return rows.drop(columns="deal").assign(
-            sequence_id=sequence * groups + rows["deal"].to_numpy(), offset=offset)
+        return rows.drop(columns=group).assign(
+            sequence_id=sequence * groups + rows[group].to_numpy(), offset=offset)
 
     deal = F.pmod(F.xxhash64("doc_id", "piece"), F.lit(groups))
-    return (pieces.withColumn("deal", deal).groupBy("deal")
+    return (pieces.withColumn(group, deal).groupBy(group)
             .applyInPandas(place, f"{columns}, sequence_id long, offset long"))
 
 

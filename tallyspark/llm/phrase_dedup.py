@@ -8,7 +8,7 @@ import ahocorasick
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyspark.llm.recurrence import Windows, covered, repeats
+from tallyspark.llm.recurrence import Windows, covered, repeats, with_versions
 from tallyspark.llm.text import map_texts, text_bytes
 
 WORD = re.compile(rb"[^\x20\x09-\x0D]+")
@@ -93,9 +93,10 @@ def remove_recurring_phrases(docs: DataFrame, width: int = 13) -> DataFrame:
     others = [F.col(f"`{c}`") for c in docs.columns if c not in ("doc_id", "text")]
     texts = docs.select(F.col("doc_id").cast("long"), text_bytes().alias("text"),
                         F.struct(*(others or [F.lit(None).cast("int").alias("none")])).alias("rest"))
+    texts = with_versions(texts)
     runs = repeats(texts, kind, lambda segments: locate(segments, width))
     rest = texts.schema["rest"].dataType.simpleString()
-    return (map_texts(texts.join(runs, "doc_id", "left"), kept,
+    return (map_texts(texts.join(runs, [c for c in ("doc_id", "version") if c in texts.columns], "left"), kept,
                       f"doc_id long, text binary, rest {rest}, n_words long, n_removed long, "
                       "spans array<struct<first: long, last: long>>")
             .withColumn("text", F.col("text").cast("string")))

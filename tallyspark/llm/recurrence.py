@@ -22,9 +22,13 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyspark.llm.text import map_texts, word_hashes
+from tallyspark.session import checkpointed
 
 #: Windows of a longer document are taken in pieces of this many.
 PIECE = 1 << 20
+#: Bits of a start that tell its place in a text; the version of a text stands above them.
+VERSION = 40
+PLACE = (1 << VERSION) - 1
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _INVERSE = np.uint64(pow(0x9E3779B97F4A7C15, -1, 1 << 64))
 
@@ -74,7 +78,17 @@ def sliding_min(values: np.ndarray, width: int) -> np.ndarray:
     return np.minimum(right[:n], left[width - 1:width - 1 + n])
 
 
-def stretches(texts: list[bytes], ids: list[int], kind: Windows, hashes: dict) -> dict:
+def with_versions(texts: DataFrame) -> DataFrame:
+    """`texts`, with a column `version` that tells different texts of one doc_id apart if any doc_id is repeated."""
+    again = checkpointed(texts.where("doc_id is not null").groupBy("doc_id").count().where("count > 1").select("doc_id"))
+    if again.isEmpty():
+        return texts
+    number = F.pmod(F.xxhash64("text"), F.lit(1 << 22))
+    return (texts.join(again.withColumn("again", F.lit(True)), "doc_id", "left")
+            .withColumn("version", F.when(F.col("again"), number).otherwise(0)).drop("again"))
+
+
+def stretches(texts: list[bytes], ids: list[int], kind: Windows, hashes: dict, versions: list[int] | None = None) -> dict:
     """The stretches of equally named windows of some documents.
 
     The shape is 4 for each window, and 2 if the stretch may hold equal windows by itself,
@@ -84,7 +98,7 @@ def stretches(texts: list[bytes], ids: list[int], kind: Windows, hashes: dict) -
     pieces, doc, offset, weight = [], [], [], 0
     columns = ("name", "doc_id", "start", "shape")
     found = []
-    for text, one in zip(texts, ids):
+    for text, one, version in zip(texts, ids, versions or [0] * len(ids)):
         if kind.unit == "byte":
             symbols = np.frombuffer(text, np.uint8)
         else:
@@ -93,7 +107,7 @@ def stretches(texts: list[bytes], ids: list[int], kind: Windows, hashes: dict) -
         for at in range(0, len(symbols) - kind.width + 1, PIECE):
             pieces.append(symbols[at:at + PIECE + kind.width - 1])
             doc.append(one)
-            offset.append(at)
+            offset.append(at + (version << VERSION))
             weight += len(pieces[-1])
             if weight > 2 * PIECE:
                 found.append(stretches_of(pieces, doc, offset, kind))
@@ -154,26 +168,29 @@ def repeats(texts: DataFrame, kind: Windows, judge: Callable) -> DataFrame:
     `texts` has doc_id (long) and text (binary). `judge(rows) -> rows` gets stretches
     (doc_id, start, body) of whole groups of one name, in order of place, and
     returns runs (doc_id, start, n) of repeated windows. Rows without doc_id take no part.
+    With a column `version`, rows of one doc_id are different texts where it differs, and the result has it too.
     """
     hashes = word_hashes()
+    keys = [c for c in ("doc_id", "version") if c in texts.columns]
+    by_text = [F.shiftright("start", VERSION).alias(c) if c == "version" else F.col(c) for c in keys]
 
     def scan(rows):
-        return stretches(rows["text"], rows["doc_id"], kind, hashes)
+        return stretches(rows["text"], rows["doc_id"], kind, hashes, rows.get("version"))
 
-    found = map_texts(texts.where("doc_id is not null").select("doc_id", "text"), scan,
+    found = map_texts(texts.where("doc_id is not null").select(*keys, "text"), scan,
                       "name long, doc_id long, start long, shape long")
     place = F.struct("doc_id", "start") if kind.within else F.col("doc_id")
     same = Window.partitionBy("name")
     several = (found.withColumns({"first": F.min(place).over(same), "last": F.max(place).over(same)})
                .where((F.col("first") < F.col("last")) | (F.col("shape") % 4 > 0)))
-    marks = several.groupBy("doc_id").agg(F.collect_list(F.struct("name", "start", "shape")).alias("marks"))
+    marks = several.groupBy(*by_text).agg(F.collect_list(F.struct("name", "start", "shape")).alias("marks"))
 
     def bodies(rows):
         out: dict[str, list] = {"name": [], "doc_id": [], "start": [], "n": [], "body": []}
         first: dict[tuple[int, bytes], tuple[int, int]] = {}
         for doc, text, marks in zip(rows["doc_id"], rows["text"], rows["marks"]):
             marks = marks or []
-            runs = [(m["start"], 0 if m["shape"] % 2 else m["shape"] // 4) for m in marks]
+            runs = [(m["start"] & PLACE, 0 if m["shape"] % 2 else m["shape"] // 4) for m in marks]
             for m, body in zip(marks, cut(text, kind, runs)):
                 body = None if m["shape"] % 2 else body
                 at = (doc, m["start"])
@@ -189,11 +206,12 @@ def repeats(texts: DataFrame, kind: Windows, judge: Callable) -> DataFrame:
         return out
 
     # A left join, like the one that brings the result back: both then read one shuffle of the texts.
-    segments = map_texts(texts.join(marks, "doc_id", "left"), bodies,
+    segments = map_texts(texts.join(marks, keys, "left"), bodies,
                          "name long, doc_id long, start long, n long, body binary", step=8 << 20)
     grouped = segments.repartition("name").sortWithinPartitions("name", "doc_id", "start")
     return (grouped.mapInArrow(whole_groups(judge), "doc_id long, start long, n long")
-            .groupBy("doc_id").agg(F.sort_array(F.collect_list(F.struct("start", "n"))).alias("runs")))
+            .groupBy(*by_text).agg(F.sort_array(F.collect_list(
+                F.struct(F.col("start").bitwiseAND(PLACE).alias("start"), "n"))).alias("runs")))
 
 
 def whole_groups(judge: Callable, size: int = 1 << 20) -> Callable:

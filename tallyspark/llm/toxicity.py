@@ -41,7 +41,8 @@ def segments(scores: list[tuple[int, float]]) -> list[tuple[int, int, float]]:
     counts -DRIFT. A new segment joins earlier ones as long as that raises
     the total of the joined one.
     """
-    found: list[tuple[int, int, float, float]] = []  # first, last, total before it, total after it
+    # First, last, total before it, total after it, and the nearest earlier segment with a smaller total before it.
+    found: list[tuple[int, int, float, float, int]] = []
     total, at = 0.0, 0
     for position, score in scores:
         total -= DRIFT * (position - at)
@@ -50,17 +51,18 @@ def segments(scores: list[tuple[int, float]]) -> list[tuple[int, int, float]]:
             total += score
             continue
         first, last, before, after = position, position, total, total + score
-        total = after
+        total, k = after, len(found) - 1
         while True:
-            k = len(found) - 1
+            # What lies between a segment and the one that it remembers starts no lower, so it is passed over at once.
             while k >= 0 and found[k][2] >= before:
-                k -= 1
+                k = found[k][4]
             if k < 0 or found[k][3] >= after:
                 break
-            first, before = found[k][0], found[k][2]
+            first, _, before, _, earlier = found[k]
             del found[k:]
-        found.append((first, last, before, after))
-    return [(a, b, after - before) for a, b, before, after in found]
+            k = earlier
+        found.append((first, last, before, after, k))
+    return [(a, b, after - before) for a, b, before, after, _ in found]
 
 
 def evidence(text: bytes, scores: dict, decay: float, chance: float) -> tuple[float, list[tuple[int, int, float]]]:
