@@ -4,6 +4,10 @@ Each stage is a function of (spark, docs, folder of tables) over all that the on
 before it kept. All but the last return the columns of `documents`; the last says
 where every token of the remaining text stands. run() applies them in turn
 and keeps each stage's rows as a table in the shared folder of the session.
+
+A null text counts as empty. Quality rules drop empty and very short texts. Rows without a doc_id are judged
+for toxicity alone and pass the next three stages as they are; where rows share a doc_id, the quality
+rules drop all of them if one fails.
 """
 
 from __future__ import annotations
@@ -19,9 +23,7 @@ from tallyspark.session import require_shared_folder
 
 def without_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents that are more likely toxic than not, by a model of the table `labels`."""
-    model = toxicity.fit_toxicity(docs, jobs.read(spark, folder, "labels"))
-    toxic = toxicity.score_toxicity(docs, model).where("score >= 0.5").select("doc_id")
-    return docs.join(toxic, "doc_id", "left_anti").select(docs.columns)
+    return toxicity.drop_toxic(docs, toxicity.fit_toxicity(docs, jobs.read(spark, folder, "labels")))
 
 
 def without_low_quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

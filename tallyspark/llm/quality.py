@@ -12,6 +12,9 @@ SPACES = " \t\n\x0b\f\r"
 LEAST_ROWS = 200
 #: Part of a group that its central estimate rests on, and the rounds that settle it.
 CORE, ROUNDS = 0.75, 4
+#: The covariance of the central 75 % of normal data in five dimensions is too small by this factor:
+#: 0.75 / P(chi-square with 7 degrees of freedom < its 75 % quantile with 5).
+CONSISTENCY = 1.412
 #: Squared Mahalanobis distance from which a document is an outlier: one in a thousand lies beyond it
 #: by chance (chi-square, one degree of freedom for each of the five statistics).
 LIMIT = 20.515
@@ -60,7 +63,7 @@ def moments(rows: DataFrame, names: list[str], floors: list[float]) -> DataFrame
     pairs = [(i, j) for i in range(len(names)) for j in range(i + 1)]
     found = rows.groupBy("pool").agg(
         *(F.avg(n).alias(f"m{i}") for i, n in enumerate(names)),
-        *(F.covar_pop(names[i], names[j]).alias(f"c{i}{j}") for i, j in pairs))
+        *((CONSISTENCY * F.covar_pop(names[i], names[j])).alias(f"c{i}{j}") for i, j in pairs))
     for i, j in pairs:
         rest = F.col(f"c{i}{j}") + (floors[i] ** 2 if i == j else 0.0)
         for k in range(j):

@@ -6,6 +6,7 @@ import math
 from dataclasses import dataclass
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -114,10 +115,10 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, fit_documents: int = FIT_DO
 
         counts = (map_texts(texts, tokens, "word binary, toxic int").groupBy("word")
                   .agg(F.sum("toxic").alias("toxic"), F.sum(1 - F.col("toxic")).alias("other")))
-        # A token of a few documents, or no more common in toxic ones, has no evidence; the rest is bounded by the sample.
-        share = total[1] / (total[0] + total[1])
-        odds = F.log((F.col("toxic") + PRIOR * share) / (total[1] + PRIOR * share)) - F.log(
-            (F.col("other") + PRIOR * (1 - share) * RARE) / (total[0] + PRIOR * (1 - share)))
+        # The prior holds a token in the share of documents that do, of either class, so it favours neither.
+        prior = PRIOR * (F.col("toxic") + F.col("other")) / (total[0] + total[1])
+        odds = F.log((F.col("toxic") + prior) / (total[1] + PRIOR)) - F.log((F.col("other") + prior) / (total[0] + PRIOR))
+        # A token of a few documents, or hardly more common in toxic ones, has no evidence; the rest is bounded by the sample.
         strong = counts.where("toxic >= 5").withColumn("score", odds).where(F.col("score") > LEAST_ODDS)
         words = {bytes(r["word"]): r["score"] for r in strong.select("word", "score").collect()}
         return calibrated(words, texts) if words else NO_EVIDENCE
@@ -125,9 +126,8 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, fit_documents: int = FIT_DO
         texts.unpersist()
 
 
-#: Documents that the Dirichlet prior counts for, the part of them that holds any one token,
-#: and the log-odds from which a token counts as evidence.
-PRIOR, RARE, LEAST_ODDS = 10.0, 0.1, 2.5
+#: Documents that the Dirichlet prior counts for, and the log-odds from which a token counts as evidence.
+PRIOR, LEAST_ODDS = 100.0, 2.5
 
 
 def calibrated(words: dict[bytes, float], texts: DataFrame) -> ToxicityModel:
@@ -169,6 +169,24 @@ def calibrated(words: dict[bytes, float], texts: DataFrame) -> ToxicityModel:
     return ToxicityModel(words, decay, chance, float(slope), float(intercept)) if slope > 0 else NO_EVIDENCE
 
 
+def rated(text: bytes, model: ToxicityModel, scores: dict) -> tuple[float, list[tuple[int, int, float]]]:
+    """How likely a text is toxic, and its significant passages."""
+    x, found = evidence(text, scores, model.decay, model.chance)
+    return 1 / (1 + math.exp(-(model.slope * math.log1p(x) + model.intercept))), found
+
+
+def drop_toxic(docs: DataFrame, model: ToxicityModel, least: float = 0.5) -> DataFrame:
+    """The rows of `docs` that score less than `least`, unchanged; each is judged by its own text, whatever its id."""
+    scores = lookup(model.words)
+
+    def keep(batches):
+        for batch in batches:
+            texts = batch.column("text").cast(pa.large_binary())
+            yield batch.filter(pa.array([rated(t.as_py() or b"", model, scores)[0] < least for t in texts], pa.bool_()))
+
+    return docs.mapInArrow(keep, docs.schema)
+
+
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """doc_id, score (0 to 1: how likely the document is toxic), and its significant passages.
 
@@ -181,8 +199,8 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     def rate(rows):
         out = {"doc_id": rows["doc_id"], "score": [], "passages": []}
         for text in rows["text"]:
-            x, found = evidence(text, scores, model.decay, model.chance)
-            out["score"].append(1 / (1 + math.exp(-(model.slope * math.log1p(x) + model.intercept))))
+            score, found = rated(text, model, scores)
+            out["score"].append(score)
             out["passages"].append([{"first": a, "last": b, "excess": s} for a, b, s in found])
         return out
 
