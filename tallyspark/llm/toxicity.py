@@ -118,16 +118,19 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, fit_documents: int = FIT_DO
         # The prior holds a token in the share of documents that do, of either class, so it favours neither.
         prior = PRIOR * (F.col("toxic") + F.col("other")) / (total[0] + total[1])
         odds = F.log((F.col("toxic") + prior) / (total[1] + PRIOR)) - F.log((F.col("other") + prior) / (total[0] + PRIOR))
-        # A token of a few documents, or hardly more common in toxic ones, has no evidence; the rest is bounded by the sample.
-        strong = counts.where("toxic >= 5").withColumn("score", odds).where(F.col("score") > LEAST_ODDS)
+        # Among very many tokens some are only found in toxic documents by chance: the odds must stand far above their error.
+        error = F.sqrt(1 / (F.col("toxic") + prior) + 1 / (F.col("other") + prior))
+        strong = (counts.where("toxic >= 5").withColumn("score", odds)
+                  .where((F.col("score") > LEAST_ODDS) & (F.col("score") > LEAST_ERRORS * error)))
         words = {bytes(r["word"]): r["score"] for r in strong.select("word", "score").collect()}
         return calibrated(words, texts) if words else NO_EVIDENCE
     finally:
         texts.unpersist()
 
 
-#: Documents that the Dirichlet prior counts for, and the log-odds from which a token counts as evidence.
-PRIOR, LEAST_ODDS = 100.0, 2.5
+#: Documents that the Dirichlet prior counts for, and the log-odds from which a token counts as evidence,
+#: as they are and in standard errors.
+PRIOR, LEAST_ODDS, LEAST_ERRORS = 100.0, 2.5, 3.0
 
 
 def calibrated(words: dict[bytes, float], texts: DataFrame) -> ToxicityModel:
