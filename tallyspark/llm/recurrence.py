@@ -6,6 +6,8 @@ its `gram`-symbol parts, so equal windows have equal names wherever they stand,
 and neighbouring windows mostly share theirs: one row for each stretch of
 windows of one name, instead of one for each window, goes through the shuffle.
 Only stretches whose name occurs in several places have their text looked at.
+Where one name stands for very many windows, as with a common phrase in ever new
+surroundings, each of its windows goes under a name of its own, so no task holds them all.
 
 Copies that meet within one step of a scan are settled there, so a passage that
 a third of all documents share sends one row for each step, not one for each
@@ -14,10 +16,11 @@ document.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
+import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -26,6 +29,8 @@ from tallyspark.session import checkpointed
 
 #: Windows of a longer document are taken in pieces of this many.
 PIECE = 1 << 20
+#: Symbols that the stretches of one name may hold together; beyond it, their windows are named one by one.
+CROWDED = 1 << 21
 #: Bits of a start that tell its place in a text; the version of a text stands above them.
 VERSION = 40
 PLACE = (1 << VERSION) - 1
@@ -181,66 +186,96 @@ def repeats(texts: DataFrame, kind: Windows, judge: Callable) -> DataFrame:
                       "name long, doc_id long, start long, shape long")
     place = F.struct("doc_id", "start") if kind.within else F.col("doc_id")
     same = Window.partitionBy("name")
-    several = (found.withColumns({"first": F.min(place).over(same), "last": F.max(place).over(same)})
+    several = (found.withColumns({"first": F.min(place).over(same), "last": F.max(place).over(same),
+                                  "symbols": F.sum(F.shiftright("shape", 2) + kind.width).over(same)})
                .where((F.col("first") < F.col("last")) | (F.col("shape") % 4 > 0)))
-    marks = several.groupBy(*by_text).agg(F.collect_list(F.struct("name", "start", "shape")).alias("marks"))
+    # The shape of a stretch under a crowded name is negative, unless it is settled.
+    crowded = (F.col("symbols") > CROWDED) & (F.col("shape") % 2 == 0)
+    marks = several.groupBy(*by_text).agg(F.collect_list(F.struct(
+        "name", "start", F.when(crowded, -F.col("shape")).otherwise(F.col("shape")).alias("shape"))).alias("marks"))
 
     def bodies(rows):
         out: dict[str, list] = {"name": [], "doc_id": [], "start": [], "n": [], "body": []}
         first: dict[tuple[int, bytes], tuple[int, int]] = {}
         for doc, text, marks in zip(rows["doc_id"], rows["text"], rows["marks"]):
-            marks = marks or []
-            runs = [(m["start"] & PLACE, 0 if m["shape"] % 2 else m["shape"] // 4) for m in marks]
-            for m, body in zip(marks, cut(text, kind, runs)):
-                body = None if m["shape"] % 2 else body
-                at = (doc, m["start"])
-                if body is not None and at < first.setdefault((m["name"], body), at):
-                    first[m["name"], body] = at
-                for key, value in zip(out, (m["name"], *at, m["shape"] // 4, body)):
+            for name, start, n, body in located(text, marks or [], kind):
+                at = (doc, start)
+                if body is not None and at < first.setdefault((name, body), at):
+                    first[name, body] = at
+                for key, value in zip(out, (name, *at, n, body)):
                     out[key].append(value)
-        # What also stands earlier among these rows is settled here.
+        # What also stands earlier among these rows is settled here; it needs no partner, so any name will do.
         size = 2 if kind.within else 1
         for k, body in enumerate(out["body"]):
-            if body is not None and first[out["name"][k], body][:size] < (out["doc_id"][k], out["start"][k])[:size]:
+            doc, start = out["doc_id"][k], out["start"][k]
+            if body is not None and first[out["name"][k], body][:size] < (doc, start)[:size]:
                 out["body"][k] = None
+                out["n"][k] = out["n"][k] or 1
+                out["name"][k] = hash((doc, start))
         return out
 
     # A left join, like the one that brings the result back: both then read one shuffle of the texts.
     segments = map_texts(texts.join(marks, keys, "left"), bodies,
                          "name long, doc_id long, start long, n long, body binary", step=8 << 20)
     grouped = segments.repartition("name").sortWithinPartitions("name", "doc_id", "start")
-    return (grouped.mapInArrow(whole_groups(judge), "doc_id long, start long, n long")
+    return (grouped.mapInArrow(whole_groups(judge, kind.within), "doc_id long, start long, n long")
             .groupBy(*by_text).agg(F.sort_array(F.collect_list(
                 F.struct(F.col("start").bitwiseAND(PLACE).alias("start"), "n"))).alias("runs")))
 
 
-def whole_groups(judge: Callable, size: int = 1 << 20) -> Callable:
-    """A function for mapInArrow that hands `judge` about `size` bytes of whole groups at a time."""
+def located(text: bytes, marks: list[dict], kind: Windows) -> Iterator[tuple[int, int, int, bytes | None]]:
+    """(name, start, n, body) of the marked stretches of a text; settled ones have no body.
+
+    A stretch under a crowded name comes as single windows, each with n = 0: half of a 128-bit
+    hash of the window is its name, the other half its body.
+    """
+    runs = [(m["start"] & PLACE, 0 if m["shape"] % 2 else abs(m["shape"]) // 4) for m in marks]
+    for m, (at, n), body in zip(marks, runs, cut(text, kind, runs)):
+        if m["shape"] >= 0:
+            yield m["name"], m["start"], m["shape"] // 4, None if m["shape"] % 2 else body
+            continue
+        for i, window in enumerate(cut(body, kind, [(i, 1) for i in range(n)])):
+            digest = xxhash.xxh3_128_digest(window)
+            yield int.from_bytes(digest[:8], "little", signed=True), m["start"] + i, 0, digest[8:]
+
+
+def whole_groups(judge: Callable, within: bool, size: int = 1 << 20) -> Callable:
+    """A function for mapInArrow that hands `judge` about `size` bytes of whole groups at a time.
+
+    Settled stretches pass at once. Of windows that are named one by one, the first of each
+    group is the first in the corpus, so they are judged as they pass and none is held.
+    """
     import pyarrow as pa
 
     schema = pa.schema([("doc_id", pa.int64()), ("start", pa.int64()), ("n", pa.int64())])
 
     def run(batches):
         held, weight = [], 0
+        name, first = None, {}
         for batch in batches:
+            passed = []
             for row in zip(*(batch.column(i).to_pylist() for i in range(5))):
                 if row[4] is None:
-                    held.append(row)
-                    continue
-                if weight > size and row[0] != held[-1][0]:
-                    yield answer(held)
-                    held, weight = [], 0
-                held.append(row)
-                weight += len(row[4])
+                    passed.append(row[1:4])
+                elif row[3] == 0:
+                    if row[0] != name:
+                        name, first = row[0], {}
+                    low = first.setdefault(row[4], row[1:3])
+                    if low < row[1:3] if within else low[0] < row[1]:
+                        passed.append((*row[1:3], 1))
+                else:
+                    if weight > size and row[0] != held[-1][0]:
+                        yield answer(judge([r[1:] for r in held]))
+                        held, weight = [], 0
+                    held.append((*row[:3], row[4]))
+                    weight += len(row[4])
+            yield answer(passed)
         if held:
-            yield answer(held)
-
-    def answer(rows):
-        out = [(d, s, n) for _, d, s, n, body in rows if body is None]
-        out += judge([(d, s, body) for _, d, s, _, body in rows if body is not None])
-        doc, start, n = zip(*out) if out else ((), (), ())
-        return pa.RecordBatch.from_arrays([pa.array(doc, pa.int64()), pa.array(start, pa.int64()),
-                                           pa.array(n, pa.int64())], schema=schema)
+            yield answer(judge([r[1:] for r in held]))
+
+    def answer(runs):
+        return pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in zip(*runs)] if runs else
+                                          [pa.array([], pa.int64())] * 3, schema=schema)
 
     return run
 

@@ -3,7 +3,7 @@ import random
 import plain
 import pytest
 
-from tallyspark.llm import jobs, near_dedup
+from tallyspark.llm import jobs, near_dedup, recurrence
 from tallyspark.llm.byte_dedup import remove_repeated_bytes
 from tallyspark.llm.components import components
 from tallyspark.llm.near_dedup import link_near_duplicates
@@ -15,7 +15,14 @@ def texts(rows):
     return [r[:2] for r in rows]
 
 
-def test_recurring_phrases_match_every_window(docs, rows):
+@pytest.fixture(params=[None, 0, 600])
+def crowded(request, monkeypatch):
+    """The usual limit of a name, none of whose windows may stay together, and one between."""
+    if request.param is not None:
+        monkeypatch.setattr(recurrence, "CROWDED", request.param)
+
+
+def test_recurring_phrases_match_every_window(docs, rows, crowded):
     found = {r.doc_id: r for r in remove_recurring_phrases(docs).collect()}
     expected = plain.phrases_removed(texts(rows))
     assert {k: (r.n_words, r.n_removed, plain.sha(b" ".join(r.text.encode().split()))) for k, r in found.items()} == expected
@@ -24,7 +31,7 @@ def test_recurring_phrases_match_every_window(docs, rows):
     assert all(untouched)
 
 
-def test_repeated_bytes_match_every_window(docs, rows):
+def test_repeated_bytes_match_every_window(docs, rows, crowded):
     found = {r.doc_id: (r.n_bytes, r.n_removed, len(r.spans), plain.sha(r.text))
              for r in remove_repeated_bytes(docs).collect()}
     assert found == plain.bytes_removed(texts(rows))
