@@ -14,8 +14,9 @@ from tallyspark.session import checkpointed
 
 #: Vectors that the cell centres are fitted on, at most about this many.
 FIT_VECTORS = 20_000
-#: Cells in which a vector is looked for, its own included.
-PROBES = 4
+#: A vector visits each cell that a neighbour at the threshold reaches by a step of up to this many
+#: standard deviations towards it.
+REACH = 1.5
 #: Vectors on either side of one product.
 BLOCK = 2000
 
@@ -38,6 +39,23 @@ def spherical_kmeans(vectors: np.ndarray, cells: int, rounds: int = 12) -> np.nd
     return centres
 
 
+def visited_cells(vectors: np.ndarray, centres: np.ndarray, least: float) -> tuple[np.ndarray, np.ndarray]:
+    """The nearest cell of each unit vector, and the cells (a mask) where its neighbours may live.
+
+    A neighbour at cosine `least` lies a fixed distance off, in any direction. Along the line between
+    two centres that distance is spread with the deviation sqrt(1 - least^2) / sqrt(dimensions - 1).
+    More and closer cells therefore mean more visits, and the share of neighbours found does not fall.
+    """
+    near = vectors @ centres.T
+    home = near.argmax(axis=1)
+    squares = (centres ** 2).sum(axis=1)
+    apart = np.sqrt(np.maximum(squares[home][:, None] + squares - 2 * centres[home] @ centres.T, 0))
+    step = REACH * math.sqrt(max(1 - least * least, 0) / max(vectors.shape[1] - 1, 1))
+    mask = least * (near.max(axis=1, keepdims=True) - near) <= step * apart
+    mask[np.arange(len(home)), home] = True
+    return home, mask
+
+
 def compare_block(rows: pd.DataFrame, least: float) -> pd.DataFrame:
     """Links between the residents and all vectors of one block of a cell.
 
@@ -53,8 +71,12 @@ def compare_block(rows: pd.DataFrame, least: float) -> pd.DataFrame:
     if not len(x):
         return pd.DataFrame({"vec_id": [], "links": [], "low": []}).astype("int64")
     copies, copies_own = others["copies"].to_numpy(), own["copies"].to_numpy()
-    cells, home = np.stack(own["cells"]), others["home"].to_numpy()
-    unseen = ~(cells[x] == home[y][:, None]).any(axis=1)
+    # Each resident and cell it visits, as one number.
+    homes, cell = np.unique(others["home"].to_numpy(), return_inverse=True)
+    visits = np.repeat(np.arange(len(own)), own["cells"].map(len)), np.concatenate(own["cells"].to_list())
+    known = np.isin(visits[1], homes)
+    visited = visits[0][known] * len(homes) + np.searchsorted(homes, visits[1][known])
+    unseen = ~np.isin(x * len(homes) + cell[y], visited)
     ids = np.concatenate([a[x], b[y][unseen]])
     links = np.concatenate([copies[y], copies_own[x][unseen]])
 
@@ -87,9 +109,9 @@ def link_near_vectors(vectors: DataFrame, least: float = 0.93) -> DataFrame:
 
     Equal vectors are compared once and counted as often as they occur. The cells
     are about the square root of the number of vectors; their centres are fitted
-    on FIT_VECTORS vectors. A vector is a resident of the nearest cell and
-    a visitor of the next ones, and each cell compares its residents with
-    everyone in it, in blocks of BLOCK by BLOCK.
+    on FIT_VECTORS vectors. A vector is a resident of the nearest cell and a visitor
+    of all others that its neighbours may live in (see `visited_cells`), and each cell
+    compares its residents with everyone in it, in blocks of BLOCK by BLOCK.
     """
     rows = vectors.select(F.col("vec_id").cast("long"), F.col("embedding").cast("array<double>"), "label")
     sound = (F.col("vec_id").isNotNull() & F.col("label").isNotNull() & F.exists("embedding", lambda x: x != 0)
@@ -111,12 +133,13 @@ def link_near_vectors(vectors: DataFrame, least: float = 0.93) -> DataFrame:
     centres = vectors.sparkSession.sparkContext.broadcast(spherical_kmeans(unit(sample), math.ceil(math.sqrt(n) / 4)))
 
     def assign(batches):
-        for rows in batches:
-            if len(rows):
+        for batch in batches:
+            for at in range(0, len(batch), 1000):
+                rows = batch.iloc[at:at + 1000]
                 units = unit(np.stack(rows["embedding"]))
-                near = np.argsort(-(units @ centres.value.T), axis=1, kind="stable")[:, :PROBES]
-                yield rows.drop(columns="embedding").assign(unit=list(units), cells=list(near.astype("int64")),
-                                                            home=near[:, 0].astype("int64"))
+                home, visits = visited_cells(units, centres.value, least)
+                yield rows.drop(columns="embedding").assign(unit=list(units), cells=[np.flatnonzero(v) for v in visits],
+                                                            home=home.astype("int64"))
 
     label = distinct.schema["label"].dataType.simpleString()
     placed = checkpointed(distinct.mapInPandas(

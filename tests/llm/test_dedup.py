@@ -8,7 +8,7 @@ from tallyspark.llm.byte_dedup import remove_repeated_bytes
 from tallyspark.llm.components import components
 from tallyspark.llm.near_dedup import link_near_duplicates
 from tallyspark.llm.phrase_dedup import remove_recurring_phrases
-from tallyspark.llm.vector_dedup import link_near_vectors
+from tallyspark.llm.vector_dedup import link_near_vectors, spherical_kmeans, unit, visited_cells
 
 
 def texts(rows):
@@ -101,6 +101,22 @@ def test_near_vectors_match_all_pairs(spark):
     assert all(found[i][0] <= expected[i][0] for i in expected)
 
 
+@pytest.mark.parametrize("cells", [25, 250, 2500])
+def test_neighbours_are_found_in_any_number_of_cells(cells):
+    """Made-up vectors in all directions, each with a neighbour just above the threshold."""
+    import numpy as np
+    rng = np.random.default_rng(2)
+    centres = spherical_kmeans(unit(rng.normal(size=(10_000, 64))), cells, rounds=4)
+    a = unit(rng.normal(size=(2000, 64)))
+    away = rng.normal(size=a.shape)
+    away = unit(away - (away * a).sum(axis=1, keepdims=True) * a)
+    b = 0.935 * a + (1 - 0.935 ** 2) ** 0.5 * away
+    (home_a, visits_a), (home_b, visits_b) = (visited_cells(v, centres, 0.93) for v in (a, b))
+    each = np.arange(len(a))
+    assert (visits_a[each, home_b] | visits_b[each, home_a]).mean() > 0.99
+    assert visits_a.sum(axis=1).mean() < 20
+
+
 def test_near_vectors_of_the_table_are_found(spark, data_root):
     frame = jobs.read(spark, f"{data_root}/sf0.01", "embeddings")
     found = {r.vec_id: (r.n_links, r.component_id, r.kept) for r in link_near_vectors(frame, least=0.5).collect()}
