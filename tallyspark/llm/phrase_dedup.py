@@ -20,11 +20,16 @@ def locate(segments: list[tuple[int, int, bytes]], width: int) -> list[tuple[int
     Phrases of `width` words that several documents hold are confirmed first and
     compiled into one automaton with the smallest id that holds each; then every
     segment streams through it. Words are numbered within the shard, so a match
-    is a match of whole words.
+    is a match of whole words. A segment that a smaller id holds word for word recurs
+    as a whole: it is settled at once and keeps its phrases out of the automaton.
     """
+    lowest: dict[bytes, int] = {}
+    for doc, _, words in segments:
+        lowest[words] = min(doc, lowest.get(words, doc))
+    found = [(doc, start, words.count(b" ") + 2 - width) for doc, start, words in segments if lowest[words] < doc]
     numbers: dict[bytes, int] = {}
-    rows = [(doc, start, tuple(numbers.setdefault(w, len(numbers)) for w in words.split()))
-            for doc, start, words in segments]
+    rows = [(doc, start, tuple([numbers.setdefault(w, len(numbers)) for w in words.split()]))
+            for doc, start, words in segments if lowest[words] == doc]
     first: dict[tuple[int, ...], int] = {}
     recurring: dict[tuple[int, ...], int] = {}
     for doc, _, words in rows:
@@ -34,12 +39,11 @@ def locate(segments: list[tuple[int, int, bytes]], width: int) -> list[tuple[int
                 recurring[phrase] = min(low, doc)
                 first[phrase] = min(low, doc)
     if not recurring:
-        return []
+        return found
     automaton = ahocorasick.Automaton(ahocorasick.STORE_ANY, ahocorasick.KEY_SEQUENCE)
     for phrase, doc in recurring.items():
         automaton.add_word(phrase, doc)
     automaton.make_automaton()
-    found = []
     for doc, start, words in rows:
         run = None
         for end, low in automaton.iter(words):
