@@ -92,7 +92,9 @@ def check_documents(lines: DataFrame) -> DataFrame:
 
     The work is staged in three projections (parse, extract, judge) so that
     each variant lookup is evaluated once per row and every stage stays
-    small enough for whole-stage code generation.
+    small enough for whole-stage code generation. `reasons` leaves through a
+    generator: a filter on it would otherwise move below the projections and
+    parse the body again wherever a rule looks at a value.
     """
     body = F.col("body")
     doc = F.when(~body.startswith("\ufeff"), whole_document(body))
@@ -160,7 +162,7 @@ def check_documents(lines: DataFrame) -> DataFrame:
     reasons = F.when(F.col("_is_object"), reason_list(checks)).otherwise(F.array(F.lit("malformed")))
     return dated.select(
         "line_id", "batch_id", "body", "received_at",
-        reasons.alias("reasons"),
+        F.explode(F.array(reasons)).alias("reasons"),
         quantity_int.alias("_s_quantity_ok"), amount_number.alias("_s_amount_ok"),
         "sale_id", "product_id", "customer_id",
         quantity.try_cast("int").alias("quantity"),

@@ -183,3 +183,11 @@ def test_dates_without_zone_are_utc_in_any_session(spark):
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
     assert seconds == 1647138600
+
+
+@pytest.mark.parametrize("part", [sale_documents.rejected_documents, sale_documents.accepted_documents])
+def test_choosing_lines_does_not_parse_them_again(spark, part):
+    """A filter on the reasons stays above the parsing: the two parses of a whole document are the only ones."""
+    lines = spark.createDataFrame([(1, 1, dt.datetime(2024, 1, 1), GOOD)], schemas.SALES_JSON)
+    text = part(sale_documents.check_documents(lines))._jdf.queryExecution().optimizedPlan().toString()
+    assert text.count("parseJson") == 2
