@@ -4,8 +4,8 @@ Counting every pair of products of every customer is exact but grows with the
 square of a customer's products, and one till account can hold a third of all
 sales. Customers are therefore taken in two ways, both exact:
 
-* Up to WIDE products, a customer's pairs are counted one by one. Partial
-  sums collapse them before they are shuffled.
+* Up to WIDE products, a customer's pairs are counted one by one. Few pairs
+  recur, so they are dealt out uncounted, to as many tasks as their number asks for.
 * Of customers with more ("wide" ones) there are few. Products that the same
   wide customers bought form one class, and classes are compared in place of
   products: with one such customer there is one class, however much it bought.
@@ -25,6 +25,8 @@ from ..session import checkpointed
 
 #: Distinct products up to which a customer's pairs are counted one by one.
 WIDE = 200
+#: Pairs that one task counts.
+PAIRS = 1 << 19
 
 
 def _first(rows: DataFrame, groups: list[str], order: list[Column], n: int) -> DataFrame:
@@ -56,13 +58,18 @@ def also_bought(sales: DataFrame, n: int = 5) -> DataFrame:
     if n < 1:
         raise ValueError("n must be at least 1")
     bought = checkpointed(sales.where(is_completed()).select("product_id", "customer_id").dropna().distinct())
-    wide = checkpointed(bought.groupBy("customer_id").count().where(F.col("count") > WIDE).select("customer_id"))
+    baskets = checkpointed(bought.groupBy("customer_id").count())
+    wide = baskets.where(F.col("count") > WIDE).select("customer_id")
     narrow, broad = bought.join(wide, "customer_id", "left_anti"), checkpointed(bought.join(wide, "customer_id", "left_semi"))
 
-    left, right = (narrow.select("customer_id", F.col("product_id").alias(c)) for c in ("a", "b"))
-    pairs = left.join(right, "customer_id").where("a < b").groupBy("a", "b").agg(F.count(F.lit(1)).alias("shared"))
-
     classes = product_classes(broad)
+    # A product that no wide customer bought is a class of its own, so that such pairs don't meet in one task.
+    narrow = checkpointed(narrow.join(classes, "product_id", "left").withColumn("class", F.coalesce("class", "product_id")))
+    left, right = (narrow.select("customer_id", F.col("product_id").alias(c), F.col("class").alias(f"class_{c}")) for c in ("a", "b"))
+    expected = baskets.where(F.col("count") <= WIDE).agg(F.sum(F.expr("count * (count - 1) div 2"))).first()[0] or 0
+    pairs = (left.join(right, "customer_id").where("a < b").repartition(expected // PAIRS + 1, "a", "b")
+             .groupBy("a", "b", "class_a", "class_b").agg(F.count(F.lit(1)).alias("shared")))
+
     of_class = broad.join(classes.select(F.col("class").alias("product_id")).distinct(), "product_id", "left_semi")
     left, right = (of_class.select("customer_id", F.col("product_id").alias(c)) for c in ("class_a", "class_b"))
     together = checkpointed(left.join(right, "customer_id").groupBy("class_a", "class_b").agg(F.count(F.lit(1)).alias("wide_shared")))
@@ -74,12 +81,13 @@ def also_bought(sales: DataFrame, n: int = 5) -> DataFrame:
     by_wide = (classes.join(favourites.select(F.col("class_a").alias("class"), "b", "wide_shared"), "class")
                .where("product_id != b").select(F.col("product_id").alias("a"), "b", F.col("wide_shared").alias("shared")))
 
-    class_a, class_b = (classes.select(F.col("product_id").alias(c), F.col("class").alias(f"class_{c}")) for c in ("a", "b"))
-    by_narrow = (pairs.join(class_a, "a", "left").join(class_b, "b", "left").join(together, ["class_a", "class_b"], "left")
+    by_narrow = (pairs.join(together, ["class_a", "class_b"], "left")
                  .withColumn("total", F.col("shared") + F.coalesce("wide_shared", F.lit(0)))
                  .select(F.inline(F.array(F.struct("a", "b", F.col("total").alias("shared")),
                                           F.struct(F.col("b").alias("a"), F.col("a").alias("b"), F.col("total").alias("shared"))))))
-    partners = by_narrow.unionByName(by_wide).groupBy("a", "b").agg(F.max("shared").alias("shared"))
+    # A pair that is left out here has n better ones before it, whatever its share of wide buyers.
+    best = _first(by_narrow, ["a"], [F.desc("shared"), F.col("b")], n).drop("rank")
+    partners = best.unionByName(by_wide).groupBy("a", "b").agg(F.max("shared").alias("shared"))
     buyers = bought.groupBy(F.col("product_id").alias("a")).agg(F.count(F.lit(1)).alias("buyers"))
     return _first(partners, ["a"], [F.desc("shared"), F.col("b")], n).join(buyers, "a").select(
         F.col("a").alias("product_id"), "rank", F.col("b").alias("also_product_id"), F.col("shared").alias("shared_customers"),

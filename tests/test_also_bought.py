@@ -43,6 +43,14 @@ def test_one_customer_with_everything_is_not_paired_out(spark, monkeypatch):
         ("P00001", 2, "P00002", 1, 1.0), ("P02999", 1, "P00000", 1, 1.0), ("P02999", 2, "P00001", 1, 1.0)]
 
 
+def test_tasks_that_count_pairs_grow_with_their_number(spark, monkeypatch):
+    """40 customers with 10 products each have 1,800 pairs: at most 100 a task asks for 19 tasks."""
+    monkeypatch.setattr(module, "PAIRS", 100)
+    bought = spark.range(400).selectExpr("concat('P', id % 50) AS product_id", "concat('C', id div 10) AS customer_id", "'completed' AS status")
+    text = also_bought(bought)._jdf.queryExecution().executedPlan().toString()
+    assert "19), REPARTITION_BY_NUM" in text
+
+
 def test_no_sales_and_wrong_n(spark):
     none = spark.createDataFrame([], "product_id string, customer_id string, status string")
     assert also_bought(none).collect() == []
