@@ -31,6 +31,8 @@ from tallyspark.session import checkpointed
 PIECE = 1 << 20
 #: Symbols that the stretches of one name may hold together; beyond it, their windows are named one by one.
 CROWDED = 1 << 21
+#: Bits of a name that are shuffled. Names only bring together what may be equal, so two that coincide cost a comparison, no result.
+NAME_BITS = 40
 #: Bits of a start that tell its place in a text; the version of a text stands above them.
 VERSION = 40
 PLACE = (1 << VERSION) - 1
@@ -184,6 +186,8 @@ def repeats(texts: DataFrame, kind: Windows, judge: Callable) -> DataFrame:
 
     found = map_texts(texts.where("doc_id is not null").select(*keys, "text"), scan,
                       "name long, doc_id long, start long, shape long")
+    # The bits left out are the low ones, which stand first in a row and pack with the zeros before them.
+    found = found.withColumn("name", F.shiftleft(F.xxhash64("name"), 64 - NAME_BITS))
     place = F.struct("doc_id", "start") if kind.within else F.col("doc_id")
     same = Window.partitionBy("name")
     several = (found.withColumns({"first": F.min(place).over(same), "last": F.max(place).over(same),

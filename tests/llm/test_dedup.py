@@ -22,6 +22,16 @@ def crowded(request, monkeypatch):
         monkeypatch.setattr(recurrence, "CROWDED", request.param)
 
 
+@pytest.mark.parametrize("bits", [3, 1])
+def test_coinciding_names_change_no_result(docs, rows, monkeypatch, bits):
+    """With so few bits, unrelated stretches share their names."""
+    monkeypatch.setattr(recurrence, "NAME_BITS", bits)
+    found = {r.doc_id: (r.n_bytes, r.n_removed, len(r.spans), plain.sha(r.text)) for r in remove_repeated_bytes(docs).collect()}
+    assert found == plain.bytes_removed(texts(rows))
+    found = {r.doc_id: (r.n_words, r.n_removed, plain.sha(b" ".join(r.text.encode().split()))) for r in remove_recurring_phrases(docs).collect()}
+    assert found == plain.phrases_removed(texts(rows))
+
+
 def test_recurring_phrases_match_every_window(docs, rows, crowded):
     found = {r.doc_id: r for r in remove_recurring_phrases(docs).collect()}
     expected = plain.phrases_removed(texts(rows))
