@@ -3,12 +3,12 @@
 from __future__ import annotations
 
 import math
-from collections import Counter
 from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -33,8 +33,18 @@ CONTEXTS, STEPS = 100, 500
 AVERAGED = 1000
 
 
-def tokens(text: bytes) -> list[bytes]:
-    return [*text.lower().split(), END]
+def told(texts: list[bytes]) -> tuple[list[bytes], np.ndarray, np.ndarray]:
+    """The distinct tokens of some texts, which of them each token is, and the number of tokens in each text."""
+    # A closing space leaves an empty word behind, which serves as the end.
+    spaced = pa.array([text + b" " for text in texts], pa.binary()).view(pa.string())
+    split = pc.ascii_split_whitespace(pc.ascii_lower(spaced))
+    coded, begin = split.values.dictionary_encode(), split.offsets.to_numpy()
+    words, which = coded.dictionary.cast(pa.binary()).to_pylist(), coded.indices.to_numpy()
+    end = words.index(b"")
+    words[end] = END
+    # Space before a first word leaves one too, which is none.
+    blank = which[begin[:-1]] == end
+    return words, np.delete(which, begin[:-1][blank]), np.diff(begin) - blank
 
 
 @dataclass(frozen=True)
@@ -57,19 +67,17 @@ def untrained(share: np.ndarray) -> np.ndarray:
     return np.c_[start, np.log(share), np.full((len(share), 4), 1e-2)].astype(np.float32)
 
 
-def step(state: np.ndarray, part: int, index: np.ndarray, gradient: np.ndarray, rate: float = 0.15) -> None:
-    """Move one part of the rows at `index` along their summed gradients, less the more they have moved.
+def move(vectors: np.ndarray, moved: np.ndarray, rows: np.ndarray, gradient: np.ndarray, rate: float = 0.15) -> None:
+    """Move distinct `rows` along their gradients, less the more they have moved."""
+    total = moved[rows] + np.einsum("ij,ij->i", gradient, gradient)[:, None] / gradient.shape[1]
+    moved[rows] = total
+    vectors[rows] = vectors.take(rows, axis=0) + gradient * (rate / np.sqrt(total))
 
-    A gradient that is one wider than a vector moves the bias as well.
-    """
-    order = np.argsort(index.astype(np.uint16), kind="stable")
-    index = index[order]
-    new = np.flatnonzero(np.r_[True, index[1:] != index[:-1]])
-    rows, total = index[new], np.add.reduceat(gradient[order], new, axis=0)
-    for k, columns in enumerate((slice(0, WIDTH), slice(WIDTH, None))[:1 + (gradient.shape[1] > WIDTH)]):
-        moved, at = total[:, columns], (part + k) * WIDTH
-        state[rows, 3 * WIDTH + 1 + part + k] += np.einsum("ij,ij->i", moved, moved) / moved.shape[1]
-        state[rows, at:at + moved.shape[1]] += moved * (rate / np.sqrt(state[rows, 3 * WIDTH + 1 + part + k]))[:, None]
+
+def summed(index: np.ndarray, gradient: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct values of a sorted index, and the sum of the gradients of each."""
+    new = np.flatnonzero(np.concatenate(([True], index[1:] != index[:-1])))
+    return index[new], np.add.reduceat(gradient, new, axis=0)
 
 
 def learn(state: np.ndarray, triples: np.ndarray, share: np.ndarray, rng: np.random.Generator) -> None:
@@ -79,32 +87,53 @@ def learn(state: np.ndarray, triples: np.ndarray, share: np.ndarray, rng: np.ran
     distribution `share`, so training never sums over the vocabulary. Equal triples are
     learned at once, weighted by their number, and all that follows one context shares its
     noise. Few contexts are taken several times, so that they too make STEPS steps.
+
+    A step lays its contexts and the words they meet out as a matrix, so that the sums
+    over either are matrix products.
     """
-    keys, times = np.unique(triples[0] << 32 | triples[1] << 16 | triples[2], return_counts=True)
+    keys = triples[0].astype(np.int64)
+    for part in triples[1:]:
+        keys <<= 16
+        keys |= part
+    keys, times = np.unique(keys, return_counts=True)
     following, times = keys & 0xFFFF, times.astype(np.float32)
-    start = np.flatnonzero(np.r_[True, np.diff(keys >> 16) != 0])
-    size, contexts = np.diff(np.r_[start, len(keys)]), keys[start] >> 16
-    log_noise, cumulative = np.log(NOISE * share).astype(np.float32), np.cumsum(share)
+    keys >>= 16
+    start = np.flatnonzero(np.diff(keys, prepend=-1))
+    size, first, second = np.diff(start, append=len(keys)), keys[start] >> 16, keys[start] & 0xFFFF
+    seen = np.add.reduceat(times, start)
+    log_noise, cumulative = np.log(NOISE * share).astype(np.float32)[:, None], np.cumsum(share)
+    cumulative[-1] = 1
+    parts = [part.copy() for part in np.split(state, [WIDTH, 2 * WIDTH, *range(3 * WIDTH, state.shape[1])], axis=1)]
+    before, after, words, bias, *moved = parts
+    met, place = np.zeros(len(share), bool), np.zeros(len(share), np.int64)
     turns = -(-STEPS * CONTEXTS // len(start))
     order = np.concatenate([rng.permutation(len(start)) for _ in range(turns)])
     for at in range(0, len(order), CONTEXTS):
-        chosen = order[at:at + CONTEXTS]
-        ends = np.cumsum(size[chosen])
-        begin = ends - size[chosen]
-        place = np.arange(ends[-1]) + np.repeat(start[chosen] - begin, size[chosen])
-        a, b, w, n = contexts[chosen] >> 16, contexts[chosen] & 0xFFFF, following[place], times[place]
-        drawn = np.searchsorted(cumulative, rng.random(NOISE)).clip(max=len(share) - 1)
-        context = state[a, :WIDTH] + state[b, WIDTH:2 * WIDTH]
-        real, false = (state[x, 2 * WIDTH:3 * WIDTH + 1] for x in (w, drawn))
-        each = np.repeat(context, size[chosen], axis=0)
-        true = np.einsum("ij,ij->i", each, real[:, :WIDTH]) + real[:, WIDTH] - log_noise[w]
-        hit = n / (1 + np.exp(true.clip(-30, 30)))
-        wrong = context @ false[:, :WIDTH].T + (false[:, WIDTH] - log_noise[drawn])
-        miss = -np.add.reduceat(n, begin)[:, None] / (1 + np.exp(-wrong.clip(-30, 30)))
-        to_context = np.add.reduceat(hit[:, None] * real[:, :WIDTH], begin, axis=0) + miss @ false[:, :WIDTH]
-        step(state, 0, a, to_context)
-        step(state, 1, b, to_context)
-        step(state, 2, np.r_[w, drawn], np.r_[np.c_[hit[:, None] * each, hit], np.c_[miss.T @ context, miss.sum(axis=0)]])
+        chosen = np.sort(order[at:at + CONTEXTS])
+        a, b, sizes = first[chosen], second[chosen], size[chosen]
+        ends = np.cumsum(sizes)
+        triple = np.arange(ends[-1]) + np.repeat(start[chosen] - ends + sizes, sizes)
+        w, drawn = following[triple], np.searchsorted(cumulative, rng.random(NOISE))
+        met[w] = met[drawn] = True
+        rows = np.flatnonzero(met)
+        met[rows], place[rows] = False, np.arange(len(rows))
+
+        context, vectors = before.take(a, axis=0) + after.take(b, axis=0), words.take(rows, axis=0)
+        odds = vectors @ context.T
+        odds += bias[rows] - log_noise[rows]
+        gradient = np.zeros_like(odds)
+        cell = place[w] * len(chosen) + np.repeat(np.arange(len(chosen)), sizes)
+        gradient.ravel()[cell] = times[triple] / (1 + np.exp(odds.ravel()[cell].clip(-30, 30)))
+        draws = np.bincount(place[drawn]).astype(np.float32)
+        false = np.flatnonzero(draws)
+        gradient[false] -= np.outer(draws[false], seen[chosen]) / (1 + np.exp(-odds[false].clip(-30, 30)))
+
+        to_context, by_second = gradient.T @ vectors, np.argsort(b, kind="stable")
+        move(before, moved[0], *summed(a, to_context))
+        move(after, moved[1], *summed(b[by_second], to_context[by_second]))
+        move(words, moved[2], rows, gradient @ context)
+        move(bias, moved[3], rows, gradient.sum(axis=1, keepdims=True))
+    state[:] = np.concatenate(parts, axis=1)
 
 
 def normalised(state: np.ndarray) -> LogBilinear:
@@ -119,12 +148,12 @@ def normalised(state: np.ndarray) -> LogBilinear:
 
 def triples_of(documents: list[np.ndarray]) -> np.ndarray:
     """Each token of some documents below the two before it; ends stand before a first token."""
-    ids = np.concatenate([np.r_[1, 1, d] for d in documents]).astype(np.int64)
-    sizes = np.array([len(d) + 2 for d in documents])
-    begin = np.cumsum(sizes) - sizes
-    real = np.ones(len(ids), bool)
-    real[begin] = real[begin + 1] = False
-    return np.stack([ids[:-2], ids[1:-1], ids[2:]])[:, real[2:]]
+    ids = np.concatenate([[1, 1], *documents], dtype=np.uint16, casting="unsafe")
+    triples = np.stack([ids[:-2], ids[1:-1], ids[2:]])
+    begin = np.cumsum([0, *map(len, documents[:-1])])
+    triples[:2, begin] = 1
+    triples[0, (begin + 1).clip(max=triples.shape[1] - 1)] = 1
+    return triples
 
 
 def train(documents: list[np.ndarray], size: int) -> LogBilinear:
@@ -180,10 +209,8 @@ def train_on_all(ids: DataFrame, share: np.ndarray) -> LogBilinear:
 def count_tokens(texts: DataFrame) -> DataFrame:
     """(word, n): how often each token occurs in `texts`."""
     def count(rows):
-        counts: Counter = Counter()
-        for text in rows["text"]:
-            counts.update(tokens(text))
-        return {"word": list(counts), "n": list(counts.values())}
+        words, which, _ = told(rows["text"])
+        return {"word": words, "n": np.bincount(which)}
 
     return (map_texts(texts, count, "word binary, n long", step=16 << 20)
             .groupBy("word").agg(F.sum("n").alias("n")))
@@ -199,12 +226,13 @@ def score_language(docs: DataFrame, folds: int = 7, held_out: int = 2) -> DataFr
     probability out by their smoothed frequency). One row for each row of `docs`, whatever
     their ids; rows without doc_id belong to the training texts.
 
-    The FREQUENT most frequent words are scored where the text is; only the rest is
-    joined with the counts of the whole corpus.
+    Every text is cut into words once to count them and once to number them; training and
+    scoring read the numbers. The FREQUENT most frequent words are looked up where the text
+    is; only the rest is joined with the counts of the whole corpus.
     """
     texts = docs.select(F.col("doc_id").cast("long"), text_bytes().alias("text"))
-    training = texts.where(F.coalesce(crc_bucket("doc_id", folds) != held_out, F.lit(True)))
-    counts = checkpointed(count_tokens(training))
+    learned = F.coalesce(crc_bucket("doc_id", folds) != held_out, F.lit(True))
+    counts = checkpointed(count_tokens(texts.where(learned)))
     whole = counts.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("n"), F.count("*").alias("v")).first()
     spark = docs.sparkSession
     # Counts in steps of 9 %: a few hundred rows say from which count on the words fit in memory.
@@ -237,57 +265,48 @@ def score_language(docs: DataFrame, folds: int = 7, held_out: int = 2) -> DataFr
     # For each frequent word its symbol and its count, found by one look into `place`.
     place = {w: i for i, w in enumerate(frequent)}
     symbol = np.array([number.get(w) or classes.get(w[-2:], 0) for w in place], np.uint16)
-    count = np.array(list(frequent.values()), np.int64)
-    words = spark.sparkContext.broadcast((place, symbol))
-
-    def symbols(found: list[int], texts: list[bytes], symbol: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Where each word is among the frequent ones (-1: nowhere), its symbol, and where the others stand."""
-        at = np.array(found, np.int64)
-        ids, others = symbol[at], np.flatnonzero(at < 0)
-        ids[others] = [classes.get(texts[i][-2:], 0) for i in others.tolist()]
-        return at, ids, others
+    known = spark.sparkContext.broadcast((place, symbol, np.array(list(frequent.values()), np.int64)))
+    of_all = math.log10(whole["n"] + whole["v"] + 1)
 
     def number_words(rows):
-        place, symbol = words.value
-        out = []
-        for text in rows["text"]:
-            told = tokens(text)
-            out.append(symbols([place.get(w, -1) for w in told], told, symbol)[1].tobytes())
-        return {"text": out}
-
-    ids = checkpointed(map_texts(training, number_words, "text binary"))
-    model = train_on_all(ids, share / share.sum())
-    shared = spark.sparkContext.broadcast((model.first, model.second, model.normaliser, count))
-    of_all = math.log10(whole["n"] + whole["v"] + 1)
+        place, symbol, count = known.value
+        words, which, length = told(rows["text"])
+        at = np.array([place.get(w, -1) for w in words])
+        ids, n, others = symbol[at], count[at], np.flatnonzero(at < 0)
+        ids[others], n[others] = [classes.get(words[i][-2:], 0) for i in others.tolist()], 0
+        gain = np.log10(n + 1.0)
+        # A word with a symbol of its own has no share of a class.
+        in_symbol = np.where((ids > 0) & (ids <= len(top)), 0, gain) - in_class[ids]
+        ends = np.cumsum(length)
+        begin = ends - length
+        # Words to be looked up in the counts of the corpus, once for each text.
+        rare = np.flatnonzero(at[which] < 0)
+        rare, times = np.unique(np.searchsorted(ends, rare, side="right") * len(words) + which[rare], return_counts=True)
+        pairs = pa.StructArray.from_arrays([pa.array([words[i] for i in (rare % len(words)).tolist()], pa.binary()), pa.array(times)],
+                                           ["word", "times"])
+        limits = np.searchsorted(rare, np.arange(len(length) + 1) * len(words)).astype(np.int32)
+        numbers = ids[which]
+        return {"row": rows["row"], "doc_id": rows["doc_id"], "text": [numbers[i:j].tobytes() for i, j in zip(begin, ends)],
+                "n_tokens": length, "n_known": np.add.reduceat((n > 0).astype(np.int64)[which], begin),
+                "base": np.add.reduceat(gain[which], begin) - length * of_all, "score": np.add.reduceat(in_symbol[which], begin),
+                "rare": pa.ListArray.from_arrays(limits, pairs)}
+
+    sums = "row long, doc_id long, n_tokens long, n_known long, base double, score double"
+    numbered = checkpointed(map_texts(texts.withColumn("row", F.monotonically_increasing_id()), number_words,
+                                      f"{sums}, text binary, rare array<struct<word: binary, times: long>>"))
+    model = train_on_all(numbered.where(learned).select("text"), share / share.sum())
+    shared = spark.sparkContext.broadcast((model.first, model.second, model.normaliser))
 
     def score(rows):
-        (place, symbol), (first, second, normaliser, count) = words.value, shared.value
-        told = [tokens(text) for text in rows["text"]]
-        flat = [w for words in told for w in words]
-        at, ids, others = symbols([place.get(w, -1) for w in flat], flat, symbol)
-        length = np.array([len(words) for words in told])
-        begin = np.cumsum(length) - length
-        gain = np.log10(count + 1.0)[at]
-        gain[others] = 0
-        known = count[at] > 0
-        known[others] = False
-        chance = LogBilinear(first, second, normaliser).score(triples_of(np.split(ids, begin[1:]))).astype(np.float64)
-        # A word with a symbol of its own has no share of a class.
-        chance += np.where((ids > 0) & (ids <= len(top)), 0, gain) - in_class[ids]
-        sums = {"n_tokens": length, "n_known": np.add.reduceat(known.astype(np.int64), begin),
-                "base": np.add.reduceat(gain, begin) - length * of_all, "score": np.add.reduceat(chance, begin)}
-        rare = Counter(zip(np.searchsorted(begin, others, side="right").tolist(), [flat[i] for i in others.tolist()]))
-        # No word begins with a line break: a document's own row finds no partner, and such rows spread evenly.
-        out = {"row": rows["row"] + [rows["row"][k - 1] for k, _ in rare], "doc_id": rows["doc_id"] + [None] * len(rare),
-               "word": [b"\n\n%d" % row for row in rows["row"]] + [w for _, w in rare], "times": [0] * len(told) + list(rare.values())}
-        return out | {k: np.r_[v, np.zeros(len(rare), v.dtype)] for k, v in sums.items()}
-
-    parts = map_texts(texts.withColumn("row", F.monotonically_increasing_id()), score, "row long, doc_id long, word binary, "
-                      "times long, n_tokens long, n_known long, base double, score double")
-    gain = F.coalesce(F.col("times") * F.log10(F.col("n") + 1), F.lit(0.0))
-    total = parts.join(counts, "word", "left").groupBy("row").agg(
-        F.max("doc_id").alias("doc_id"), F.sum("n_tokens").alias("n_tokens"),
-        F.sum(F.col("n_known") + F.when(F.col("n") > 0, F.col("times")).otherwise(0)).alias("n_known"),
-        F.sum(F.col("base") + gain).alias("base_score"), F.sum(F.col("score") + gain).alias("score"))
-    return total.select("doc_id", F.coalesce(crc_bucket("doc_id", folds) == held_out, F.lit(False)).alias("held_out"),
-                        "n_tokens", "n_known", F.lit(whole["n"]).cast("long").alias("train_tokens"), "base_score", "score")
+        documents = [np.frombuffer(x, np.uint16) for x in rows.pop("text")]
+        begin = np.cumsum([0, *map(len, documents[:-1])])
+        chance = LogBilinear(*shared.value).score(triples_of(documents)).astype(np.float64)
+        return rows | {"score": np.add.reduceat(chance, begin) + rows["score"]}
+
+    rare = (numbered.select("row", F.inline("rare")).join(counts, "word").groupBy("row")
+            .agg(F.sum("times").alias("times"), F.sum(F.col("times") * F.log10(F.col("n") + 1)).alias("gain")))
+    gain = F.coalesce("gain", F.lit(0.0))
+    # Both sides grow with the corpus, so neither is sent to every task.
+    return map_texts(numbered.drop("rare"), score, sums).join(rare.hint("merge"), "row", "left").select(
+        "doc_id", (~learned).alias("held_out"), "n_tokens", (F.col("n_known") + F.coalesce("times", F.lit(0))).alias("n_known"),
+        F.lit(whole["n"]).cast("long").alias("train_tokens"), (F.col("base") + gain).alias("base_score"), (F.col("score") + gain).alias("score"))
